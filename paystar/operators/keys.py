@@ -6,20 +6,20 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its row count is at most this (dimensions are small).
-BROADCAST_MAX_ROWS = 2_000_000
-
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
+# Inputs persisted by assign_ids, released once their numbered rows are written.
+_numbered: list[DataFrame] = []
+
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger sides shuffle as usual.
+def small_side(df: DataFrame) -> DataFrame:
+    """A join side expected to be small, such as a dimension or a per-group summary.
 
-    The count is a separate small job; dimensions read from Parquet answer it from
-    file metadata.
+    No hint is added: Spark broadcasts the side when its size estimate (file statistics)
+    is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution checks the
+    real size again at run time.  Above the threshold the join shuffles instead, so a side
+    that grows past its expected size never overwhelms an executor.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
     return df
 
 
@@ -43,6 +43,7 @@ def assign_ids(df: DataFrame, id_col: str, after: int) -> DataFrame:
         .withColumn("_row", F.monotonically_increasing_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    _numbered.append(tagged)
     counts = {r["_pid"]: r["count"] for r in tagged.groupBy("_pid").count().collect()}
     offsets, running = [], 0
     for pid in range(max(counts) + 1 if counts else 0):
@@ -57,6 +58,12 @@ def assign_ids(df: DataFrame, id_col: str, after: int) -> DataFrame:
     )
 
 
+def release_numbered() -> None:
+    """Unpersist the inputs that :func:`assign_ids` kept, after their results are written."""
+    while _numbered:
+        _numbered.pop().unpersist()
+
+
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """One whole row per key: the first under ``order`` (NULL keys group together).
 

@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.operators.keys import broadcast_if_small
+from paystar.operators.keys import small_side
 from paystar.schemas import RAW_FIELDS
 
 # One CSV field: a quoted run (with "" escapes) or an unquoted run without commas,
@@ -135,17 +135,19 @@ def file_outcomes(drops: DataFrame, ledger_hashes: DataFrame | None, raw_mark: i
     )
 
 
+def field_columns() -> list:
+    """The 16 typed-as-text fields of a parsed line, from its ``_tokens``."""
+    return [unquote(F.element_at(F.col("_tokens"), i + 1)).alias(name) for i, name in enumerate(RAW_FIELDS)]
+
+
 def landed_records(drops: DataFrame, outcomes: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """The raw rows of the landed files, numbered after each file's ``first_raw_id``."""
     landed = outcomes.where(F.col("outcome") == "landed").select(*DELIVERY, "first_raw_id")
     lines = parsed_lines(drops).where(F.col("line_no") > 1)
-    joined = lines.join(broadcast_if_small(landed), on=DELIVERY, how="inner")
+    joined = lines.join(small_side(landed), on=DELIVERY, how="inner")
     return joined.select(
         (F.col("first_raw_id") + F.col("line_no") - 1).alias("raw_id"),
-        *[
-            unquote(F.element_at(F.col("_tokens"), i + 1)).alias(name)
-            for i, name in enumerate(RAW_FIELDS)
-        ],
+        *field_columns(),
         F.lit(loaded_at).cast("timestamp_ntz").alias("raw_loaded_at"),
         F.col("file_name").alias("source_file"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import total_compensation
-from paystar.operators.keys import assign_ids, broadcast_if_small, insert_if_absent, max_id
+from paystar.operators.keys import assign_ids, small_side, insert_if_absent, max_id
 from paystar.schemas import (
     DIM_AGENCY_SCHEMA,
     DIM_DATE_SCHEMA,
@@ -126,13 +126,13 @@ def resolve_keys(delta: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     emp = dims["dim_employee"].select("employee_id", *PERSON)
     out = delta.join(emp, on=PERSON, how="inner")
-    out = out.join(broadcast_if_small(dims["dim_agency"].select("agency_id", "agency_name")), "agency_name")
-    out = out.join(broadcast_if_small(dims["dim_title"].select("title_id", "title_description")), "title_description")
+    out = out.join(small_side(dims["dim_agency"].select("agency_id", "agency_name")), "agency_name")
+    out = out.join(small_side(dims["dim_title"].select("title_id", "title_description")), "title_description")
     out = out.join(
-        broadcast_if_small(dims["dim_location"].select("location_id", "work_location_boro")),
+        small_side(dims["dim_location"].select("location_id", "work_location_boro")),
         "work_location_boro",
     )
-    out = out.join(broadcast_if_small(dims["dim_date"].select("date_id", "fiscal_year")), "fiscal_year")
+    out = out.join(small_side(dims["dim_date"].select("date_id", "fiscal_year")), "fiscal_year")
     return out
 
 
@@ -183,12 +183,12 @@ def natural_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The fact with natural attributes in place of ids (inner joins; unmatched ids drop)."""
     emp = dims["dim_employee"].select("employee_id", *PERSON)
     out = fact.drop("fiscal_year").join(
-        broadcast_if_small(dims["dim_date"].select("date_id", "fiscal_year")), "date_id"
+        small_side(dims["dim_date"].select("date_id", "fiscal_year")), "date_id"
     )
-    out = out.join(broadcast_if_small(dims["dim_agency"].select("agency_id", "agency_name")), "agency_id")
-    out = out.join(broadcast_if_small(dims["dim_title"].select("title_id", "title_description")), "title_id")
+    out = out.join(small_side(dims["dim_agency"].select("agency_id", "agency_name")), "agency_id")
+    out = out.join(small_side(dims["dim_title"].select("title_id", "title_description")), "title_id")
     out = out.join(
-        broadcast_if_small(dims["dim_location"].select("location_id", "work_location_boro")),
+        small_side(dims["dim_location"].select("location_id", "work_location_boro")),
         "location_id",
     )
     out = out.join(emp, "employee_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paystar.functions import cleaning as C
 from paystar.functions.numeric import rounded_mean, safe_percent
 from paystar.operators import staging as S
-from paystar.operators.keys import broadcast_if_small
+from paystar.operators.keys import small_side
 from paystar.operators.ranking import value_at_rank, value_ranks
 from paystar.schemas import BUSINESS_KEY, FROZEN_COLUMNS, LENGTH_LIMITS, MONEY_FIELDS, RAW_FIELDS
 from paystar.sources.tables import Tables
@@ -227,7 +227,7 @@ def late_rows(raw: DataFrame) -> DataFrame:
     )
     earlier = Window.orderBy("first_raw_id").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("max_prior_year", F.max("_max_year").over(earlier).cast("int"))
-    flagged = rows.join(broadcast_if_small(files.select("source_file", "max_prior_year")), "source_file")
+    flagged = rows.join(small_side(files.select("source_file", "max_prior_year")), "source_file")
     late = flagged.groupBy("source_file").agg(
         F.count_if(F.col("_year") < F.col("max_prior_year")).alias("late_count")
     )
@@ -432,3 +432,159 @@ def frozen_attribute_conflicts_job(spark: SparkSession, tables_dir: str) -> Data
 
 def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constraint_violations(Tables(spark, tables_dir).payroll_raw)
+
+
+# Reference SQL (DuckDB) stating the same answers, used to test the jobs -------------------
+
+_FIELDS_SQL = ", ".join(RAW_FIELDS)
+
+
+def _blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}) = '')"
+
+
+def _fails_sql(c: str, pattern: str) -> str:
+    return f"({c} IS NOT NULL AND trim({c}) <> '' AND NOT regexp_full_match({c}, '{pattern}'))"
+
+
+_MONEY_RE = r"-?[$]?[0-9,]*\.?[0-9]*"
+_DATE_RE = r"[0-9]{2}/[0-9]{2}/[0-9]{4}"
+
+RAW_OVERVIEW_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT fiscal_year) AS distinct_fiscal_years,
+       min(CAST(nullif(trim(fiscal_year), '') AS INTEGER)) AS earliest_year,
+       max(CAST(nullif(trim(fiscal_year), '') AS INTEGER)) AS latest_year
+FROM payroll_raw
+"""
+
+MISSING_COUNTS_SQL = (
+    "SELECT "
+    + ", ".join(f"count(*) FILTER (WHERE {_blank_sql(c)}) AS null_{c}" for c in RAW_FIELDS)
+    + " FROM payroll_raw"
+)
+
+DUPLICATE_KEYS_SQL = """
+SELECT fiscal_year, agency_name, last_name, first_name, agency_start_date, title_description,
+       count(*) AS duplicate_count
+FROM payroll_raw
+GROUP BY ALL HAVING count(*) > 1
+ORDER BY duplicate_count DESC, fiscal_year NULLS LAST, agency_name NULLS LAST, last_name NULLS LAST,
+         first_name NULLS LAST, agency_start_date NULLS LAST, title_description NULLS LAST
+LIMIT 20
+"""
+
+DUPLICATE_TOTALS_SQL = """
+SELECT CAST(sum(n - 1) AS BIGINT) AS total_duplicate_rows, count(*) AS duplicate_groups
+FROM (SELECT count(*) AS n FROM payroll_raw
+      GROUP BY fiscal_year, agency_name, last_name, first_name, agency_start_date, title_description
+      HAVING count(*) > 1)
+"""
+
+INVALID_MONEY_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"count(*) FILTER (WHERE {_fails_sql(c, _MONEY_RE)}) AS invalid_{c}"
+        for c in ["base_salary", "regular_gross_paid", "total_ot_paid"]
+    )
+    + " FROM payroll_raw"
+)
+
+INVALID_DATES_SQL = (
+    f"SELECT count(*) FILTER (WHERE {_fails_sql('agency_start_date', _DATE_RE)}) AS invalid_dates FROM payroll_raw"
+)
+
+_LIMITS_SQL = "CASE column_name " + " ".join(f"WHEN '{c}' THEN {n}" for c, n in LENGTH_LIMITS.items()) + " END"
+_UNPIVOT_SQL = (
+    "SELECT * FROM (SELECT " + _FIELDS_SQL + " FROM payroll_raw) "
+    "UNPIVOT INCLUDE NULLS (value FOR column_name IN (" + _FIELDS_SQL + "))"
+)
+
+COLUMN_LENGTH_PROFILE_SQL = f"""
+SELECT column_name, count(value) AS non_null, CAST(max(length(value)) AS INTEGER) AS max_length,
+       avg(length(value)) AS avg_length,
+       count(*) FILTER (WHERE value IS NOT NULL AND length(trim(value)) > coalesce({_LIMITS_SQL}, 2147483647))
+         AS over_limit
+FROM ({_UNPIVOT_SQL})
+GROUP BY column_name
+"""
+
+VALUE_FREQUENCY_PROFILE_SQL = f"""
+WITH c AS (SELECT column_name, value, count(*) AS value_count FROM ({_UNPIVOT_SQL}) GROUP BY ALL),
+t AS (SELECT count(*) AS total FROM payroll_raw)
+SELECT column_name, value, value_count,
+       CAST(CAST((20000 * value_count + total) // (2 * total) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS share_pct
+FROM c, t
+QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY value_count DESC, value ASC NULLS LAST) <= 10
+ORDER BY column_name, value_count DESC, value NULLS LAST
+"""
+
+VALUE_PATTERN_PROFILE_SQL = f"""
+WITH c AS (
+  SELECT column_name,
+         regexp_replace(regexp_replace(value, '[0-9]', '9', 'g'), '[A-Za-z]', 'A', 'g') AS pattern,
+         count(*) AS value_count
+  FROM ({_UNPIVOT_SQL}) GROUP BY ALL)
+SELECT column_name, pattern, value_count FROM c
+QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY value_count DESC, pattern ASC NULLS LAST) <= 10
+ORDER BY column_name, value_count DESC, pattern NULLS LAST
+"""
+
+LATE_ROWS_SQL = """
+WITH r AS (SELECT source_file, raw_id, TRY_CAST(nullif(trim(fiscal_year), '') AS INTEGER) AS y FROM payroll_raw),
+f AS (SELECT source_file, min(raw_id) AS first_raw_id, count(*) AS row_count, max(y) AS max_year
+      FROM r GROUP BY 1),
+p AS (SELECT *, CAST(max(max_year) OVER (ORDER BY first_raw_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     AS INTEGER) AS max_prior_year FROM f)
+SELECT p.source_file, p.first_raw_id, p.row_count,
+       (SELECT count(*) FROM r WHERE r.source_file = p.source_file AND r.y < p.max_prior_year) AS late_count,
+       p.max_prior_year
+FROM p ORDER BY p.first_raw_id
+"""
+
+RAW_EXACT_REPEATS_SQL = f"""
+WITH g AS (SELECT raw_id, source_file,
+                  min(raw_id) OVER (PARTITION BY {_FIELDS_SQL}) AS first_id FROM payroll_raw)
+SELECT source_file, count(*) AS row_count, count(*) FILTER (WHERE raw_id > first_id) AS repeat_count
+FROM g GROUP BY source_file ORDER BY min(raw_id)
+"""
+
+TITLE_BASIS_CONFLICTS_SQL = """
+WITH r AS (SELECT nullif(trim(title_description), '') AS t, nullif(trim(pay_basis), '') AS b FROM payroll_raw)
+SELECT t AS title_description, count(DISTINCT b) AS basis_count,
+       list_sort(list_distinct(list(b) FILTER (WHERE b IS NOT NULL))) AS bases, count(*) AS row_count
+FROM r WHERE t IS NOT NULL
+GROUP BY t HAVING count(DISTINCT b) >= 2
+ORDER BY t
+"""
+
+
+def _staging_sql():
+    from paystar.plans.loads import STAGED_ROWS_CTE
+    from paystar.plans.reports import mean_sql, percent_sql
+
+    return STAGED_ROWS_CTE, mean_sql, percent_sql
+
+
+_CTE, _mean, _pct = _staging_sql()
+
+SALARY_DISTRIBUTION_SQL = f"""
+WITH {_CTE}
+SELECT min(base_salary) AS min_salary, max(base_salary) AS max_salary,
+       {_mean('base_salary')} AS avg_salary,
+       quantile_cont(CAST(base_salary AS DOUBLE), 0.25) AS p25,
+       quantile_cont(CAST(base_salary AS DOUBLE), 0.5) AS median,
+       quantile_cont(CAST(base_salary AS DOUBLE), 0.75) AS p75,
+       count(*) FILTER (WHERE base_salary < 0) AS negative_salaries,
+       count(*) FILTER (WHERE base_salary = 0) AS zero_salaries,
+       count(*) FILTER (WHERE base_salary > 500000) AS extreme_high_salaries
+FROM staged
+"""
+
+STAGING_ATTRITION_SQL = f"""
+WITH {_CTE},
+r AS (SELECT count(*) AS raw_count FROM payroll_raw),
+s AS (SELECT count(*) AS stg_count FROM staged)
+SELECT raw_count, stg_count, raw_count - stg_count AS rows_dropped,
+       {_pct('raw_count - stg_count', 'raw_count')} AS pct_dropped
+FROM r, s
+"""

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import rounded_mean, rounded_ratio, safe_percent
-from paystar.operators.keys import broadcast_if_small
+from paystar.operators.keys import small_side
 from paystar.sources.tables import Tables
 
 
 def _with_agency_year(fact: DataFrame, dim_agency: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Fact rows with ``agency_name`` and the dimension's ``fiscal_year`` (inner joins)."""
     out = fact.drop("fiscal_year").join(
-        broadcast_if_small(dim_agency.select("agency_id", "agency_name")), "agency_id"
+        small_side(dim_agency.select("agency_id", "agency_name")), "agency_id"
     )
-    return out.join(broadcast_if_small(dim_date.select("date_id", "fiscal_year")), "date_id")
+    return out.join(small_side(dim_date.select("date_id", "fiscal_year")), "date_id")
 
 
 def agency_compensation(fact: DataFrame, dim_agency: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def agency_overtime(fact: DataFrame, dim_agency: DataFrame, dim_date: DataFrame)
 def yearly_trend(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Fact rows, mean salary, mean compensation and total spend per fiscal year."""
     wide = fact.drop("fiscal_year").join(
-        broadcast_if_small(dim_date.select("date_id", "fiscal_year")), "date_id"
+        small_side(dim_date.select("date_id", "fiscal_year")), "date_id"
     )
     return (
         wide.groupBy("fiscal_year")
@@ -74,7 +74,7 @@ def yearly_trend(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def location_compensation(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Fact rows and mean pay per work location over all years ('' is its own group)."""
     wide = fact.join(
-        broadcast_if_small(dim_location.select("location_id", "work_location_boro")), "location_id"
+        small_side(dim_location.select("location_id", "work_location_boro")), "location_id"
     )
     return (
         wide.groupBy("work_location_boro")
@@ -90,7 +90,7 @@ def location_compensation(fact: DataFrame, dim_location: DataFrame) -> DataFrame
 def top_titles(fact: DataFrame, dim_title: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (title, pay basis) groups with the highest mean total compensation."""
     wide = fact.join(
-        broadcast_if_small(dim_title.select("title_id", "title_description", "pay_basis")), "title_id"
+        small_side(dim_title.select("title_id", "title_description", "pay_basis")), "title_id"
     )
     groups = wide.groupBy("title_description", "pay_basis").agg(
         F.count(F.lit(1)).alias("employee_count"),
@@ -117,7 +117,7 @@ def leave_status_by_agency(fact: DataFrame, dim_employee: DataFrame, dim_agency:
         F.count("base_salary").alias("_n"),
     )
     wide = per_person.join(dim_employee.select("employee_id", "leave_status"), "employee_id").join(
-        broadcast_if_small(dim_agency.select("agency_id", "agency_name")), "agency_id"
+        small_side(dim_agency.select("agency_id", "agency_name")), "agency_id"
     )
     return (
         wide.groupBy("agency_name", "leave_status")
@@ -131,7 +131,7 @@ def leave_status_by_agency(fact: DataFrame, dim_employee: DataFrame, dim_agency:
 
 def pay_basis_mix(fact: DataFrame, dim_title: DataFrame) -> DataFrame:
     """Fact rows, mean salary and total compensation per pay basis of the title."""
-    wide = fact.join(broadcast_if_small(dim_title.select("title_id", "pay_basis")), "title_id")
+    wide = fact.join(small_side(dim_title.select("title_id", "pay_basis")), "title_id")
     return (
         wide.groupBy("pay_basis")
         .agg(
@@ -197,7 +197,7 @@ def compensation_rollup(
     ``grouping_level`` counts the grouped columns, which tells a subtotal from a real NULL.
     """
     wide = _with_agency_year(fact, dim_agency, dim_date).join(
-        broadcast_if_small(dim_location.select("location_id", "work_location_boro")), "location_id"
+        small_side(dim_location.select("location_id", "work_location_boro")), "location_id"
     )
     rolled = wide.rollup("fiscal_year", "agency_name", "work_location_boro").agg(
         F.grouping_id().alias("_gid"),
@@ -266,3 +266,144 @@ def agency_spend_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compensation_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return compensation_rollup(t.fact_payroll, t.dim_agency, t.dim_location, t.dim_date)
+
+
+# Reference SQL (DuckDB) stating the same answers, used to test the jobs -------------------
+
+
+def mean_sql(x: str) -> str:
+    """DuckDB text for the exact mean of ``x`` rounded half away from zero to 2 places."""
+    return (
+        f"CAST(CAST(sign(sum({x})) * ((2 * abs(CAST(sum({x}) * 100 AS HUGEINT)) + count({x})) "
+        f"// nullif(2 * count({x}), 0)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2))"
+    )
+
+
+AGENCY_COMPENSATION_SQL = """
+SELECT d.fiscal_year, a.agency_name, count(*) AS employee_count,
+       CAST(sum(f.base_salary) AS DECIMAL(24,2)) AS total_base_salary,
+       CAST(sum(f.total_ot_paid) AS DECIMAL(24,2)) AS total_ot_paid,
+       CAST(sum(f.total_compensation) AS DECIMAL(24,2)) AS total_compensation
+FROM fact_payroll f
+JOIN dim_agency a ON f.agency_id = a.agency_id
+JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY 1, 2
+ORDER BY 1, 6 DESC NULLS FIRST, 2
+"""
+
+AGENCY_OVERTIME_SQL = f"""
+SELECT d.fiscal_year, a.agency_name,
+       {mean_sql('f.ot_hours')} AS avg_ot_hours,
+       CAST(sum(f.ot_hours) AS DECIMAL(20,2)) AS total_ot_hours,
+       CAST(sum(f.total_ot_paid) AS DECIMAL(24,2)) AS total_ot_paid,
+       {mean_sql('f.total_ot_paid')} AS avg_ot_paid_per_employee
+FROM fact_payroll f
+JOIN dim_agency a ON f.agency_id = a.agency_id
+JOIN dim_date d ON f.date_id = d.date_id
+WHERE f.ot_hours > 0
+GROUP BY 1, 2
+ORDER BY 5 DESC NULLS FIRST, 1, 2
+"""
+
+YEARLY_TREND_SQL = f"""
+SELECT d.fiscal_year, count(*) AS total_employees,
+       {mean_sql('f.base_salary')} AS avg_base_salary,
+       {mean_sql('f.total_compensation')} AS avg_total_compensation,
+       CAST(sum(f.total_compensation) AS DECIMAL(24,2)) AS total_payroll_spend
+FROM fact_payroll f JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY 1 ORDER BY 1
+"""
+
+LOCATION_COMPENSATION_SQL = f"""
+SELECT l.work_location_boro, count(*) AS employee_count,
+       {mean_sql('f.base_salary')} AS avg_base_salary,
+       {mean_sql('f.total_compensation')} AS avg_total_compensation
+FROM fact_payroll f JOIN dim_location l ON f.location_id = l.location_id
+GROUP BY 1 ORDER BY 4 DESC NULLS FIRST, 1
+"""
+
+TOP_TITLES_SQL = f"""
+SELECT t.title_description, t.pay_basis, count(*) AS employee_count,
+       {mean_sql('f.base_salary')} AS avg_base_salary,
+       max(f.base_salary) AS max_base_salary,
+       {mean_sql('f.total_compensation')} AS avg_total_compensation
+FROM fact_payroll f JOIN dim_title t ON f.title_id = t.title_id
+GROUP BY 1, 2
+ORDER BY 6 DESC NULLS LAST, 1 ASC NULLS LAST, 2 ASC NULLS LAST
+LIMIT 10
+"""
+
+LEAVE_STATUS_BY_AGENCY_SQL = f"""
+SELECT a.agency_name, e.leave_status, count(*) AS employee_count,
+       {mean_sql('f.base_salary')} AS avg_base_salary
+FROM fact_payroll f
+JOIN dim_employee e ON f.employee_id = e.employee_id
+JOIN dim_agency a ON f.agency_id = a.agency_id
+GROUP BY 1, 2 ORDER BY 1, 3 DESC, 2 NULLS LAST
+"""
+
+PAY_BASIS_MIX_SQL = f"""
+SELECT t.pay_basis, count(*) AS employee_count,
+       {mean_sql('f.base_salary')} AS avg_base_salary,
+       CAST(sum(f.total_compensation) AS DECIMAL(24,2)) AS total_compensation
+FROM fact_payroll f JOIN dim_title t ON f.title_id = t.title_id
+GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST
+"""
+
+
+def percent_sql(part: str, whole: str) -> str:
+    """DuckDB text for 100 * part / whole rounded half away from zero to 2 places, exactly."""
+    n = f"CAST(({part}) * 100 AS HUGEINT)"
+    d = f"CAST(({whole}) * 100 AS HUGEINT)"
+    return (
+        f"CAST(CAST(sign({n}) * sign({d}) * ((20000 * abs({n}) + abs({d})) // nullif(2 * abs({d}), 0)) "
+        f"AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2))"
+    )
+
+
+AGENCY_YEAR_CHANGE_SQL = f"""
+WITH g AS (
+  SELECT d.fiscal_year, a.agency_name, count(*) AS employee_count,
+         CAST(sum(f.total_compensation) AS DECIMAL(24,2)) AS total_compensation
+  FROM fact_payroll f
+  JOIN dim_agency a ON f.agency_id = a.agency_id
+  JOIN dim_date d ON f.date_id = d.date_id
+  GROUP BY 1, 2)
+SELECT g.fiscal_year, g.agency_name, g.employee_count, g.total_compensation,
+       p.total_compensation AS prev_total_compensation,
+       CAST(g.total_compensation - p.total_compensation AS DECIMAL(25,2)) AS compensation_change,
+       {percent_sql('g.total_compensation - p.total_compensation', 'p.total_compensation')} AS pct_change
+FROM g LEFT JOIN g p ON p.agency_name = g.agency_name AND p.fiscal_year = g.fiscal_year - 1
+ORDER BY g.agency_name, g.fiscal_year
+"""
+
+AGENCY_SPEND_SHARE_SQL = f"""
+WITH g AS (
+  SELECT d.fiscal_year, a.agency_name,
+         CAST(sum(f.total_compensation) AS DECIMAL(24,2)) AS total_compensation
+  FROM fact_payroll f
+  JOIN dim_agency a ON f.agency_id = a.agency_id
+  JOIN dim_date d ON f.date_id = d.date_id
+  GROUP BY 1, 2),
+y AS (SELECT fiscal_year, sum(total_compensation) AS year_total FROM g GROUP BY 1)
+SELECT g.fiscal_year, g.agency_name, g.total_compensation,
+       {percent_sql('g.total_compensation', 'y.year_total')} AS share_pct,
+       CAST(rank() OVER (PARTITION BY g.fiscal_year ORDER BY g.total_compensation DESC NULLS LAST) AS INTEGER)
+         AS spend_rank
+FROM g JOIN y USING (fiscal_year)
+ORDER BY 1, 5, 2
+"""
+
+COMPENSATION_ROLLUP_SQL = """
+SELECT d.fiscal_year, a.agency_name, l.work_location_boro,
+       CAST(3 - (grouping(d.fiscal_year) + grouping(a.agency_name) + grouping(l.work_location_boro))
+            AS INTEGER) AS grouping_level,
+       count(*) AS employee_count,
+       CAST(sum(f.total_compensation) AS DECIMAL(24,2)) AS total_compensation
+FROM fact_payroll f
+JOIN dim_agency a ON f.agency_id = a.agency_id
+JOIN dim_location l ON f.location_id = l.location_id
+JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY ROLLUP (d.fiscal_year, a.agency_name, l.work_location_boro)
+ORDER BY 4 DESC, 1, 2, 3
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import rounded_mean, safe_percent
-from paystar.operators.keys import broadcast_if_small, join_null_safe
+from paystar.operators.keys import small_side, join_null_safe
 from paystar.operators.ranking import smallest_sum, value_ranks
 from paystar.sources.tables import Tables
 
@@ -49,7 +49,7 @@ def top_overtime_earners(fact: DataFrame, dim_employee: DataFrame, k: int = 10)
     w = Window.partitionBy("fiscal_year").orderBy(F.desc("ot_paid"), F.asc("employee_id"))
     top = per_emp.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     names = dim_employee.select("employee_id", "first_name", "last_name").join(
-        broadcast_if_small(top.select("employee_id").distinct()), "employee_id", "left_semi"
+        small_side(top.select("employee_id").distinct()), "employee_id", "left_semi"
     )
     return (
         top.join(names, "employee_id", "left")
@@ -64,7 +64,7 @@ def distinct_headcount(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
     Two aggregations: per (year, agency, employee), then per (year, agency); the first
     splits a large agency by employee.
     """
-    wide = fact.join(broadcast_if_small(dim_agency.select("agency_id", "agency_name")), "agency_id")
+    wide = fact.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id")
     per_emp = wide.groupBy("fiscal_year", "agency_name", "employee_id").agg(F.count(F.lit(1)).alias("_rows"))
     return (
         per_emp.groupBy("fiscal_year", "agency_name")
@@ -79,7 +79,7 @@ def distinct_headcount(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
 
 def approx_distinct_employees(fact: DataFrame, dim_agency: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact fact rows and a HyperLogLog estimate of distinct employees per year and agency."""
-    wide = fact.join(broadcast_if_small(dim_agency.select("agency_id", "agency_name")), "agency_id")
+    wide = fact.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id")
     return (
         wide.groupBy("fiscal_year", "agency_name")
         .agg(
@@ -125,7 +125,7 @@ def compensation_concentration(fact: DataFrame) -> DataFrame:
 
 def overtime_concentration(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
     """Per year and agency, the share of overtime pay going to the top tenth of earners."""
-    wide = fact.join(broadcast_if_small(dim_agency.select("agency_id", "agency_name")), "agency_id")
+    wide = fact.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id")
     per_emp = (
         wide.where(F.col("employee_id").isNotNull())
         .groupBy("fiscal_year", "agency_name", "employee_id")
@@ -202,7 +202,7 @@ def joiners_and_leavers(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
         F.count_if(F.col("_prev").isNotNull() & F.col("_now").isNull()).alias("leavers"),
     )
     return (
-        counts.join(broadcast_if_small(dim_agency.select("agency_id", "agency_name")), "agency_id")
+        counts.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id")
         .select("fiscal_year", "agency_name", "headcount", "joiners", "leavers")
         .orderBy("fiscal_year", "agency_name")
     )
@@ -248,8 +248,8 @@ def overtime_outliers(fact: DataFrame, min_rows: int = 20, z: float = 3.0) -> Da
 
 def approx_salary_quantiles(fact: DataFrame, dim_agency: DataFrame, dim_title: DataFrame) -> DataFrame:
     """Approximate quartiles of base salary per agency and title pay basis (one pass)."""
-    wide = fact.join(broadcast_if_small(dim_agency.select("agency_id", "agency_name")), "agency_id").join(
-        broadcast_if_small(dim_title.select("title_id", "pay_basis")), "title_id"
+    wide = fact.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id").join(
+        small_side(dim_title.select("title_id", "pay_basis")), "title_id"
     )
     q = wide.where(F.col("base_salary").isNotNull()).groupBy("agency_name", "pay_basis").agg(
         F.count(F.lit(1)).alias("n"),
@@ -292,6 +292,33 @@ def stratified_audit_sample(fact: DataFrame, fraction: float = 0.01, seed: int =
     )
 
 
+def status_transitions(staged: DataFrame) -> DataFrame:
+    """How often a person's leave status changes between consecutive fiscal years.
+
+    A person is (first name, last name, start date), skipping NULL start dates; each person
+    and year keeps the staged row with the highest raw id.  The window is per person, a
+    group bounded by the years they worked.
+    """
+    person = ["first_name", "last_name", "agency_start_date"]
+    per_year = (
+        staged.where(F.col("agency_start_date").isNotNull())
+        .groupBy(*person, "fiscal_year")
+        .agg(F.max_by("leave_status", "raw_id").alias("status"))
+    )
+    w = Window.partitionBy(*person).orderBy("fiscal_year")
+    pairs = per_year.select(
+        F.lag("fiscal_year").over(w).alias("_prev_year"),
+        "fiscal_year",
+        F.lag("status").over(w).alias("from_status"),
+        F.col("status").alias("to_status"),
+    ).where(F.col("_prev_year") == F.col("fiscal_year") - 1)
+    return (
+        pairs.groupBy("from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+        .orderBy(F.desc("transitions"), F.asc_nulls_last("from_status"), F.asc_nulls_last("to_status"))
+    )
+
+
 # Jobs over a folder of tables ------------------------------------------------------------
 
 
@@ -354,5 +381,179 @@ def approx_top_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_titles(Tables(spark, tables_dir).fact_payroll)
 
 
+def status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paystar.operators.staging import stage_records
+    from paystar.plans.profiles import PROFILE_TIME
+
+    return status_transitions(stage_records(Tables(spark, tables_dir).payroll_raw, PROFILE_TIME))
+
+
 def stratified_audit_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_audit_sample(Tables(spark, tables_dir).fact_payroll)
+
+
+# Reference SQL (DuckDB) stating the same answers, used to test the jobs -------------------
+
+
+def _sql_helpers():
+    from paystar.plans.reports import mean_sql, percent_sql
+
+    return mean_sql, percent_sql
+
+
+_mean, _pct = _sql_helpers()
+
+EMPLOYEE_PAY_HISTORY_SQL = f"""
+WITH y AS (SELECT employee_id, fiscal_year, count(*) AS row_count,
+                  CAST(sum(total_compensation) AS DECIMAL(24,2)) AS total_compensation
+           FROM fact_payroll WHERE employee_id IS NOT NULL GROUP BY 1, 2)
+SELECT y.employee_id, y.fiscal_year, y.row_count, y.total_compensation,
+       p.total_compensation AS prev_compensation,
+       {_pct('y.total_compensation - p.total_compensation', 'p.total_compensation')} AS change_pct
+FROM y LEFT JOIN y p ON p.employee_id = y.employee_id AND p.fiscal_year = y.fiscal_year - 1
+ORDER BY 1, 2
+"""
+
+TOP_OVERTIME_EARNERS_SQL = """
+WITH e AS (SELECT fiscal_year, employee_id, CAST(sum(total_ot_paid) AS DECIMAL(24,2)) AS ot_paid,
+                  CAST(sum(ot_hours) AS DECIMAL(20,2)) AS ot_hours
+           FROM fact_payroll WHERE employee_id IS NOT NULL GROUP BY 1, 2 HAVING sum(total_ot_paid) IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY fiscal_year ORDER BY ot_paid DESC, employee_id) AS INTEGER)
+                  AS rank FROM e)
+SELECT r.fiscal_year, r.rank, r.employee_id, d.first_name, d.last_name, r.ot_paid, r.ot_hours
+FROM r LEFT JOIN dim_employee d ON d.employee_id = r.employee_id
+WHERE r.rank <= 10 ORDER BY 1, 2
+"""
+
+DISTINCT_HEADCOUNT_SQL = """
+WITH e AS (SELECT f.fiscal_year, a.agency_name, f.employee_id, count(*) AS n
+           FROM fact_payroll f JOIN dim_agency a ON f.agency_id = a.agency_id GROUP BY 1, 2, 3)
+SELECT fiscal_year, agency_name, CAST(sum(n) AS BIGINT) AS fact_rows, count(employee_id) AS distinct_employees,
+       count(*) FILTER (WHERE employee_id IS NOT NULL AND n > 1) AS multi_row_employees
+FROM e GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
+def _top_share_sql(denominator: int, share: str) -> str:
+    return (
+        f"CAST(CAST(sign(total) * ((20000 * abs(CAST(top{denominator} AS HUGEINT) * 100) + abs(CAST(total * 100 AS HUGEINT))) "
+        f"// nullif(2 * abs(CAST(total * 100 AS HUGEINT)), 0)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS {share}"
+    )
+
+
+COMPENSATION_CONCENTRATION_SQL = """
+WITH e AS (SELECT fiscal_year, employee_id, sum(coalesce(total_compensation, 0)) AS comp
+           FROM fact_payroll WHERE employee_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY fiscal_year ORDER BY comp DESC) AS rn,
+             count(*) OVER (PARTITION BY fiscal_year) AS n FROM e),
+g AS (SELECT fiscal_year, max(n) AS employees, sum(comp) AS total,
+             sum(comp) FILTER (WHERE rn <= ceil(n / 100.0)) AS top100,
+             sum(comp) FILTER (WHERE rn <= ceil(n / 10.0)) AS top10
+      FROM r GROUP BY 1)
+SELECT fiscal_year, employees, CAST(total AS DECIMAL(24,2)) AS total_compensation,
+       CAST(CAST(sign(top100) * sign(total) * ((20000 * abs(CAST(top100 * 100 AS HUGEINT)) + abs(CAST(total * 100 AS HUGEINT)))
+            // nullif(2 * abs(CAST(total * 100 AS HUGEINT)), 0)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS top1_share_pct,
+       CAST(CAST(sign(top10) * sign(total) * ((20000 * abs(CAST(top10 * 100 AS HUGEINT)) + abs(CAST(total * 100 AS HUGEINT)))
+            // nullif(2 * abs(CAST(total * 100 AS HUGEINT)), 0)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS top10_share_pct
+FROM g ORDER BY 1
+"""
+
+OVERTIME_CONCENTRATION_SQL = """
+WITH e AS (SELECT f.fiscal_year, a.agency_name, f.employee_id, sum(f.total_ot_paid) AS ot
+           FROM fact_payroll f JOIN dim_agency a ON f.agency_id = a.agency_id
+           WHERE f.employee_id IS NOT NULL GROUP BY 1, 2, 3 HAVING sum(f.total_ot_paid) > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY fiscal_year, agency_name ORDER BY ot DESC) AS rn,
+             count(*) OVER (PARTITION BY fiscal_year, agency_name) AS n FROM e),
+g AS (SELECT fiscal_year, agency_name, max(n) AS ot_earners, sum(ot) AS total,
+             sum(ot) FILTER (WHERE rn <= ceil(n / 10.0)) AS top10
+      FROM r GROUP BY 1, 2)
+SELECT fiscal_year, agency_name, ot_earners, CAST(total AS DECIMAL(24,2)) AS total_ot_paid,
+       CAST(CAST(sign(top10) * sign(total) * ((20000 * abs(CAST(top10 * 100 AS HUGEINT)) + abs(CAST(total * 100 AS HUGEINT)))
+            // nullif(2 * abs(CAST(total * 100 AS HUGEINT)), 0)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS top10_share_pct
+FROM g ORDER BY 1, 2
+"""
+
+AGENCY_PAY_RANK_SQL = """
+SELECT payroll_id, fiscal_year, agency_id, total_compensation,
+       CASE WHEN total_compensation IS NOT NULL THEN CAST(rank() OVER w AS INTEGER) END AS rank,
+       CASE WHEN total_compensation IS NOT NULL THEN
+         CASE WHEN count(total_compensation) OVER p = 1 THEN 0.0
+              ELSE (rank() OVER w - 1) / (count(total_compensation) OVER p - 1) END END AS pct_rank
+FROM fact_payroll
+WINDOW w AS (PARTITION BY fiscal_year, agency_id, total_compensation IS NULL ORDER BY total_compensation),
+       p AS (PARTITION BY fiscal_year, agency_id)
+ORDER BY payroll_id
+"""
+
+EMPLOYEE_LATEST_SNAPSHOT_SQL = """
+SELECT employee_id, payroll_id, fiscal_year, agency_id, title_id, location_id, base_salary, total_compensation
+FROM fact_payroll WHERE employee_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY fiscal_year DESC, payroll_id DESC) = 1
+ORDER BY employee_id
+"""
+
+JOINERS_AND_LEAVERS_SQL = """
+WITH s AS (SELECT DISTINCT agency_id, fiscal_year, employee_id FROM fact_payroll
+           WHERE employee_id IS NOT NULL AND agency_id IS NOT NULL),
+y AS (SELECT DISTINCT fiscal_year FROM fact_payroll),
+pairs AS (SELECT a.agency_id, y.fiscal_year FROM (SELECT DISTINCT agency_id FROM s) a CROSS JOIN y),
+c AS (
+  SELECT p.agency_id, p.fiscal_year,
+         (SELECT count(*) FROM s WHERE s.agency_id = p.agency_id AND s.fiscal_year = p.fiscal_year) AS headcount,
+         (SELECT count(*) FROM s WHERE s.agency_id = p.agency_id AND s.fiscal_year = p.fiscal_year
+            AND s.employee_id NOT IN (SELECT employee_id FROM s s2 WHERE s2.agency_id = p.agency_id
+                                       AND s2.fiscal_year = p.fiscal_year - 1)) AS joiners,
+         (SELECT count(*) FROM s WHERE s.agency_id = p.agency_id AND s.fiscal_year = p.fiscal_year - 1
+            AND s.employee_id NOT IN (SELECT employee_id FROM s s2 WHERE s2.agency_id = p.agency_id
+                                       AND s2.fiscal_year = p.fiscal_year)) AS leavers,
+         (SELECT count(*) FROM s WHERE s.agency_id = p.agency_id AND s.fiscal_year = p.fiscal_year - 1) AS prior
+  FROM pairs p)
+SELECT c.fiscal_year, a.agency_name, c.headcount, c.joiners, c.leavers
+FROM c JOIN dim_agency a ON a.agency_id = c.agency_id
+WHERE c.headcount > 0 OR c.prior > 0
+ORDER BY 1, 2
+"""
+
+TENURE_BANDS_SQL = f"""
+WITH t AS (SELECT f.fiscal_year, f.total_compensation, f.fiscal_year - year(e.agency_start_date) AS tenure
+           FROM fact_payroll f JOIN dim_employee e ON f.employee_id = e.employee_id
+           WHERE e.agency_start_date IS NOT NULL)
+SELECT fiscal_year,
+       CASE WHEN tenure < 5 THEN '0-4' WHEN tenure < 10 THEN '5-9' WHEN tenure < 20 THEN '10-19' ELSE '20+' END AS band,
+       count(*) AS fact_rows, {_mean('total_compensation')} AS avg_total_compensation
+FROM t GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+OVERTIME_OUTLIERS_SQL = """
+WITH r AS (SELECT * FROM fact_payroll WHERE ot_hours IS NOT NULL AND title_id IS NOT NULL),
+s AS (SELECT fiscal_year, title_id, count(*) AS n, avg(CAST(ot_hours AS DOUBLE)) AS m,
+             stddev_pop(CAST(ot_hours AS DOUBLE)) AS sd FROM r GROUP BY 1, 2)
+SELECT r.payroll_id, r.fiscal_year, r.title_id, r.employee_id, r.ot_hours,
+       (CAST(r.ot_hours AS DOUBLE) - s.m) / s.sd AS z_score
+FROM r JOIN s USING (fiscal_year, title_id)
+WHERE s.n >= 20 AND s.sd > 0 AND CAST(r.ot_hours AS DOUBLE) > s.m + 3 * s.sd
+ORDER BY 1
+"""
+
+APPROX_TOP_TITLES_SQL = """
+SELECT title_id, count(*) AS est_count FROM fact_payroll WHERE title_id IS NOT NULL
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""
+
+
+def _status_sql():
+    from paystar.plans.loads import STAGED_ROWS_CTE
+
+    return f"""
+WITH {STAGED_ROWS_CTE},
+p AS (SELECT first_name, last_name, agency_start_date, fiscal_year,
+             first(leave_status ORDER BY raw_id DESC) AS status
+      FROM staged WHERE agency_start_date IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions
+FROM p a JOIN p b ON a.first_name = b.first_name AND a.last_name = b.last_name
+ AND a.agency_start_date = b.agency_start_date AND b.fiscal_year = a.fiscal_year + 1
+GROUP BY 1, 2 ORDER BY 3 DESC, 1 NULLS LAST, 2 NULLS LAST
+"""
+
+
+STATUS_TRANSITIONS_SQL = _status_sql()
