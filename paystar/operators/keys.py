@@ -29,7 +29,7 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(df: DataFrame, id_col: str, after: int) -> DataFrame:
+def assign_ids(df: DataFrame, id_col: str, after: int) -> tuple[DataFrame, int]:
     """Give every row a distinct id ``after + 1 .. after + n`` without a single-partition step.
 
     Rows are numbered inside their partition, and a partition's offset is the number of
@@ -50,12 +50,11 @@ def assign_ids(df: DataFrame, id_col: str, after: int) -> DataFrame:
         offsets.append(running)
         running += counts.get(pid, 0)
     if not offsets:
-        return tagged.drop("_pid", "_row").withColumn(id_col, F.lit(None).cast("bigint"))
+        return tagged.drop("_pid", "_row").withColumn(id_col, F.lit(None).cast("bigint")), 0
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
     local_row = F.col("_row") - F.shiftleft(F.col("_pid").cast("bigint"), _ROW_BITS)
-    return tagged.withColumn(id_col, F.lit(after + 1).cast("bigint") + offset + local_row).drop(
-        "_pid", "_row"
-    )
+    numbered = tagged.withColumn(id_col, F.lit(after + 1).cast("bigint") + offset + local_row)
+    return numbered.drop("_pid", "_row"), running
 
 
 def release_numbered() -> None:

@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from paystar.operators.keys import small_side
 from paystar.schemas import RAW_FIELDS
 
-# One CSV field: a quoted run (with "" escapes) or an unquoted run without commas,
-# each preceded by the start of the line or a comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its leading comma: a quoted run (with "" escapes) or an unquoted run
+# without commas.  Lines get a comma in front, so every match consumes at least one
+# character and empty fields, leading or trailing, are never skipped.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 FIELD_COUNT = len(RAW_FIELDS)
 DELIVERY = ["file_name", "modified_at"]
 
@@ -57,7 +58,7 @@ def split_lines(drops: DataFrame) -> DataFrame:
 
 def csv_tokens(line) -> "F.Column":
     """The raw field tokens of a CSV line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
 
 def unquote(token) -> "F.Column":

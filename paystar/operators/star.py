@@ -28,32 +28,35 @@ from paystar.schemas import (
 PERSON = ["first_name", "last_name", "agency_start_date"]
 
 
-def _extend(dim: DataFrame, new_rows: DataFrame, id_col: str, key: list[str], columns: list[str]) -> DataFrame:
-    """Existing rows unchanged plus new-key rows with fresh ids above the current maximum."""
+def _extend(
+    dim: DataFrame, new_rows: DataFrame, id_col: str, key: list[str], columns: list[str], after: int | None
+) -> tuple[DataFrame, int]:
+    """Existing rows unchanged plus new-key rows with fresh ids above ``after`` (the current
+    maximum id, looked up when not given); also returns how many rows were added."""
     fresh = insert_if_absent(dim, new_rows, key)
-    numbered = assign_ids(fresh, id_col, max_id(dim, id_col))
-    return dim.select(*columns).unionByName(numbered.select(*columns))
+    numbered, added = assign_ids(fresh, id_col, max_id(dim, id_col) if after is None else after)
+    return dim.select(*columns).unionByName(numbered.select(*columns)), added
 
 
-def load_dim_agency(delta: DataFrame, dim: DataFrame) -> DataFrame:
+def load_dim_agency(delta: DataFrame, dim: DataFrame, after: int | None = None) -> tuple[DataFrame, int]:
     """Add every distinct non-NULL staged agency the dimension lacks (``''`` is a member)."""
     new = delta.where(F.col("agency_name").isNotNull()).select("agency_name").distinct()
-    return _extend(dim, new, "agency_id", ["agency_name"], DIM_AGENCY_SCHEMA.fieldNames())
+    return _extend(dim, new, "agency_id", ["agency_name"], DIM_AGENCY_SCHEMA.fieldNames(), after)
 
 
-def load_dim_location(delta: DataFrame, dim: DataFrame) -> DataFrame:
+def load_dim_location(delta: DataFrame, dim: DataFrame, after: int | None = None) -> tuple[DataFrame, int]:
     """Add every distinct non-NULL staged borough the dimension lacks."""
     new = delta.where(F.col("work_location_boro").isNotNull()).select("work_location_boro").distinct()
-    return _extend(dim, new, "location_id", ["work_location_boro"], DIM_LOCATION_SCHEMA.fieldNames())
+    return _extend(dim, new, "location_id", ["work_location_boro"], DIM_LOCATION_SCHEMA.fieldNames(), after)
 
 
-def load_dim_date(delta: DataFrame, dim: DataFrame) -> DataFrame:
+def load_dim_date(delta: DataFrame, dim: DataFrame, after: int | None = None) -> tuple[DataFrame, int]:
     """Add every distinct staged fiscal year the dimension lacks; no calendar attributes."""
     new = delta.where(F.col("fiscal_year").isNotNull()).select("fiscal_year").distinct()
-    return _extend(dim, new, "date_id", ["fiscal_year"], DIM_DATE_SCHEMA.fieldNames())
+    return _extend(dim, new, "date_id", ["fiscal_year"], DIM_DATE_SCHEMA.fieldNames(), after)
 
 
-def load_dim_title(delta: DataFrame, dim: DataFrame) -> DataFrame:
+def load_dim_title(delta: DataFrame, dim: DataFrame, after: int | None = None) -> tuple[DataFrame, int]:
     """Add unseen titles, each with the pay basis of its lowest staged raw id (maybe NULL).
 
     A title's basis is chosen once and never updated.
@@ -63,7 +66,7 @@ def load_dim_title(delta: DataFrame, dim: DataFrame) -> DataFrame:
         .groupBy("title_description")
         .agg(F.min_by("pay_basis", "raw_id").alias("pay_basis"))
     )
-    return _extend(dim, new, "title_id", ["title_description"], DIM_TITLE_SCHEMA.fieldNames())
+    return _extend(dim, new, "title_id", ["title_description"], DIM_TITLE_SCHEMA.fieldNames(), after)
 
 
 def latest_person_rows(delta: DataFrame) -> DataFrame:
@@ -81,11 +84,13 @@ def latest_person_rows(delta: DataFrame) -> DataFrame:
     )
 
 
-def load_dim_employee(delta: DataFrame, dim: DataFrame) -> DataFrame:
+def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None) -> tuple[DataFrame, int]:
     """Insert new people and overwrite the leave status of known ones (even with NULL).
 
     A known person has equal names and an equal non-NULL start date; the middle initial is
     never changed.  A NULL start date never matches, so such a person is added each time.
+    The employee dimension grows with the data, so both sides are shuffled on the person
+    key.
     """
     taken = latest_person_rows(delta)
     e, t = dim.alias("e"), taken.alias("t")
@@ -104,9 +109,9 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame) -> DataFrame:
     fresh = joined.where(F.col("e.employee_id").isNull()).select(
         "t.first_name", "t.mid_init", "t.last_name", "t.agency_start_date", "t.leave_status"
     )
-    numbered = assign_ids(fresh, "employee_id", max_id(dim, "employee_id"))
+    numbered, added = assign_ids(fresh, "employee_id", max_id(dim, "employee_id") if after is None else after)
     cols = DIM_EMPLOYEE_SCHEMA.fieldNames()
-    return known.select(*cols).unionByName(numbered.select(*cols))
+    return known.select(*cols).unionByName(numbered.select(*cols)), added
 
 
 def complete_rows(delta: DataFrame) -> DataFrame:
@@ -121,8 +126,8 @@ def complete_rows(delta: DataFrame) -> DataFrame:
 def resolve_keys(delta: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Attach the five surrogate ids by inner equi-joins; a NULL or unknown value drops the row.
 
-    The four fixed-size dimensions are broadcast after a row-count check; the employee
-    dimension grows with the data and joins by shuffle on the person key.
+    The four fixed-size dimensions are small join sides that Spark broadcasts by their size;
+    the employee dimension grows with the data and joins by shuffle on the person key.
     """
     emp = dims["dim_employee"].select("employee_id", *PERSON)
     out = delta.join(emp, on=PERSON, how="inner")
@@ -137,12 +142,19 @@ def resolve_keys(delta: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def new_fact_rows(
-    delta: DataFrame, dims: dict[str, DataFrame], fact: DataFrame, loaded_at: dt.datetime
-) -> DataFrame:
+    delta: DataFrame,
+    dims: dict[str, DataFrame],
+    fact: DataFrame,
+    loaded_at: dt.datetime,
+    after: int | None = None,
+    years: list[int] | None = None,
+) -> tuple[DataFrame, int]:
     """Fact rows to append for a staging delta: complete, resolved, and of an unseen grain.
 
     A grain already in the fact keeps its existing row (facts are insert-only); within the
-    delta the lowest raw id takes a grain.  Only the fact years the delta touches are read.
+    delta the lowest raw id takes a grain.  Only the fact years the delta touches are read,
+    which prunes the fact's year partitions.  Returns the rows (with the staged ``raw_id``)
+    and their number.
     """
     resolved = resolve_keys(complete_rows(delta), dims).withColumn(
         "total_compensation", total_compensation()
@@ -164,13 +176,13 @@ def new_fact_rows(
         .agg(F.min_by(F.struct(*measures), "raw_id").alias("_m"))
         .select(*FACT_GRAIN, *[F.col(f"_m.{c}").alias(c) for c in measures])
     )
-    years = [r[0] for r in delta.select("fiscal_year").where("fiscal_year is not null").distinct().collect()]
+    if years is None:
+        years = [r[0] for r in delta.select("fiscal_year").where("fiscal_year is not null").distinct().collect()]
     existing = fact.where(F.col("fiscal_year").isin(years)).select(*FACT_GRAIN)
     fresh = first.join(existing, on=FACT_GRAIN, how="left_anti")
-    numbered = assign_ids(fresh, "payroll_id", max_id(fact, "payroll_id")).withColumn(
-        "fact_loaded_at", F.lit(loaded_at).cast("timestamp_ntz")
-    )
-    return numbered.select("raw_id", *FACT_SCHEMA.fieldNames())
+    numbered, added = assign_ids(fresh, "payroll_id", max_id(fact, "payroll_id") if after is None else after)
+    numbered = numbered.withColumn("fact_loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    return numbered.select("raw_id", *FACT_SCHEMA.fieldNames()), added
 
 
 def final_mark(delta: DataFrame, previous: int) -> int:
@@ -195,12 +207,18 @@ def natural_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return out.select(*NATURAL_FACT_COLUMNS)
 
 
-def load_dimensions(delta: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five extended dimensions for one staging delta."""
-    return {
-        "dim_agency": load_dim_agency(delta, dims["dim_agency"]),
-        "dim_title": load_dim_title(delta, dims["dim_title"]),
-        "dim_location": load_dim_location(delta, dims["dim_location"]),
-        "dim_date": load_dim_date(delta, dims["dim_date"]),
-        "dim_employee": load_dim_employee(delta, dims["dim_employee"]),
-    }
+DIMENSION_LOADS = {
+    "dim_agency": load_dim_agency,
+    "dim_title": load_dim_title,
+    "dim_location": load_dim_location,
+    "dim_date": load_dim_date,
+    "dim_employee": load_dim_employee,
+}
+
+
+def load_dimensions(
+    delta: DataFrame, dims: dict[str, DataFrame], max_ids: dict[str, int] | None = None
+) -> dict[str, tuple[DataFrame, int]]:
+    """The five extended dimensions for one staging delta, each with its number of new rows."""
+    max_ids = max_ids or {}
+    return {name: load(delta, dims[name], max_ids.get(name)) for name, load in DIMENSION_LOADS.items()}

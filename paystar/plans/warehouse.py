@@ -82,6 +82,7 @@ def empty_state() -> dict:
         "staging_parts": {},
         "dims": {},
         "fact_parts": [],
+        "max_ids": {},
         "updated_at": {},
     }
 
@@ -138,11 +139,18 @@ class Warehouse:
     # -- readers ------------------------------------------------------------------------
 
     def _read_parts(self, parts: list[str], schema: T.StructType, base: str | None = None) -> DataFrame:
-        """Read the committed folders of a table; partitioned tables share one base path,
-        so their runs and years are read by a single scan."""
+        """Read the committed folders of a table with its declared schema (a run may have
+        written no rows); partitioned tables share one base path, so their runs and years
+        are read by a single scan."""
         if not parts:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.option("basePath", self._path(base)) if base else self.spark.read
+        if base:
+            full = T.StructType(list(schema.fields) + [T.StructField("run", T.StringType())])
+            if base == "fact":
+                full = T.StructType(list(full.fields) + [T.StructField("raw_id", T.LongType())])
+            reader = self.spark.read.schema(full).option("basePath", self._path(base))
+        else:
+            reader = self.spark.read.schema(schema)
         return conform(reader.parquet(*parts), schema)
 
     def raw(self) -> DataFrame:
@@ -156,10 +164,18 @@ class Warehouse:
 
     def fact_sources(self) -> DataFrame:
         """``payroll_id`` and the staged ``raw_id`` behind every fact row this warehouse added."""
-        if not self._state["fact_parts"]:
-            return self.spark.createDataFrame([], "payroll_id bigint, raw_id bigint")
-        facts = self.spark.read.option("basePath", self._path("fact")).parquet(*self._state["fact_parts"])
-        return facts.where(F.col("raw_id").isNotNull()).select("payroll_id", "raw_id")
+        return self.fact_rows(self._state["fact_parts"]).where(F.col("raw_id").isNotNull()).select(
+            "payroll_id", "raw_id"
+        )
+
+    def fact_rows(self, parts: list[str]) -> DataFrame:
+        """Fact rows of the given committed parts, with the staged ``raw_id`` of added rows."""
+        schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("raw_id", T.LongType())])
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType(list(schema.fields) + [T.StructField("run", T.StringType())])
+        read = self.spark.read.schema(full).option("basePath", self._path("fact")).parquet(*parts)
+        return conform(read, schema)
 
     def dim(self, name: str) -> DataFrame:
         folder = self._state["dims"].get(name)
@@ -219,6 +235,13 @@ class Warehouse:
                 conform(given, DIMENSIONS[name][0]).write.parquet(folder)
                 dim_dirs[name] = folder
         changes["dims"] = dim_dirs
+        max_ids = {}
+        for name, folder in dim_dirs.items():
+            id_col = DIMENSIONS[name][1]
+            max_ids[name] = int(self.spark.read.parquet(folder).agg(F.max(id_col)).first()[0] or 0)
+        if fact is not None:
+            max_ids["fact_payroll"] = int(fact.agg(F.max("payroll_id")).first()[0] or 0)
+        changes["max_ids"] = max_ids
         if fact is not None:
             folder = self._new_dir("fact")
             conform(fact, FACT_SCHEMA).withColumn("raw_id", F.lit(None).cast("bigint")).write.partitionBy(
@@ -315,8 +338,9 @@ class Warehouse:
     def load_star(self, loaded_at: dt.datetime | None = None) -> int:
         """Load the five dimensions, then the fact, from staged rows above the final mark.
 
-        Skipped when the staging mark has not moved since the last star load.  Returns the
-        number of fact rows added.
+        Skipped when the staging mark has not moved since the last star load.  A dimension
+        that gains no rows keeps its folder; the employee dimension is rewritten because
+        statuses change.  Returns the number of fact rows added.
         """
         st = self._state
         if st["stg_mark"] == st["star_input_mark"]:
@@ -324,29 +348,39 @@ class Warehouse:
         loaded_at = loaded_at or _now()
         delta = self.staging().where(F.col("raw_id") > F.lit(st["final_mark"])).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new_dims = ST.load_dimensions(delta, self.dims())
-            dim_dirs = {}
+            guard = ST.complete_rows(delta).agg(
+                F.max("raw_id").alias("mark"),
+                F.collect_set("fiscal_year").alias("years"),  # distinct fiscal years: a few
+            ).first()
+            years = sorted(int(y) for y in (guard["years"] or []))
+            max_ids = dict(st.get("max_ids", {}))
+            new_dims = ST.load_dimensions(delta, self.dims(), max_ids)
+            dim_dirs = dict(st["dims"])
             for name in DIM_NAMES:
+                table, added = new_dims[name]
+                if added == 0 and name != "dim_employee" and name in dim_dirs:
+                    continue
                 folder = self._new_dir(name)
-                new_dims[name].write.parquet(folder)
+                table.write.parquet(folder)
                 dim_dirs[name] = folder
+                max_ids[name] = max_ids.get(name, 0) + added
             self._checkpoint("star:dims")
-            written = {
-                n: conform(self.spark.read.parquet(d), DIMENSIONS[n][0]) for n, d in dim_dirs.items()
-            }
-            added = ST.new_fact_rows(delta, written, self.fact(), loaded_at).persist(StorageLevel.MEMORY_AND_DISK)
+            written = {n: conform(self.spark.read.parquet(d), DIMENSIONS[n][0]) for n, d in dim_dirs.items()}
+            added_rows, count = ST.new_fact_rows(
+                delta, written, self.fact(), loaded_at, max_ids.get("fact_payroll", 0), years
+            )
             folder = self._new_dir("fact")
-            added.write.partitionBy("fiscal_year").parquet(folder)
+            added_rows.write.partitionBy("fiscal_year").parquet(folder)
             self._checkpoint("star:fact")
-            count = added.count()
-            final = ST.final_mark(delta, st["final_mark"])
-            added.unpersist()
+            max_ids["fact_payroll"] = max_ids.get("fact_payroll", 0) + count
+            final = max(st["final_mark"], int(guard["mark"])) if guard["mark"] is not None else st["final_mark"]
             self._commit(
                 "final",
                 dims=dim_dirs,
-                fact_parts=st["fact_parts"] + [folder],
+                fact_parts=st["fact_parts"] + ([folder] if count else []),
                 final_mark=final,
                 star_input_mark=st["stg_mark"],
+                max_ids=max_ids,
             )
             return int(count)
         finally:

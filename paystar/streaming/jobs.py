@@ -96,7 +96,7 @@ def fold_agency_compensation(wh: Warehouse) -> None:
     if not new_parts:
         return
     spark = wh.spark
-    added = spark.read.option("basePath", wh._path("fact")).parquet(*new_parts)
+    added = wh.fact_rows(new_parts)
     partial = added.groupBy(*_REPORT_KEYS).agg(
         F.count(F.lit(1)).alias("employee_count"),
         F.sum("base_salary").alias("total_base_salary"),
