@@ -35,6 +35,8 @@ from paystar.schemas import RAW_FIELDS
 CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 FIELD_COUNT = len(RAW_FIELDS)
 DELIVERY = ["file_name", "modified_at"]
+# Deliveries are applied in order of modification time, then name.
+DELIVERY_ORDER = ["modified_at", "file_name"]
 
 
 def split_lines(drops: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def file_outcomes(drops: DataFrame, ledger_hashes: DataFrame | None, raw_mark: i
         files = files.withColumn("_in_ledger", F.lit(False))
     ok = (F.col("bad_lines") == 0).cast("int")
     earlier_same_hash = (
-        Window.partitionBy("file_hash").orderBy(*DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("file_hash").orderBy(*DELIVERY_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     )
     files = files.withColumn("_earlier_ok", F.coalesce(F.sum(ok).over(earlier_same_hash), F.lit(0)))
     outcome = (
@@ -124,7 +126,7 @@ def file_outcomes(drops: DataFrame, ledger_hashes: DataFrame | None, raw_mark: i
     files = files.withColumn("outcome", outcome)
     landed_rows = F.when(F.col("outcome") == "landed", F.col("records")).otherwise(F.lit(0))
     # the delivery list is one row per file, so this ordering window is small
-    in_order = Window.orderBy(*DELIVERY)
+    in_order = Window.orderBy(*DELIVERY_ORDER)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("rows_inserted", landed_rows.cast("bigint")).withColumn(
         "first_raw_id",

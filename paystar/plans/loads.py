@@ -184,7 +184,7 @@ def load_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, outcomes = _landed(spark, tables_dir)
     return outcomes.select(
         "file_name", "modified_at", "outcome", "rows_inserted", "raw_mark"
-    ).orderBy(*L.DELIVERY)
+    ).orderBy(*L.DELIVERY_ORDER)
 
 
 def landing_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:

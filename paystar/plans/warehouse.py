@@ -404,7 +404,7 @@ class Warehouse:
 
 def deliveries_in_order(drops: DataFrame) -> list[tuple]:
     """The (file_name, modified_at) of every delivery in load order (one row per file)."""
-    rows = drops.select(*L.DELIVERY).orderBy(*L.DELIVERY).collect()
+    rows = drops.select(*L.DELIVERY).orderBy(*L.DELIVERY_ORDER).collect()
     return [(r["file_name"], r["modified_at"]) for r in rows]
 
 

@@ -211,7 +211,7 @@ def read_drop_quality(spark: SparkSession, out: str) -> DataFrame:
         .parquet(out)
         .dropDuplicates(L.DELIVERY)
         .select(*L.DELIVERY, "rows", "missing_required", "invalid_base_salary", "invalid_dates")
-        .orderBy(*L.DELIVERY)
+        .orderBy(*L.DELIVERY_ORDER)
     )
 
 
