@@ -54,6 +54,15 @@ def title_case(c) -> Column:
     return F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
 
 
+def require_typed(source, typed, what: str) -> Column:
+    """``typed``, but raise when ``source`` is present and ``typed`` is NULL."""
+    source, typed = _col(source), _col(typed)
+    return F.when(
+        source.isNotNull() & typed.isNull(),
+        F.raise_error(F.concat(F.lit(f"cannot read {what} from '"), source, F.lit("'"))),
+    ).otherwise(typed)
+
+
 def _checked(source: Column, typed: Column, what: str, strict: bool) -> Column:
     """``typed``, but raise when ``source`` is present and could not be typed."""
     if not strict:
@@ -64,13 +73,18 @@ def _checked(source: Column, typed: Column, what: str, strict: bool) -> Column:
     ).otherwise(typed)
 
 
+def money_text(c) -> Column:
+    """The text a money value is typed from: trimmed, without '$' and ',', empty as NULL."""
+    return F.nullif(F.translate(F.trim(_col(c)), "$,", ""), F.lit(""))
+
+
 def parse_money(c, strict: bool = True) -> Column:
     """Trim, drop every '$' and ',', map empty to NULL and type as decimal(14,2).
 
     Half cents round away from zero.  ``N/A``, ``-``, ``.`` and values with more than
     12 integer digits fail.
     """
-    text = F.nullif(F.translate(F.trim(_col(c)), "$,", ""), F.lit(""))
+    text = money_text(c)
     return _checked(text, text.try_cast(MONEY), "money", strict)
 
 

@@ -157,10 +157,14 @@ def landed_records(drops: DataFrame, outcomes: DataFrame, loaded_at: dt.datetime
 
 
 def ledger_rows(outcomes: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """File ledger entries for the landed files: hash, name, record count, load time."""
+    """File ledger entries for the landed files: hash, name, record count, load time, and
+    the delivery's time and the raw mark after it, which tell the later layers where each
+    file's records end."""
     return outcomes.where(F.col("outcome") == "landed").select(
         "file_hash",
         "file_name",
         F.col("records").cast("bigint").alias("row_count"),
         F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        "modified_at",
+        "raw_mark",
     )

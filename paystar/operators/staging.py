@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from paystar.functions import cleaning as C
 from paystar.schemas import (
     BUSINESS_KEY,
+    MONEY_FIELDS,
     DEFAULT_BATCH_SIZE,
     FROZEN_COLUMNS,
     LENGTH_LIMITS,
@@ -57,9 +58,28 @@ def typed_projection(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Clean and type the 16 fields, keeping ``raw_id``.
 
     Names, title, status, initial and basis are trimmed with blank as NULL; agency and
-    borough are title-cased with blank kept as ``''``.
+    borough are title-cased with blank kept as ``''``.  In strict mode each typed field is
+    parsed once into a column and then checked against its text in a second projection, so
+    no parse is evaluated twice.
     """
-    return raw.select(*typed_columns(strict))
+    typed = raw.select(*typed_columns(strict=False), *[_text(c).alias(f"_text_{c}") for c in TYPED_FIELDS])
+    if not strict:
+        return typed.drop(*[f"_text_{c}" for c in TYPED_FIELDS])
+    checks = {c: C.require_typed(f"_text_{c}", c, _WHAT[c]).alias(c) for c in TYPED_FIELDS}
+    return typed.select(*[checks.get(c, F.col(c)) for c in TYPED_OUTPUT])
+
+
+def _text(c: str) -> Column:
+    return C.money_text(c) if c in MONEY_FIELDS else C.blank_to_null(c)
+
+
+_WHAT = {
+    "fiscal_year": "fiscal year",
+    "agency_start_date": "date",
+    "regular_hours": "hours",
+    "ot_hours": "hours",
+    **{c: "money" for c in MONEY_FIELDS},
+}
 
 
 def typed_columns(strict: bool = True) -> list[Column]:
@@ -85,6 +105,27 @@ def typed_columns(strict: bool = True) -> list[Column]:
     ]
 
 
+TYPED_OUTPUT = [
+    "raw_id",
+    "fiscal_year",
+    "agency_name",
+    "last_name",
+    "first_name",
+    "mid_init",
+    "agency_start_date",
+    "work_location_boro",
+    "title_description",
+    "leave_status",
+    "base_salary",
+    "pay_basis",
+    "regular_hours",
+    "regular_gross_paid",
+    "ot_hours",
+    "total_ot_paid",
+    "total_other_pay",
+]
+
+
 def clean_records(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Required-field filter on the raw text, then the typed projection."""
     return typed_projection(require_fields(raw), strict)
@@ -100,22 +141,27 @@ def batch_winners(cleaned: DataFrame, mark: int, batch_size: int, check_lengths:
 
     The input is hash-partitioned on the business key once; this aggregation and the
     merge across batches in :func:`stage_records` both reuse that partitioning, so the
-    load shuffles the cleaned records exactly once.
+    load shuffles the cleaned records exactly once.  Length limits are checked on the
+    winners; for key columns every row of a group holds the winner's value, so they are
+    checked before the shuffle, which keeps the key columns (and the partitioning) intact.
     """
+    key_limits = {c: n for c, n in LENGTH_LIMITS.items() if c in BUSINESS_KEY}
+    if check_lengths:
+        cleaned = cleaned.select(
+            *[C.limit_length(c, key_limits[c], c).alias(c) if c in key_limits else F.col(c) for c in cleaned.columns]
+        )
     keyed = cleaned.withColumn("_batch", batch_number(mark, batch_size)).repartition(*BUSINESS_KEY)
     winners = keyed.groupBy(*BUSINESS_KEY, "_batch").agg(
         F.max_by(F.struct("raw_id", *_NON_KEY), "raw_id").alias("_w")
     )
-    cols = [F.col(k) for k in BUSINESS_KEY] + [F.col("_batch")] + [F.col(f"_w.{c}").alias(c) for c in ["raw_id"] + _NON_KEY]
-    out = winners.select(*cols)
-    if check_lengths:
-        out = out.select(
-            *[
-                C.limit_length(c, LENGTH_LIMITS[c], c).alias(c) if c in LENGTH_LIMITS else F.col(c)
-                for c in out.columns
-            ]
-        )
-    return out
+    other_limits = {c: n for c, n in LENGTH_LIMITS.items() if c not in BUSINESS_KEY}
+    values = [
+        C.limit_length(F.col(f"_w.{c}"), other_limits[c], c).alias(c)
+        if check_lengths and c in other_limits
+        else F.col(f"_w.{c}").alias(c)
+        for c in ["raw_id"] + _NON_KEY
+    ]
+    return winners.select(*BUSINESS_KEY, "_batch", *values)
 
 
 def stage_records(

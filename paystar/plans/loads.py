@@ -24,6 +24,7 @@ from paystar.plans.warehouse import (
     new_warehouse_root,
     run_warehouse_load,
 )
+
 from paystar.schemas import DIMENSIONS, MEASURES, STAGING_COLUMNS
 from paystar.sources.tables import Tables, read_table
 
@@ -210,27 +211,16 @@ def staging_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The incremental warehouse ----------------------------------------------------------------------
 
 
-def warehouse_load(spark: SparkSession, tables_dir: str, root: str | None = None, stop_at: dict | None = None) -> Warehouse:
+def warehouse_load(spark: SparkSession, tables_dir: str, root: str | None = None, stop_at: str | None = None) -> Warehouse:
     """The landed history, then each delivered file as its own run, onto the given star.
 
-    ``stop_at`` maps a delivery index to a stop point, to interrupt a run on purpose.
+    ``stop_at`` names a point where the load stops on purpose (see ``Warehouse``).
     """
     t = Tables(spark, tables_dir)
     wh = Warehouse(spark, root or new_warehouse_root(spark))
+    wh.stop_at = stop_at
     dims = {n: _path(tables_dir, n) for n in DIM_NAMES}
-    wh.seed(_path(tables_dir, "payroll_raw"), dims, t.fact_payroll)
-    return _run(wh, t.payroll_drops, stop_at)
-
-
-def _run(wh: Warehouse, drops: DataFrame, stop_at: dict | None) -> Warehouse:
-    from paystar.plans.warehouse import deliveries_in_order, one_delivery
-
-    wh.catch_up()
-    for i, (name, modified_at) in enumerate(deliveries_in_order(drops)):
-        if stop_at and i in stop_at:
-            wh.stop_at = stop_at[i]
-        wh.run_file(one_delivery(drops, name, modified_at))
-    return wh
+    return run_warehouse_load(wh, _path(tables_dir, "payroll_raw"), dims, t.fact_payroll, t.payroll_drops)
 
 
 def warehouse_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,16 +244,15 @@ def full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     wh = Warehouse(spark, new_warehouse_root(spark, "refresh"))
     wh.reset()
-    wh.seed(_path(tables_dir, "payroll_raw"), None, None)
-    return _run(wh, t.payroll_drops, None).natural_fact()
+    return run_warehouse_load(wh, _path(tables_dir, "payroll_raw"), None, None, t.payroll_drops).natural_fact()
 
 
 def load_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop the incremental load part way (between a layer's data write and its mark, and
-    between layers), then run it again to completion from what the log recorded."""
+    """Stop the incremental load part way (during landing, between a layer's data write and
+    its mark, and between layers), then run it again to completion from what the log
+    recorded."""
     root = new_warehouse_root(spark, "resume")
-    stops = [{1: "stg:written"}, {2: "star:dims"}, {3: "run:landed"}, {4: "raw:written"}]
-    for stop in stops:
+    for stop in ["raw:written", "stg:written#2", "star:dims#3", "run:landed", "star:fact#2"]:
         try:
             warehouse_load(spark, tables_dir, root=root, stop_at=stop)
         except LoadInterrupted:

@@ -95,6 +95,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.batch_size = batch_size
         self.stop_at: str | None = None
+        self.after_star = None  # called with the warehouse after each committed star load
+        self._reached: dict[str, int] = {}
         self._state = self._read_state()
 
     # -- commit log -------------------------------------------------------------------
@@ -126,7 +128,10 @@ class Warehouse:
         self._state = state
 
     def _checkpoint(self, point: str) -> None:
-        if self.stop_at == point:
+        """Stop here on purpose when ``stop_at`` names this point (``point`` or
+        ``point#n`` for its n-th occurrence); used to exercise recovery."""
+        self._reached[point] = self._reached.get(point, 0) + 1
+        if self.stop_at in (point, f"{point}#{self._reached[point]}"):
             self.stop_at = None
             raise LoadInterrupted(point)
 
@@ -159,6 +164,14 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self._read_parts(self._state["ledger_parts"], LEDGER_SCHEMA)
 
+    def landed_marks(self) -> list[int]:
+        """The raw mark after each landed delivery, in landing order (one row per file)."""
+        if not self._state["ledger_parts"]:
+            return []
+        schema = T.StructType(list(LEDGER_SCHEMA.fields) + [T.StructField("raw_mark", T.LongType())])
+        marks = self.spark.read.schema(schema).parquet(*self._state["ledger_parts"]).select("raw_mark")
+        return sorted({int(r[0]) for r in marks.where(F.col("raw_mark").isNotNull()).collect()})
+
     def fact(self) -> DataFrame:
         return self._read_parts(self._state["fact_parts"], FACT_SCHEMA, "fact")
 
@@ -292,18 +305,20 @@ class Warehouse:
 
     # -- staging layer --------------------------------------------------------------------
 
-    def stage(self, loaded_at: dt.datetime | None = None) -> int:
-        """Stage raw rows above the staging mark and merge them; returns rows staged.
+    def stage(self, loaded_at: dt.datetime | None = None, upto: int | None = None) -> int:
+        """Stage raw rows above the staging mark (up to raw id ``upto``, by default all) and
+        merge them; returns rows staged.
 
         Only the fiscal years the delta touches are rewritten.  A typing or length failure
         raises before anything is committed, leaving staging and its mark unchanged.
         """
         st = self._state
-        if st["raw_mark"] <= st["stg_input_mark"]:
+        limit = st["raw_mark"] if upto is None else min(upto, st["raw_mark"])
+        if limit <= st["stg_input_mark"]:
             return 0
         loaded_at = loaded_at or _now()
         mark = st["stg_mark"]
-        delta_raw = self.raw().where(F.col("raw_id") > F.lit(mark))
+        delta_raw = self.raw().where((F.col("raw_id") > F.lit(mark)) & (F.col("raw_id") <= F.lit(limit)))
         delta = S.stage_records(delta_raw, loaded_at, mark, self.batch_size).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             info = delta.agg(
@@ -312,7 +327,7 @@ class Warehouse:
                 F.collect_set("fiscal_year").alias("years"),  # distinct fiscal years: a few
             ).first()
             if info["n"] == 0:
-                self._commit("stg", stg_input_mark=st["raw_mark"])
+                self._commit("stg", stg_input_mark=limit)
                 return 0
             years = sorted(int(y) for y in info["years"])
             existing = self.staging(years)
@@ -327,7 +342,7 @@ class Warehouse:
                 "stg",
                 staging_parts=parts,
                 stg_mark=max(mark, int(info["mark"])),
-                stg_input_mark=st["raw_mark"],
+                stg_input_mark=limit,
             )
             return int(info["n"])
         finally:
@@ -382,6 +397,8 @@ class Warehouse:
                 star_input_mark=st["stg_mark"],
                 max_ids=max_ids,
             )
+            if self.after_star is not None:
+                self.after_star(self)
             return int(count)
         finally:
             delta.unpersist()
@@ -390,7 +407,13 @@ class Warehouse:
     # -- whole runs -----------------------------------------------------------------------
 
     def catch_up(self) -> None:
-        """Finish any layer whose input moved past what it consumed."""
+        """Finish every load run whose input is landed: one staging merge and one star load
+        per landed delivery, in landing order, then anything landed without a ledger entry
+        (such as a seeded history).  Runs already recorded in the log are skipped."""
+        for mark in self.landed_marks():
+            if mark > self._state["stg_input_mark"]:
+                self.stage(upto=mark)
+                self.load_star()
         self.stage()
         self.load_star()
 
@@ -414,20 +437,26 @@ def one_delivery(drops: DataFrame, name: str, modified_at) -> DataFrame:
 
 def run_warehouse_load(
     wh: Warehouse,
-    raw: DataFrame | None,
-    dims: dict[str, DataFrame] | None,
+    raw: DataFrame | str | None,
+    dims: dict[str, DataFrame | str] | None,
     fact: DataFrame | None,
     drops: DataFrame,
 ) -> Warehouse:
     """The incremental load: the landed history first, then each delivery as its own run.
 
-    Safe to rerun on the same warehouse: finished layers are recognised from the log, a
+    Landing depends only on the file ledger and the raw mark, so all deliveries land in
+    one pass with the same ids, outcomes and ledger that landing them one by one gives.
+    Staging and the star are then loaded once per landed delivery, in delivery order,
+    because their results depend on the order of runs.
+
+    Safe to rerun on the same warehouse: finished runs are recognised from the log, a
     delivered file already in the ledger is skipped, and a stopped layer is redone.
     """
     wh.seed(raw, dims, fact)
     wh.catch_up()
-    for name, modified_at in deliveries_in_order(drops):
-        wh.run_file(one_delivery(drops, name, modified_at))
+    wh.land(drops)
+    wh._checkpoint("run:landed")
+    wh.catch_up()
     return wh
 
 

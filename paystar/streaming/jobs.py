@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from paystar.functions import cleaning as C
 from paystar.operators import landing as L
-from paystar.plans.warehouse import DIM_NAMES, Warehouse, deliveries_in_order, new_warehouse_root, one_delivery
+from paystar.plans.warehouse import DIM_NAMES, Warehouse, new_warehouse_root
 from paystar.plans.reports import agency_compensation
 from paystar.schemas import RAW_FIELDS, REQUIRED_FIELDS
 from paystar.sources.tables import read_table
@@ -40,19 +40,20 @@ def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 def run_landing_stream(wh: Warehouse, drops: DataFrame, checkpoint: str, after_run=None) -> None:
     """Load every delivery of the stream through raw, staging and star, one run per file.
 
-    Deliveries inside a micro-batch are applied in order of modification time, then name;
-    the file source hands out older files first, so the overall order is the delivery
-    order.  ``after_run(wh)`` is called after each load run.
+    A micro-batch's deliveries land together in order of modification time, then name
+    (the file source hands out older files first, so the overall order is the delivery
+    order); staging and the star then run once per landed file.  A replayed micro-batch
+    finds its files in the ledger and only finishes runs the log does not record.
+    ``after_run(wh)`` is called after each star load.
     """
+    wh.after_star = after_run
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            wh.catch_up()  # finish a run a previous attempt left part way
-            for name, modified_at in deliveries_in_order(batch):
-                wh.run_file(one_delivery(batch, name, modified_at))
-                if after_run is not None:
-                    after_run(wh)
+            wh.catch_up()  # finish runs a previous attempt left part way
+            wh.land(batch)
+            wh.catch_up()
         finally:
             batch.unpersist()
 
