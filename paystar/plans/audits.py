@@ -170,3 +170,31 @@ SELECT title_id, title_description, normalized_title,
        count(*) OVER (PARTITION BY normalized_title) AS variants
 FROM t ORDER BY title_id
 """
+
+
+def _surplus_sql(table: str, cols: list[str], rule: str) -> str:
+    present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return (
+        f"SELECT '{rule}' AS rule, CAST(count(*) - count(DISTINCT ({', '.join(cols)})) AS BIGINT) AS surplus "
+        f"FROM {table} WHERE {present}"
+    )
+
+
+STAR_CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
+    [
+        _surplus_sql("dim_agency", ["agency_id"], "dim_agency.agency_id"),
+        _surplus_sql("dim_agency", ["agency_name"], "dim_agency.agency_name"),
+        _surplus_sql("dim_title", ["title_id"], "dim_title.title_id"),
+        _surplus_sql("dim_title", ["title_description"], "dim_title.title_description"),
+        _surplus_sql("dim_location", ["location_id"], "dim_location.location_id"),
+        _surplus_sql("dim_location", ["work_location_boro"], "dim_location.work_location_boro"),
+        _surplus_sql("dim_date", ["date_id"], "dim_date.date_id"),
+        _surplus_sql("dim_date", ["fiscal_year"], "dim_date.fiscal_year"),
+        _surplus_sql("dim_employee", ["employee_id"], "dim_employee.employee_id"),
+        _surplus_sql("dim_employee", ["first_name", "last_name", "agency_start_date"], "dim_employee.name_start"),
+        _surplus_sql("fact_payroll", ["payroll_id"], "fact_payroll.payroll_id"),
+        _surplus_sql("fact_payroll", ["fiscal_year", "employee_id", "agency_id", "title_id"], "fact_payroll.grain"),
+        "SELECT 'fact_payroll.date_year' AS rule, count(*) FILTER (WHERE f.fiscal_year IS DISTINCT FROM d.fiscal_year) "
+        "AS surplus FROM fact_payroll f JOIN dim_date d ON f.date_id = d.date_id",
+    ]
+)

@@ -53,6 +53,7 @@ CASES = {
     "approx_top_titles": (workforce.approx_top_titles_job, workforce.APPROX_TOP_TITLES_SQL),
     "status_transitions": (workforce.status_transitions_job, workforce.STATUS_TRANSITIONS_SQL),
     "orphan_keys": (audits.orphan_keys_job, audits.ORPHAN_KEYS_SQL),
+    "star_constraint_audit": (audits.star_constraint_audit_job, audits.STAR_CONSTRAINT_AUDIT_SQL),
     "title_normalization": (audits.title_normalization_job, audits.TITLE_NORMALIZATION_SQL),
 }
 
@@ -95,7 +96,21 @@ def test_query_matches_sql(spark, sf001, name):
     _compare(spark, sf001, job, sql)
 
 
-@pytest.mark.parametrize("name", ["agency_compensation", "staging_attrition", "duplicate_keys", "raw_exact_repeats"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "agency_compensation",
+        "staging_attrition",
+        "duplicate_keys",
+        "raw_exact_repeats",
+        "star_constraint_audit",
+        "orphan_keys",
+        "agency_pay_rank",
+        "compensation_concentration",
+        "salary_distribution",
+        "employee_pay_history",
+    ],
+)
 def test_odd_tables(spark, data_root, name):
     job, sql = CASES[name]
     _compare(spark, os.path.join(data_root, "odd"), job, sql)
