@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -248,19 +249,26 @@ class Warehouse:
                 conform(given, DIMENSIONS[name][0]).write.parquet(folder)
                 dim_dirs[name] = folder
         changes["dims"] = dim_dirs
-        max_ids = {}
-        for name, folder in dim_dirs.items():
+
+        def highest(item: tuple[str, str]) -> tuple[str, int]:
+            name, folder = item
             id_col = DIMENSIONS[name][1]
-            max_ids[name] = int(self.spark.read.parquet(folder).agg(F.max(id_col)).first()[0] or 0)
-        if fact is not None:
-            max_ids["fact_payroll"] = int(fact.agg(F.max("payroll_id")).first()[0] or 0)
-        changes["max_ids"] = max_ids
-        if fact is not None:
+            return name, int(self.spark.read.parquet(folder).agg(F.max(id_col)).first()[0] or 0)
+
+        def copy_fact() -> tuple[str, int]:
             folder = self._new_dir("fact")
             conform(fact, FACT_SCHEMA).withColumn("raw_id", F.lit(None).cast("bigint")).write.partitionBy(
                 "fiscal_year"
             ).parquet(folder)
             changes["fact_parts"] = [folder]
+            return "fact_payroll", int(fact.agg(F.max("payroll_id")).first()[0] or 0)
+
+        # independent small jobs: submit them together
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            futures = [pool.submit(highest, item) for item in dim_dirs.items()]
+            if fact is not None:
+                futures.append(pool.submit(copy_fact))
+            changes["max_ids"] = dict(f.result() for f in futures)
         self._commit("seed", **changes)
 
     def reset(self) -> None:
@@ -369,16 +377,23 @@ class Warehouse:
             ).first()
             years = sorted(int(y) for y in (guard["years"] or []))
             max_ids = dict(st.get("max_ids", {}))
-            new_dims = ST.load_dimensions(delta, self.dims(), max_ids)
+            current = self.dims()
             dim_dirs = dict(st["dims"])
-            for name in DIM_NAMES:
-                table, added = new_dims[name]
+
+            def load_one(name: str) -> tuple[str, str | None, int]:
+                table, added = ST.DIMENSION_LOADS[name](delta, current[name], max_ids.get(name))
                 if added == 0 and name != "dim_employee" and name in dim_dirs:
-                    continue
+                    return name, None, 0
                 folder = self._new_dir(name)
                 table.write.parquet(folder)
-                dim_dirs[name] = folder
-                max_ids[name] = max_ids.get(name, 0) + added
+                return name, folder, added
+
+            # the five dimension loads are independent Spark jobs; submit them together
+            with ThreadPoolExecutor(max_workers=len(DIM_NAMES)) as pool:
+                for name, folder, added in pool.map(load_one, DIM_NAMES):
+                    if folder is not None:
+                        dim_dirs[name] = folder
+                        max_ids[name] = max_ids.get(name, 0) + added
             self._checkpoint("star:dims")
             written = {n: conform(self.spark.read.parquet(d), DIMENSIONS[n][0]) for n, d in dim_dirs.items()}
             added_rows, count = ST.new_fact_rows(
