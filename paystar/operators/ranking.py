@@ -115,3 +115,28 @@ def smallest_sum(ranks: DataFrame, group_cols: list[str], value_col: str, counts
         "_smallest",
         F.when(F.col(m_col) <= 0, F.lit(0)).otherwise(F.col("_smallest")),
     )
+
+
+def exact_quantile(
+    df: DataFrame, group_cols: list[str], value_col: str, q: float, out_col: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Per group, the exact ``q``-quantile of the non-NULL values as a double.
+
+    The quantile sits at position ``q * (n - 1)`` of the ordered values and interpolates
+    linearly between the two values around it.  Both values are looked up by rank, so a
+    group that holds a large share of the rows is still split over many tasks.
+    """
+    g = list(group_cols)
+    ranks = value_ranks(df, g, value_col, buckets)
+    sizes = ranks.groupBy(*g).agg(F.max("n").alias("_n"))
+    pos = sizes.select(*g, ((F.col("_n") - 1) * F.lit(q)).alias("_pos"))
+    pos = pos.withColumn("_lo", F.floor("_pos").cast("bigint")).withColumn("_hi", F.ceil("_pos").cast("bigint"))
+    lo = value_at_rank(ranks, g, value_col, pos.select(*g, "_pos", "_lo"), "_lo").select(
+        *g, "_pos", "_lo", F.col("_value").cast("double").alias("_v_lo")
+    )
+    hi = value_at_rank(ranks, g, value_col, pos.select(*g, "_hi"), "_hi").select(
+        *g, F.col("_value").cast("double").alias("_v_hi")
+    )
+    both = join_null_safe(lo, hi, g)
+    value = F.col("_v_lo") + (F.col("_pos") - F.col("_lo")) * (F.col("_v_hi") - F.col("_v_lo"))
+    return both.select(*g, value.alias(out_col))

@@ -236,6 +236,88 @@ def agency_name_reconciliation(raw: DataFrame, dim_agency: DataFrame) -> DataFra
     ).orderBy(F.desc("row_count"), "raw_agency_name")
 
 
+def _trend_at(rows: str, years_from_target: str) -> "F.Column":
+    """Aggregate: the least-squares line of ``rows`` over years, read off at the target year.
+
+    Years are measured from the target year, so the fitted intercept is the estimate
+    itself; NULL when fewer than two distinct years were seen.
+    """
+    return F.regr_intercept(F.col(rows).cast("double"), F.col(years_from_target).cast("double"))
+
+
+def _as_count(estimate: "F.Column") -> "F.Column":
+    return F.round(F.greatest(estimate, F.lit(0.0))).cast("bigint")
+
+
+def agency_headcount_forecast(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
+    """Next fiscal year's fact rows per agency from a linear trend over its yearly history.
+
+    The latest fiscal year of the fact is held out: a trend fitted on the earlier years
+    predicts it (``predicted_rows``) next to the naive guess of repeating the last earlier
+    year (``naive_rows``) and what was actually loaded, so the two can be judged.  The
+    forecast of the year after uses every year.  An agency with a single year of history
+    repeats it.  Only per-agency, per-year counts are fitted, so the work after the first
+    aggregation is one small row per agency and year.
+    """
+    yearly = (
+        fact.where(F.col("agency_id").isNotNull())
+        .groupBy("agency_id", "fiscal_year")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    latest = fact.agg(F.max("fiscal_year").alias("held_out_year"))
+    y = yearly.crossJoin(F.broadcast(latest))  # one row: the held-out year
+    train = (
+        y.where(F.col("fiscal_year") < F.col("held_out_year"))
+        .withColumn("_x", F.col("fiscal_year") - F.col("held_out_year"))
+        .groupBy("agency_id")
+        .agg(
+            F.count(F.lit(1)).alias("history_years"),
+            _trend_at("_rows", "_x").alias("_trend"),
+            F.max_by("_rows", "fiscal_year").alias("naive_rows"),
+        )
+    )
+    whole = (
+        y.withColumn("_x", F.col("fiscal_year") - F.col("held_out_year") - 1)
+        .groupBy("agency_id")
+        .agg(
+            F.first("held_out_year").alias("held_out_year"),
+            F.sum(F.when(F.col("fiscal_year") == F.col("held_out_year"), F.col("_rows"))).alias("_actual"),
+            _trend_at("_rows", "_x").alias("_next_trend"),
+            F.max_by("_rows", "fiscal_year").alias("_last"),
+        )
+    )
+    both = whole.join(train, "agency_id", "left")
+    actual = F.coalesce(F.col("_actual"), F.lit(0)).cast("bigint")
+    predicted = F.when(F.col("_trend").isNotNull(), _as_count(F.col("_trend"))).otherwise(F.col("naive_rows"))
+    out = both.select(
+        "agency_id",
+        F.coalesce(F.col("history_years"), F.lit(0)).cast("bigint").alias("history_years"),
+        F.col("held_out_year").cast("int").alias("held_out_year"),
+        actual.alias("actual_rows"),
+        predicted.cast("bigint").alias("predicted_rows"),
+        F.col("naive_rows").cast("bigint").alias("naive_rows"),
+        (F.col("held_out_year") + 1).cast("int").alias("forecast_year"),
+        F.when(F.col("_next_trend").isNotNull(), _as_count(F.col("_next_trend")))
+        .otherwise(F.col("_last"))
+        .cast("bigint")
+        .alias("forecast_rows"),
+    )
+    error = F.when(
+        F.col("actual_rows") > 0,
+        F.round(F.abs(F.col("predicted_rows") - F.col("actual_rows")) / F.col("actual_rows") * 100, 2),
+    )
+    names = small_side(dim_agency.select("agency_id", "agency_name"))
+    return (
+        out.withColumn("abs_pct_error", error)
+        .join(names, "agency_id", "left")
+        .select(
+            "agency_id", "agency_name", "history_years", "held_out_year", "actual_rows", "predicted_rows",
+            "naive_rows", "abs_pct_error", "forecast_year", "forecast_rows",
+        )
+        .orderBy("agency_id")
+    )
+
+
 # Jobs over a folder of tables ------------------------------------------------------------
 
 
@@ -257,3 +339,41 @@ def overtime_anomaly_model_job(spark: SparkSession, tables_dir: str) -> DataFram
 def agency_name_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return agency_name_reconciliation(t.payroll_raw, t.dim_agency)
+
+
+def agency_headcount_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return agency_headcount_forecast(t.fact_payroll, t.dim_agency)
+
+
+# Reference SQL (DuckDB) stating the same answer, used to test the job ---------------------
+
+AGENCY_HEADCOUNT_FORECAST_SQL = """
+WITH h AS (SELECT max(fiscal_year) AS held_out_year FROM fact_payroll),
+y AS (SELECT agency_id, fiscal_year, count(*) AS n, h.held_out_year
+      FROM fact_payroll, h WHERE agency_id IS NOT NULL GROUP BY agency_id, fiscal_year, h.held_out_year),
+t AS (SELECT agency_id, count(*) AS history_years,
+             regr_intercept(CAST(n AS DOUBLE), CAST(fiscal_year - held_out_year AS DOUBLE)) AS trend,
+             arg_max(n, fiscal_year) AS naive_rows
+      FROM y WHERE fiscal_year < held_out_year GROUP BY 1),
+w AS (SELECT agency_id, max(held_out_year) AS held_out_year,
+             sum(CASE WHEN fiscal_year = held_out_year THEN n END) AS actual,
+             regr_intercept(CAST(n AS DOUBLE), CAST(fiscal_year - held_out_year - 1 AS DOUBLE)) AS next_trend,
+             arg_max(n, fiscal_year) AS last_n
+      FROM y GROUP BY 1),
+o AS (SELECT w.agency_id, CAST(coalesce(t.history_years, 0) AS BIGINT) AS history_years,
+             CAST(w.held_out_year AS INTEGER) AS held_out_year, CAST(coalesce(w.actual, 0) AS BIGINT) AS actual_rows,
+             CAST(CASE WHEN t.trend IS NOT NULL THEN round(greatest(t.trend, 0.0)) ELSE t.naive_rows END AS BIGINT)
+               AS predicted_rows,
+             CAST(t.naive_rows AS BIGINT) AS naive_rows,
+             CAST(w.held_out_year + 1 AS INTEGER) AS forecast_year,
+             CAST(CASE WHEN w.next_trend IS NOT NULL THEN round(greatest(w.next_trend, 0.0)) ELSE w.last_n END AS BIGINT)
+               AS forecast_rows
+      FROM w LEFT JOIN t USING (agency_id))
+SELECT o.agency_id, a.agency_name, history_years, held_out_year, actual_rows, predicted_rows, naive_rows,
+       CASE WHEN actual_rows > 0 THEN round(abs(predicted_rows - actual_rows) / actual_rows * 100, 2) END
+         AS abs_pct_error,
+       forecast_year, forecast_rows
+FROM o LEFT JOIN dim_agency a USING (agency_id)
+ORDER BY 1
+"""

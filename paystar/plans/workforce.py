@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.numeric import rounded_mean, safe_percent
 from paystar.operators.keys import small_side, join_null_safe
-from paystar.operators.ranking import smallest_sum, value_ranks
+from paystar.operators.ranking import exact_quantile, smallest_sum, value_ranks
 from paystar.sources.tables import Tables
 
 
@@ -319,6 +319,56 @@ def status_transitions(staged: DataFrame) -> DataFrame:
     )
 
 
+# A title's median base salary moving by this factor or more from one year to the next
+# (up or down) is flagged as a probable change of pay basis, e.g. annual to hourly.
+BASIS_SHIFT_FACTOR = 5
+
+
+def title_pay_drift(fact: DataFrame, dim_title: DataFrame, factor: float = BASIS_SHIFT_FACTOR) -> DataFrame:
+    """Per title and fiscal year, the exact median base salary next to the previous year's.
+
+    ``basis_shift`` is true when both medians are positive and one is at least ``factor``
+    times the other, which is how a title whose pay basis changed shows up in the pay it
+    carries; it is NULL when there is no positive median of the immediately preceding year
+    to compare with.  Medians come from the distributed rank operator, so a title holding a
+    large share of the rows is not sorted in one task; the window then runs over one row
+    per title and year.
+    """
+    rows = fact.where(F.col("title_id").isNotNull() & F.col("base_salary").isNotNull()).select(
+        "title_id", "fiscal_year", "base_salary"
+    )
+    group = ["title_id", "fiscal_year"]
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("fact_rows"))
+    medians = exact_quantile(rows, group, "base_salary", 0.5, "median_base_salary")
+    per_year = counts.join(medians, group)
+    w = Window.partitionBy("title_id").orderBy("fiscal_year")
+    prev = F.when(
+        F.lag("fiscal_year").over(w) == F.col("fiscal_year") - 1, F.lag("median_base_salary").over(w)
+    )
+    per_year = per_year.withColumn("prev_median_base_salary", prev)
+    cur, before = F.col("median_base_salary"), F.col("prev_median_base_salary")
+    change = F.when(before != 0, F.round((cur - before) / before * 100, 2))
+    shift = F.when(
+        (before > 0) & (cur > 0), (cur >= before * F.lit(factor)) | (cur * F.lit(factor) <= before)
+    )
+    titles = small_side(dim_title.select("title_id", "title_description", "pay_basis"))
+    return (
+        per_year.join(titles, "title_id", "left")
+        .select(
+            "title_id",
+            "title_description",
+            "pay_basis",
+            "fiscal_year",
+            "fact_rows",
+            "median_base_salary",
+            "prev_median_base_salary",
+            change.alias("change_pct"),
+            shift.alias("basis_shift"),
+        )
+        .orderBy("title_id", "fiscal_year")
+    )
+
+
 # Jobs over a folder of tables ------------------------------------------------------------
 
 
@@ -388,6 +438,11 @@ def status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_transitions(stage_records(Tables(spark, tables_dir).payroll_raw, PROFILE_TIME))
 
 
+def title_pay_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return title_pay_drift(t.fact_payroll, t.dim_title)
+
+
 def stratified_audit_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_audit_sample(Tables(spark, tables_dir).fact_payroll)
 
@@ -557,3 +612,24 @@ GROUP BY 1, 2 ORDER BY 3 DESC, 1 NULLS LAST, 2 NULLS LAST
 
 
 STATUS_TRANSITIONS_SQL = _status_sql()
+
+TITLE_PAY_DRIFT_SQL = """
+WITH r AS (SELECT title_id, fiscal_year, base_salary FROM fact_payroll
+           WHERE title_id IS NOT NULL AND base_salary IS NOT NULL),
+m AS (SELECT title_id, fiscal_year, count(*) AS fact_rows,
+             quantile_cont(CAST(base_salary AS DOUBLE), 0.5) AS median_base_salary
+      FROM r GROUP BY 1, 2),
+p AS (SELECT m.*, (SELECT q.median_base_salary FROM m q
+                   WHERE q.title_id = m.title_id AND q.fiscal_year = m.fiscal_year - 1) AS prev_median_base_salary
+      FROM m)
+SELECT p.title_id, t.title_description, t.pay_basis, p.fiscal_year, p.fact_rows, p.median_base_salary,
+       p.prev_median_base_salary,
+       CASE WHEN prev_median_base_salary <> 0 THEN
+         round((median_base_salary - prev_median_base_salary) / prev_median_base_salary * 100, 2) + 0.0
+       END AS change_pct,
+       CASE WHEN prev_median_base_salary > 0 AND median_base_salary > 0 THEN
+         median_base_salary >= prev_median_base_salary * 5 OR median_base_salary * 5 <= prev_median_base_salary
+       END AS basis_shift
+FROM p LEFT JOIN dim_title t ON t.title_id = p.title_id
+ORDER BY 1, 4
+"""
