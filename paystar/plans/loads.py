@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import total_compensation
 from paystar.operators import landing as L
 from paystar.operators import staging as S
+from paystar.operators.keys import small_side
 from paystar.plans.warehouse import (
     DIM_NAMES,
     LoadInterrupted,
@@ -121,12 +122,20 @@ def source_file_reconciliation_job(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-def reject_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records that supply no fact row in the initial load, each with its first reason.
+# The first reason a raw record supplies no fact row, in the order they are checked.
+REJECT_REASONS = ["missing_required", "superseded", "incomplete", "unresolved", "existing_key"]
 
-    The list is also written to the warehouse's quarantine folder.
+
+def record_outcomes(wh: Warehouse) -> DataFrame:
+    """Every raw record with ``outcome``: ``fact`` when it supplied a fact row, else the
+    first reason it did not.
+
+    missing_required: a required field is blank; superseded: a later record of the same
+    business key replaced it in staging; incomplete: salary or gross pay missing;
+    unresolved: agency, borough or start date missing, so a dimension key is not found;
+    existing_key: the fact already had a row for its natural key.  All joins are on the
+    raw id, so each record is looked up once.
     """
-    wh = initial_load(spark, tables_dir)
     raw = wh.raw()
     passes = raw.join(S.require_fields(raw).select("raw_id"), "raw_id", "left_semi").select("raw_id")
     staged = wh.staging().select(
@@ -145,19 +154,84 @@ def reject_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(staged.withColumn("_staged", F.lit(True)), "raw_id", "left")
         .join(facts, "raw_id", "left")
     )
-    reason = (
-        F.when(F.col("_passes").isNull(), "missing_required")
+    outcome = (
+        F.when(F.col("_fact").isNotNull(), "fact")
+        .when(F.col("_passes").isNull(), "missing_required")
         .when(F.col("_staged").isNull(), "superseded")
         .when(F.col("_incomplete"), "incomplete")
         .when(F.col("_unresolved"), "unresolved")
         .otherwise("existing_key")
     )
-    rejects = joined.where(F.col("_fact").isNull()).select("raw_id", "source_file", reason.alias("reason"))
+    return joined.select("raw_id", "source_file", outcome.alias("outcome"))
+
+
+def reject_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records that supply no fact row in the initial load, each with its first reason.
+
+    The list is also written to the warehouse's quarantine folder.
+    """
+    wh = initial_load(spark, tables_dir)
+    rejects = record_outcomes(wh).where(F.col("outcome") != "fact").select(
+        "raw_id", "source_file", F.col("outcome").alias("reason")
+    )
     folder = wh._path("quarantine", "rejected_records")
     rejects.write.mode("append").parquet(folder)
     return spark.read.parquet(folder).select("raw_id", "source_file", "reason").orderBy("raw_id")
 
 
+def load_run_reconciliation(wh: Warehouse) -> DataFrame:
+    """Per load run: the records it landed, how many became fact rows, and the rest by the
+    first reason they did not.
+
+    Run 0 is the landed history; runs 1.. are the landed deliveries in landing order, each
+    holding the raw ids ``(raw_mark - row_count, raw_mark]`` of its ledger entry.  Records
+    are matched to runs by file name with the id range as a filter, against the ledger (one
+    row per landed file), so the raw records are not shuffled for it.  A fact row carries
+    the raw id of the record it was loaded from, which always belongs to the run whose star
+    load added it.  In every row ``landed_records`` equals ``fact_rows`` plus the rejects.
+    """
+    order = Window.orderBy("raw_mark")  # one row per landed file
+    runs = wh.landed_files().select(
+        F.row_number().over(order).alias("run_no"),
+        F.col("file_name").alias("_file"),
+        "file_hash",
+        "modified_at",
+        (F.col("raw_mark") - F.col("row_count")).alias("_after"),
+        F.col("raw_mark").alias("_upto"),
+    )
+    outcomes = record_outcomes(wh)
+    in_run = (
+        (outcomes["source_file"] == runs["_file"])
+        & (outcomes["raw_id"] > runs["_after"])
+        & (outcomes["raw_id"] <= runs["_upto"])
+    )
+    tagged = outcomes.join(small_side(runs), in_run, "left").select(
+        F.coalesce(F.col("run_no"), F.lit(0)).alias("run_no"), "raw_id", "outcome"
+    )
+    counts = tagged.groupBy("run_no").agg(
+        F.min("raw_id").alias("first_raw_id"),
+        F.max("raw_id").alias("last_raw_id"),
+        F.count(F.lit(1)).alias("landed_records"),
+        F.count_if(F.col("outcome") == "fact").alias("fact_rows"),
+        *[F.count_if(F.col("outcome") == r).alias(r) for r in REJECT_REASONS],
+    )
+    history = wh.spark.createDataFrame([(0, "history")], "run_no int, source string")
+    listed = runs.select(F.col("run_no").cast("int"), F.col("_file").alias("source"), "file_hash", "modified_at")
+    listed = listed.unionByName(history, allowMissingColumns=True)
+    # a delivery that landed no records is still a run; the history row only when it has records
+    out = listed.join(counts, "run_no", "left").where((F.col("run_no") > 0) | F.col("landed_records").isNotNull())
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "run_no", "source", "file_hash", "modified_at", "first_raw_id", "last_raw_id",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ["landed_records", "fact_rows", *REJECT_REASONS]],
+    ).orderBy("run_no")
+
+
+def load_run_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run-by-run reconciliation after the full incremental load."""
+    return load_run_reconciliation(warehouse_load(spark, tables_dir))
+
+
 # Landing --------------------------------------------------------------------------------------
 
 

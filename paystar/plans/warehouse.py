@@ -165,12 +165,21 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self._read_parts(self._state["ledger_parts"], LEDGER_SCHEMA)
 
+    def landed_files(self) -> DataFrame:
+        """Ledger entries with the delivery time and the raw mark after each landed file."""
+        schema = T.StructType(
+            list(LEDGER_SCHEMA.fields)
+            + [T.StructField("modified_at", T.TimestampNTZType()), T.StructField("raw_mark", T.LongType())]
+        )
+        if not self._state["ledger_parts"]:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*self._state["ledger_parts"])
+
     def landed_marks(self) -> list[int]:
         """The raw mark after each landed delivery, in landing order (one row per file)."""
         if not self._state["ledger_parts"]:
             return []
-        schema = T.StructType(list(LEDGER_SCHEMA.fields) + [T.StructField("raw_mark", T.LongType())])
-        marks = self.spark.read.schema(schema).parquet(*self._state["ledger_parts"]).select("raw_mark")
+        marks = self.landed_files().select("raw_mark")
         return sorted({int(r[0]) for r in marks.where(F.col("raw_mark").isNotNull()).collect()})
 
     def fact(self) -> DataFrame:

@@ -122,3 +122,50 @@ def test_batch_width_is_visible(spark):
     assert stg.count() == 11
     row = stg.where("raw_id = 2").first()
     assert (row["mid_init"], row["work_location_boro"]) == ("A", "Manhattan")
+
+
+def test_load_run_reconciliation(after_ab):
+    from paystar.plans.loads import load_run_reconciliation
+
+    rows = [r.asDict() for r in load_run_reconciliation(after_ab).collect()]
+    keep = ["run_no", "source", "first_raw_id", "last_raw_id", "landed_records", "fact_rows", "missing_required",
+            "superseded", "incomplete", "unresolved", "existing_key"]
+    got = [tuple(r[k] for k in keep) for r in rows]
+    assert got == [
+        # blank last name or title; replaced within the file or by the second file; no start date or agency
+        (1, "file_a.csv", 1, 14, 14, 6, 2, 4, 0, 2, 0),
+        # a correction of a loaded key; no start date; a borough staging keeps from the first file
+        (2, "file_b.csv", 15, 19, 5, 2, 0, 0, 0, 2, 1),
+    ]
+
+
+def test_load_run_reconciliation_balances(spark, sf0001):
+    from collections import Counter
+
+    from paystar.plans.loads import load_run_reconciliation, record_outcomes, warehouse_load
+
+    wh = warehouse_load(spark, sf0001)
+    rows = load_run_reconciliation(wh).collect()
+    reasons = ["missing_required", "superseded", "incomplete", "unresolved", "existing_key"]
+    for r in rows:
+        assert r.landed_records == r.fact_rows + sum(r[x] for x in reasons)
+    # brute force: each record's run from the ledger ranges, by file name
+    ledger = sorted(wh.landed_files().collect(), key=lambda e: e.raw_mark)
+    def run_of(raw_id, source):
+        for i, e in enumerate(ledger, start=1):
+            if e.file_name == source and e.raw_mark - e.row_count < raw_id <= e.raw_mark:
+                return i
+        return 0
+    expected = Counter()
+    for o in record_outcomes(wh).collect():
+        expected[(run_of(o.raw_id, o.source_file), o.outcome)] += 1
+    got = Counter()
+    for r in rows:
+        got[(r.run_no, "fact")] += r.fact_rows
+        for x in reasons:
+            got[(r.run_no, x)] += r[x]
+    assert +got == +expected
+    by_run = {r.run_no: r for r in rows}
+    for i, e in enumerate(ledger, start=1):
+        assert by_run[i].landed_records == e.row_count and by_run[i].source == e.file_name
+    assert sum(r.fact_rows for r in rows) == wh.fact_sources().count()
