@@ -32,14 +32,19 @@ def value_ranks(
     group_cols: list[str],
     value_col: str,
     buckets: int = DEFAULT_BUCKETS,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Per group and distinct non-NULL value: ``cnt`` (rows with the value), ``below``
     (rows with a strictly smaller value), ``sum_below`` (their sum), and the group's ``n``
     and ``total``.
+
+    With ``weight_col`` each input row stands for that many rows (an input already counted
+    per value).
     """
     g = list(group_cols)
     v = value_col
-    counts = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(F.count(F.lit(1)).alias("cnt"))
+    weight = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    counts = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(weight.alias("cnt"))
     fractions = [i / buckets for i in range(1, buckets)]
     if g:
         bounds = counts.groupBy(*g).agg(F.percentile_approx(v, fractions, _ACCURACY).alias("_bounds"))
@@ -82,6 +87,20 @@ def value_ranks(
     )
 
 
+def counted_values(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Rows per group and value (``cnt``), computed once and checkpointed.
+
+    Rank queries read their input from several branches (bounds, bucket totals, group
+    sizes, lookups); reading this table instead of the input runs the input's scans and
+    shuffles once.  The checkpoint goes to the shared checkpoint folder, so the table
+    survives the loss of an executor.
+    """
+    from paystar.session import shared_dir
+
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+    return df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+
+
 def value_at_rank(ranks: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame, rank_col: str) -> DataFrame:
     """For each target row (group keys + a zero-based ``rank_col``), the value holding that rank.
 
@@ -118,16 +137,23 @@ def smallest_sum(ranks: DataFrame, group_cols: list[str], value_col: str, counts
 
 
 def exact_quantile(
-    df: DataFrame, group_cols: list[str], value_col: str, q: float, out_col: str, buckets: int = DEFAULT_BUCKETS
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    q: float,
+    out_col: str,
+    buckets: int = DEFAULT_BUCKETS,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Per group, the exact ``q``-quantile of the non-NULL values as a double.
 
     The quantile sits at position ``q * (n - 1)`` of the ordered values and interpolates
     linearly between the two values around it.  Both values are looked up by rank, so a
-    group that holds a large share of the rows is still split over many tasks.
+    group that holds a large share of the rows is still split over many tasks.  With
+    ``weight_col`` each input row stands for that many rows.
     """
     g = list(group_cols)
-    ranks = value_ranks(df, g, value_col, buckets)
+    ranks = value_ranks(df, g, value_col, buckets, weight_col)
     sizes = ranks.groupBy(*g).agg(F.max("n").alias("_n"))
     pos = sizes.select(*g, ((F.col("_n") - 1) * F.lit(q)).alias("_pos"))
     pos = pos.withColumn("_lo", F.floor("_pos").cast("bigint")).withColumn("_hi", F.ceil("_pos").cast("bigint"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions import cleaning as C
-from paystar.functions.numeric import rounded_mean, safe_percent
+from paystar.functions.numeric import MEAN, rounded_mean, rounded_ratio, safe_percent
 from paystar.operators import staging as S
 from paystar.operators.keys import small_side
 from paystar.operators.ranking import value_at_rank, value_ranks
@@ -96,20 +96,33 @@ def salary_distribution(staged: DataFrame) -> DataFrame:
     """Range, exact mean, exact interpolated quartiles and outlier counts of base salary.
 
     Quartiles use position q * (n - 1) over the ordered values with linear interpolation.
-    The two ordered values around each position are found with the distributed rank
-    operator, so no task ever holds all salaries.
+    Staged rows are counted per distinct salary once, and that small table is checkpointed
+    in the shared folder, so the staging work runs once; every statistic and the ordered
+    positions (found with the distributed rank operator) come from the counts, so no task
+    ever holds all salaries.
     """
-    sal = staged.select("base_salary")
+    from paystar.session import shared_dir
+
+    shared_dir(staged.sparkSession)  # makes sure a checkpoint folder is set
+    sal = (
+        staged.where(F.col("base_salary").isNotNull())
+        .groupBy("base_salary")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .checkpoint()
+    )
+    n = F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint")
     stats = sal.agg(
         F.min("base_salary").alias("min_salary"),
         F.max("base_salary").alias("max_salary"),
-        rounded_mean("base_salary").alias("avg_salary"),
-        F.count_if(F.col("base_salary") < 0).alias("negative_salaries"),
-        F.count_if(F.col("base_salary") == 0).alias("zero_salaries"),
-        F.count_if(F.col("base_salary") > 500000).alias("extreme_high_salaries"),
-        F.count("base_salary").alias("_n"),
+        rounded_ratio(F.sum((F.col("base_salary") * F.col("cnt")).cast("decimal(24,2)")), F.sum("cnt"), 1, MEAN).alias("avg_salary"),
+        F.coalesce(F.sum(F.when(F.col("base_salary") < 0, F.col("cnt"))), F.lit(0)).cast("bigint").alias("negative_salaries"),
+        F.coalesce(F.sum(F.when(F.col("base_salary") == 0, F.col("cnt"))), F.lit(0)).cast("bigint").alias("zero_salaries"),
+        F.coalesce(F.sum(F.when(F.col("base_salary") > 500000, F.col("cnt"))), F.lit(0))
+        .cast("bigint")
+        .alias("extreme_high_salaries"),
+        n.alias("_n"),
     )
-    ranks = value_ranks(sal, [], "base_salary")
+    ranks = value_ranks(sal, [], "base_salary", weight_col="cnt")
     quarts = [("p25", 0.25), ("median", 0.5), ("p75", 0.75)]
     pos = stats.select(
         "_n",

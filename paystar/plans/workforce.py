@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.numeric import rounded_mean, safe_percent
 from paystar.operators.keys import small_side, join_null_safe
-from paystar.operators.ranking import exact_quantile, smallest_sum, value_ranks
+from paystar.operators.ranking import counted_values, exact_quantile, smallest_sum, value_ranks
 from paystar.sources.tables import Tables
 
 
@@ -94,8 +94,13 @@ def _top_share(per_emp: DataFrame, group: list[str], value: str, fraction_denomi
     """Per group: n, total and, for each output name, the share of the total held by the
     ceil(n / d) largest values.  The sum of the k largest is the total minus the sum of
     the n - k smallest, found with the distributed rank operator."""
-    ranks = value_ranks(per_emp, group, value)
-    groups = per_emp.groupBy(*group).agg(F.count(value).alias("_n"), F.sum(value).alias("_total"))
+    counted = counted_values(per_emp, group, value)
+    ranks = value_ranks(counted, group, value, weight_col="cnt")
+    present = F.col(value).isNotNull()
+    groups = counted.groupBy(*group).agg(
+        F.coalesce(F.sum(F.when(present, F.col("cnt"))), F.lit(0)).cast("bigint").alias("_n"),
+        F.sum(F.col(value) * F.col("cnt")).alias("_total"),
+    )
     out = groups
     for name, d in fraction_denominators.items():
         m = groups.select(*group, "_n", (F.col("_n") - F.ceil(F.col("_n") / F.lit(d))).alias("_m"))
@@ -149,7 +154,10 @@ def agency_pay_rank(fact: DataFrame) -> DataFrame:
     Each row looks up its value's rank by a join instead of a window over the group.
     """
     group = ["fiscal_year", "agency_id"]
-    ranks = value_ranks(fact, group, "total_compensation").select(*group, "total_compensation", "below", "n")
+    counted = counted_values(fact, group, "total_compensation")
+    ranks = value_ranks(counted, group, "total_compensation", weight_col="cnt").select(
+        *group, "total_compensation", "below", "n"
+    )
     joined = join_null_safe(
         fact.select("payroll_id", *group, "total_compensation"), ranks, [*group, "total_compensation"], "left"
     )
@@ -338,8 +346,9 @@ def title_pay_drift(fact: DataFrame, dim_title: DataFrame, factor: float = BASIS
         "title_id", "fiscal_year", "base_salary"
     )
     group = ["title_id", "fiscal_year"]
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("fact_rows"))
-    medians = exact_quantile(rows, group, "base_salary", 0.5, "median_base_salary")
+    counted = counted_values(rows, group, "base_salary")
+    counts = counted.groupBy(*group).agg(F.sum("cnt").cast("bigint").alias("fact_rows"))
+    medians = exact_quantile(counted, group, "base_salary", 0.5, "median_base_salary", weight_col="cnt")
     per_year = counts.join(medians, group)
     w = Window.partitionBy("title_id").orderBy("fiscal_year")
     prev = F.when(
