@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions import cleaning as C
 from paystar.operators.keys import join_null_safe, small_side
+from paystar.session import shared_dir
 from paystar.sources.tables import Tables
 
 _ACCURACY = 10_000
@@ -35,30 +36,47 @@ def salary_prediction(fact: DataFrame, dim_employee: DataFrame, dim_title: DataF
 
     The model is a back-off of group medians learned on the earlier years: (title, agency,
     tenure band), then (title, agency), then title, then the title's pay basis, then all
-    rows.  Each level is one grouped approximate-median aggregation; scoring is a chain of
-    left joins on the group keys.  The row's own pay columns are never used.
+    rows.  All five levels are one approximate-median aggregation over grouping sets, so
+    the training rows are read, joined and shuffled once, and its result is checkpointed
+    so the five lookups do not repeat it; scoring is a chain of left joins
+    on the group keys, each against one level of that result.  The row's own pay columns
+    are never used.
     """
     latest = fact.agg(F.max("fiscal_year")).first()[0]
     rows = _with_features(fact, dim_employee, dim_title)
     train = rows.where((F.col("fiscal_year") < F.lit(latest)) & F.col("base_salary").isNotNull())
     score = rows.where(F.col("fiscal_year") == F.lit(latest))
+    keys_all = ["title_id", "agency_id", "_band", "pay_basis"]
     levels = [
         ["title_id", "agency_id", "_band"],
         ["title_id", "agency_id"],
         ["title_id"],
         ["pay_basis"],
+        [],
     ]
-    out = score.select("payroll_id", "title_id", "agency_id", "_band", "pay_basis")
+    shared_dir(fact.sparkSession)  # makes sure a checkpoint folder is set
+    # one row per group of every level: computed once, then read by the five lookups
+    medians = (
+        train.groupingSets(levels, *keys_all)
+        .agg(
+            F.grouping_id(*keys_all).alias("_gid"),
+            F.percentile_approx(F.col("base_salary").cast("double"), 0.5, _ACCURACY).alias("_m"),
+        )
+        .checkpoint()
+    )
+
+    def level_id(keys: list[str]) -> int:
+        # grouping_id has one bit per column, most significant first, set when not grouped
+        return sum(1 << (len(keys_all) - 1 - i) for i, c in enumerate(keys_all) if c not in keys)
+
+    out = score.select("payroll_id", *keys_all)
     preds = []
     for i, keys in enumerate(levels):
-        med = train.groupBy(*keys).agg(
-            F.percentile_approx(F.col("base_salary").cast("double"), 0.5, _ACCURACY).alias(f"_m{i}")
-        )
-        out = join_null_safe(out, med, keys, "left")
+        level = medians.where(F.col("_gid") == level_id(keys)).select(*keys, F.col("_m").alias(f"_m{i}"))
+        # the last level is the single overall row, broadcast to every scored row
+        out = join_null_safe(out, level if keys else F.broadcast(level), keys, "left")
         preds.append(F.col(f"_m{i}"))
-    overall = train.agg(F.percentile_approx(F.col("base_salary").cast("double"), 0.5, _ACCURACY).alias("_all"))
-    out = out.crossJoin(overall)  # one row
-    return out.select("payroll_id", F.coalesce(*preds, F.col("_all")).cast("double").alias("predicted_salary")).orderBy(
+    return out.select("payroll_id", F.coalesce(*preds).cast("double").alias("predicted_salary")).orderBy(
         "payroll_id"
     )
 
