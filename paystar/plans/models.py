@@ -254,17 +254,38 @@ def agency_name_reconciliation(raw: DataFrame, dim_agency: DataFrame) -> DataFra
     ).orderBy(F.desc("row_count"), "raw_agency_name")
 
 
-def _trend_at(rows: str, years_from_target: str) -> "F.Column":
-    """Aggregate: the least-squares line of ``rows`` over years, read off at the target year.
+def _trend_sums(rows: str, years_from_target: str, prefix: str) -> list:
+    """Aggregates: the exact integer sums a least-squares line of ``rows`` over years needs.
 
-    Years are measured from the target year, so the fitted intercept is the estimate
-    itself; NULL when fewer than two distinct years were seen.
+    Years are counted from the target year, so the line's value at the target is its
+    intercept.
     """
-    return F.regr_intercept(F.col(rows).cast("double"), F.col(years_from_target).cast("double"))
+    x = F.col(years_from_target).cast("bigint")
+    y = F.col(rows).cast("bigint")
+    return [
+        F.count(F.lit(1)).alias(f"{prefix}n"),
+        F.sum(x).alias(f"{prefix}sx"),
+        F.sum(y).alias(f"{prefix}sy"),
+        F.sum(x * x).alias(f"{prefix}sxx"),
+        F.sum(x * y).alias(f"{prefix}sxy"),
+    ]
+
 
+def _trend_estimate(prefix: str) -> "F.Column":
+    """The line's value at the target year as a whole count, never below 0, rounded half
+    up; NULL with fewer than two distinct years.
 
-def _as_count(estimate: "F.Column") -> "F.Column":
-    return F.round(F.greatest(estimate, F.lit(0.0))).cast("bigint")
+    The intercept is ``(sy * sxx - sx * sxy) / (n * sxx - sx * sx)``, a ratio of integers, so
+    it is rounded by integer division and comes out the same on any engine.
+    """
+    wide = "decimal(38,0)"
+    n, sx, sy, sxx, sxy = (F.col(f"{prefix}{c}").cast(wide) for c in ("n", "sx", "sy", "sxx", "sxy"))
+    den = n * sxx - sx * sx
+    num = sy * sxx - sx * sxy
+    top = F.lit(2).cast(wide) * num + den
+    bottom = F.lit(2).cast(wide) * den
+    rounded = ((top - F.pmod(top, bottom)) / bottom).cast("bigint")  # exact: top - top mod bottom
+    return F.when(den > 0, F.when(num <= 0, F.lit(0).cast("bigint")).otherwise(rounded))
 
 
 def agency_headcount_forecast(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
@@ -290,7 +311,7 @@ def agency_headcount_forecast(fact: DataFrame, dim_agency: DataFrame) -> DataFra
         .groupBy("agency_id")
         .agg(
             F.count(F.lit(1)).alias("history_years"),
-            _trend_at("_rows", "_x").alias("_trend"),
+            *_trend_sums("_rows", "_x", "_t_"),
             F.max_by("_rows", "fiscal_year").alias("naive_rows"),
         )
     )
@@ -300,13 +321,13 @@ def agency_headcount_forecast(fact: DataFrame, dim_agency: DataFrame) -> DataFra
         .agg(
             F.first("held_out_year").alias("held_out_year"),
             F.sum(F.when(F.col("fiscal_year") == F.col("held_out_year"), F.col("_rows"))).alias("_actual"),
-            _trend_at("_rows", "_x").alias("_next_trend"),
+            *_trend_sums("_rows", "_x", "_w_"),
             F.max_by("_rows", "fiscal_year").alias("_last"),
         )
     )
     both = whole.join(train, "agency_id", "left")
     actual = F.coalesce(F.col("_actual"), F.lit(0)).cast("bigint")
-    predicted = F.when(F.col("_trend").isNotNull(), _as_count(F.col("_trend"))).otherwise(F.col("naive_rows"))
+    predicted = F.coalesce(_trend_estimate("_t_"), F.col("naive_rows"))
     out = both.select(
         "agency_id",
         F.coalesce(F.col("history_years"), F.lit(0)).cast("bigint").alias("history_years"),
@@ -315,10 +336,7 @@ def agency_headcount_forecast(fact: DataFrame, dim_agency: DataFrame) -> DataFra
         predicted.cast("bigint").alias("predicted_rows"),
         F.col("naive_rows").cast("bigint").alias("naive_rows"),
         (F.col("held_out_year") + 1).cast("int").alias("forecast_year"),
-        F.when(F.col("_next_trend").isNotNull(), _as_count(F.col("_next_trend")))
-        .otherwise(F.col("_last"))
-        .cast("bigint")
-        .alias("forecast_rows"),
+        F.coalesce(_trend_estimate("_w_"), F.col("_last")).cast("bigint").alias("forecast_rows"),
     )
     error = F.when(
         F.col("actual_rows") > 0,
@@ -371,23 +389,31 @@ WITH h AS (SELECT max(fiscal_year) AS held_out_year FROM fact_payroll),
 y AS (SELECT agency_id, fiscal_year, count(*) AS n, h.held_out_year
       FROM fact_payroll, h WHERE agency_id IS NOT NULL GROUP BY agency_id, fiscal_year, h.held_out_year),
 t AS (SELECT agency_id, count(*) AS history_years,
-             regr_intercept(CAST(n AS DOUBLE), CAST(fiscal_year - held_out_year AS DOUBLE)) AS trend,
+             CAST(count(*) AS HUGEINT) AS c, CAST(sum(fiscal_year - held_out_year) AS HUGEINT) AS sx,
+             CAST(sum(n) AS HUGEINT) AS sy, CAST(sum((fiscal_year - held_out_year) ^ 2) AS HUGEINT) AS sxx,
+             CAST(sum((fiscal_year - held_out_year) * n) AS HUGEINT) AS sxy,
              arg_max(n, fiscal_year) AS naive_rows
       FROM y WHERE fiscal_year < held_out_year GROUP BY 1),
 w AS (SELECT agency_id, max(held_out_year) AS held_out_year,
              sum(CASE WHEN fiscal_year = held_out_year THEN n END) AS actual,
-             regr_intercept(CAST(n AS DOUBLE), CAST(fiscal_year - held_out_year - 1 AS DOUBLE)) AS next_trend,
+             CAST(count(*) AS HUGEINT) AS c, CAST(sum(fiscal_year - held_out_year - 1) AS HUGEINT) AS sx,
+             CAST(sum(n) AS HUGEINT) AS sy, CAST(sum((fiscal_year - held_out_year - 1) ^ 2) AS HUGEINT) AS sxx,
+             CAST(sum((fiscal_year - held_out_year - 1) * n) AS HUGEINT) AS sxy,
              arg_max(n, fiscal_year) AS last_n
       FROM y GROUP BY 1),
-o AS (SELECT w.agency_id, CAST(coalesce(t.history_years, 0) AS BIGINT) AS history_years,
-             CAST(w.held_out_year AS INTEGER) AS held_out_year, CAST(coalesce(w.actual, 0) AS BIGINT) AS actual_rows,
-             CAST(CASE WHEN t.trend IS NOT NULL THEN round(greatest(t.trend, 0.0)) ELSE t.naive_rows END AS BIGINT)
-               AS predicted_rows,
-             CAST(t.naive_rows AS BIGINT) AS naive_rows,
-             CAST(w.held_out_year + 1 AS INTEGER) AS forecast_year,
-             CAST(CASE WHEN w.next_trend IS NOT NULL THEN round(greatest(w.next_trend, 0.0)) ELSE w.last_n END AS BIGINT)
-               AS forecast_rows
-      FROM w LEFT JOIN t USING (agency_id))
+e AS (SELECT w.agency_id, t.history_years, t.naive_rows, w.held_out_year, w.actual, w.last_n,
+             t.sy * t.sxx - t.sx * t.sxy AS t_num, t.c * t.sxx - t.sx * t.sx AS t_den,
+             w.sy * w.sxx - w.sx * w.sxy AS w_num, w.c * w.sxx - w.sx * w.sx AS w_den
+      FROM w LEFT JOIN t USING (agency_id)),
+o AS (SELECT agency_id, CAST(coalesce(history_years, 0) AS BIGINT) AS history_years,
+             CAST(held_out_year AS INTEGER) AS held_out_year, CAST(coalesce(actual, 0) AS BIGINT) AS actual_rows,
+             CAST(CASE WHEN t_den > 0 THEN (CASE WHEN t_num <= 0 THEN 0 ELSE (2 * t_num + t_den) // (2 * t_den) END)
+                  ELSE naive_rows END AS BIGINT) AS predicted_rows,
+             CAST(naive_rows AS BIGINT) AS naive_rows,
+             CAST(held_out_year + 1 AS INTEGER) AS forecast_year,
+             CAST(CASE WHEN w_den > 0 THEN (CASE WHEN w_num <= 0 THEN 0 ELSE (2 * w_num + w_den) // (2 * w_den) END)
+                  ELSE last_n END AS BIGINT) AS forecast_rows
+      FROM e)
 SELECT o.agency_id, a.agency_name, history_years, held_out_year, actual_rows, predicted_rows, naive_rows,
        CASE WHEN actual_rows > 0 THEN round(abs(predicted_rows - actual_rows) / actual_rows * 100, 2) END
          AS abs_pct_error,

@@ -58,10 +58,11 @@ def test_agency_headcount_forecast(spark):
     rows += [(2023, 2, 1, 1)] * 5  # first seen in the held-out year
     rows += [(2021, 3, 1, 1)] * 7  # one year of history, gone in the held-out year
     rows += [(2021, 4, 1, 1)] * 10 + [(2022, 4, 1, 1)] * 2  # falling below zero is clipped
+    rows += [(2020, 5, 1, 1)] + [(2022, 5, 1, 1)] * 2  # the line reaches exactly 2.5 in 2023
     rows += [(2023, None, 1, 1)] * 3  # no agency: ignored
-    agencies = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (4, "D")], DIM_AGENCY_SCHEMA)
+    agencies = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (4, "D"), (5, "E")], DIM_AGENCY_SCHEMA)
     out = {r.agency_id: r for r in models.agency_headcount_forecast(_fact(spark, rows), agencies).collect()}
-    assert set(out) == {1, 2, 3, 4}
+    assert set(out) == {1, 2, 3, 4, 5}
     a = out[1]
     assert (a.history_years, a.held_out_year, a.actual_rows, a.predicted_rows, a.naive_rows) == (3, 2023, 40, 40, 30)
     assert (a.abs_pct_error, a.forecast_year, a.forecast_rows) == (0.0, 2024, 50)
@@ -71,6 +72,8 @@ def test_agency_headcount_forecast(spark):
     assert (c.history_years, c.actual_rows, c.predicted_rows, c.abs_pct_error, c.forecast_rows) == (1, 0, 7, None, 7)
     d = out[4]
     assert (d.predicted_rows, d.naive_rows, d.forecast_rows) == (0, 2, 0)
+    e = out[5]
+    assert (e.predicted_rows, e.naive_rows, e.actual_rows, e.forecast_rows) == (3, 2, 0, 3)  # half rounds up
 
 
 def test_forecast_trend_is_judged_on_the_held_out_year(spark, sf001):
