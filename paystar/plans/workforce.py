@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.numeric import rounded_mean, safe_percent
+from paystar.functions.numeric import rounded_mean, rounded_ratio, safe_percent
 from paystar.operators.keys import small_side, join_null_safe
 from paystar.operators.ranking import counted_values, exact_quantile, smallest_sum, value_ranks
 from paystar.sources.tables import Tables
@@ -330,6 +330,7 @@ def status_transitions(staged: DataFrame) -> DataFrame:
 # A title's median base salary moving by this factor or more from one year to the next
 # (up or down) is flagged as a probable change of pay basis, e.g. annual to hourly.
 BASIS_SHIFT_FACTOR = 5
+MEDIAN = "decimal(17,3)"
 
 
 def title_pay_drift(fact: DataFrame, dim_title: DataFrame, factor: float = BASIS_SHIFT_FACTOR) -> DataFrame:
@@ -348,7 +349,9 @@ def title_pay_drift(fact: DataFrame, dim_title: DataFrame, factor: float = BASIS
     group = ["title_id", "fiscal_year"]
     counted = counted_values(rows, group, "base_salary")
     counts = counted.groupBy(*group).agg(F.sum("cnt").cast("bigint").alias("fact_rows"))
-    medians = exact_quantile(counted, group, "base_salary", 0.5, "median_base_salary", weight_col="cnt")
+    medians = exact_quantile(counted, group, "base_salary", 0.5, "_median", weight_col="cnt")
+    # a median of cents is a whole number of half cents: three decimal places hold it exactly
+    medians = medians.select(*group, F.col("_median").cast(MEDIAN).alias("median_base_salary"))
     per_year = counts.join(medians, group)
     w = Window.partitionBy("title_id").orderBy("fiscal_year")
     prev = F.when(
@@ -356,7 +359,8 @@ def title_pay_drift(fact: DataFrame, dim_title: DataFrame, factor: float = BASIS
     )
     per_year = per_year.withColumn("prev_median_base_salary", prev)
     cur, before = F.col("median_base_salary"), F.col("prev_median_base_salary")
-    change = F.when(before != 0, F.round((cur - before) / before * 100, 2))
+    # both sides times ten are whole cents, which the exact percentage expects
+    change = rounded_ratio((cur - before) * F.lit(10), before * F.lit(10), 100)
     shift = F.when(
         (before > 0) & (cur > 0), (cur >= before * F.lit(factor)) | (cur * F.lit(factor) <= before)
     )
@@ -626,19 +630,21 @@ TITLE_PAY_DRIFT_SQL = """
 WITH r AS (SELECT title_id, fiscal_year, base_salary FROM fact_payroll
            WHERE title_id IS NOT NULL AND base_salary IS NOT NULL),
 m AS (SELECT title_id, fiscal_year, count(*) AS fact_rows,
-             quantile_cont(CAST(base_salary AS DOUBLE), 0.5) AS median_base_salary
+             CAST(quantile_cont(CAST(base_salary AS DOUBLE), 0.5) AS DECIMAL(17,3)) AS median_base_salary
       FROM r GROUP BY 1, 2),
 p AS (SELECT m.*, (SELECT q.median_base_salary FROM m q
                    WHERE q.title_id = m.title_id AND q.fiscal_year = m.fiscal_year - 1) AS prev_median_base_salary
-      FROM m)
-SELECT p.title_id, t.title_description, t.pay_basis, p.fiscal_year, p.fact_rows, p.median_base_salary,
-       p.prev_median_base_salary,
-       CASE WHEN prev_median_base_salary <> 0 THEN
-         round((median_base_salary - prev_median_base_salary) / prev_median_base_salary * 100, 2) + 0.0
-       END AS change_pct,
+      FROM m),
+c AS (SELECT p.*, CAST((median_base_salary - prev_median_base_salary) * 1000 AS HUGEINT) AS dn,
+             CAST(prev_median_base_salary * 1000 AS HUGEINT) AS dd
+      FROM p)
+SELECT c.title_id, t.title_description, t.pay_basis, c.fiscal_year, c.fact_rows, c.median_base_salary,
+       c.prev_median_base_salary,
+       CASE WHEN dd <> 0 THEN CAST(CAST(sign(dn) * sign(dd) * ((20000 * abs(dn) + abs(dd)) // (2 * abs(dd)))
+                                  AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) END AS change_pct,
        CASE WHEN prev_median_base_salary > 0 AND median_base_salary > 0 THEN
          median_base_salary >= prev_median_base_salary * 5 OR median_base_salary * 5 <= prev_median_base_salary
        END AS basis_shift
-FROM p LEFT JOIN dim_title t ON t.title_id = p.title_id
+FROM c LEFT JOIN dim_title t ON t.title_id = c.title_id
 ORDER BY 1, 4
 """
