@@ -45,13 +45,19 @@ TYPED_FIELDS = [
 _NON_KEY = [c for c in STAGING_COLUMNS if c not in BUSINESS_KEY and c not in ("raw_id", "stg_loaded_at")]
 
 
-def require_fields(raw: DataFrame) -> DataFrame:
-    """Drop records with a NULL or blank year, first name, last name or title (on the text)."""
+def has_required_fields() -> Column:
+    """True when year, first name, last name and title are all present and not blank (on
+    the text); never NULL."""
     cond = None
     for c in REQUIRED_FIELDS:
         ok = ~C.is_blank(c)
         cond = ok if cond is None else cond & ok
-    return raw.where(cond)
+    return cond
+
+
+def require_fields(raw: DataFrame) -> DataFrame:
+    """Drop records with a NULL or blank year, first name, last name or title (on the text)."""
+    return raw.where(has_required_fields())
 
 
 def typed_projection(raw: DataFrame, strict: bool = True) -> DataFrame:

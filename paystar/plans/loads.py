@@ -133,11 +133,11 @@ def record_outcomes(wh: Warehouse) -> DataFrame:
     missing_required: a required field is blank; superseded: a later record of the same
     business key replaced it in staging; incomplete: salary or gross pay missing;
     unresolved: agency, borough or start date missing, so a dimension key is not found;
-    existing_key: the fact already had a row for its natural key.  All joins are on the
-    raw id, so each record is looked up once.
+    existing_key: the fact already had a row for its natural key.  The required-field check
+    is a column of the record itself; staging and the fact are joined on the raw id, so each
+    record is looked up once in each.
     """
     raw = wh.raw()
-    passes = raw.join(S.require_fields(raw).select("raw_id"), "raw_id", "left_semi").select("raw_id")
     staged = wh.staging().select(
         "raw_id",
         (F.col("base_salary").isNull() | F.col("regular_gross_paid").isNull()).alias("_incomplete"),
@@ -149,14 +149,13 @@ def record_outcomes(wh: Warehouse) -> DataFrame:
     )
     facts = wh.fact_sources().select("raw_id").withColumn("_fact", F.lit(True))
     joined = (
-        raw.select("raw_id", "source_file")
-        .join(passes.withColumn("_passes", F.lit(True)), "raw_id", "left")
+        raw.select("raw_id", "source_file", S.has_required_fields().alias("_passes"))
         .join(staged.withColumn("_staged", F.lit(True)), "raw_id", "left")
         .join(facts, "raw_id", "left")
     )
     outcome = (
         F.when(F.col("_fact").isNotNull(), "fact")
-        .when(F.col("_passes").isNull(), "missing_required")
+        .when(~F.col("_passes"), "missing_required")
         .when(F.col("_staged").isNull(), "superseded")
         .when(F.col("_incomplete"), "incomplete")
         .when(F.col("_unresolved"), "unresolved")
