@@ -293,7 +293,7 @@ def agency_headcount_forecast(fact: DataFrame, dim_agency: DataFrame) -> DataFra
 
     The latest fiscal year of the fact is held out: a trend fitted on the earlier years
     predicts it (``predicted_rows``) next to the naive guess of repeating the last earlier
-    year (``naive_rows``) and what was actually loaded, so the two can be judged.  The
+    year (``naive_rows``) and what was actually loaded, so the two can be compared.  The
     forecast of the year after uses every year.  An agency with a single year of history
     repeats it.  Only per-agency, per-year counts are fitted, so the work after the first
     aggregation is one small row per agency and year.

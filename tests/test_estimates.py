@@ -1,4 +1,4 @@
-"""Models and approximate queries, judged against exact answers computed by brute force."""
+"""Models and approximate queries, checked against exact answers computed by brute force."""
 
 from __future__ import annotations
 

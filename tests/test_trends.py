@@ -76,10 +76,10 @@ def test_agency_headcount_forecast(spark):
     assert (e.predicted_rows, e.naive_rows, e.actual_rows, e.forecast_rows) == (3, 2, 0, 3)  # half rounds up
 
 
-def test_forecast_trend_is_judged_on_the_held_out_year(spark, sf001):
+def test_forecast_trend_is_scored_on_the_held_out_year(spark, sf001):
     """On the sample the trend's error is reported for every agency with earlier history."""
     rows = models.agency_headcount_forecast_job(spark, sf001).collect()
-    judged = [r for r in rows if r.history_years > 0 and r.actual_rows > 0]
-    assert judged
-    assert all(r.abs_pct_error is not None and r.predicted_rows is not None for r in judged)
+    scored = [r for r in rows if r.history_years > 0 and r.actual_rows > 0]
+    assert scored
+    assert all(r.abs_pct_error is not None and r.predicted_rows is not None for r in scored)
     assert len({r.held_out_year for r in rows}) == 1
