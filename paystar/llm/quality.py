@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paystar.llm.samples import class_sample, id_remainder
+from paystar.llm.samples import id_remainder, labelled_sample
 from paystar.llm.text_arrays import find_tokens, hash_tokens, map_texts, mix, slices, text_buffers
 
 BITS = 18
@@ -127,13 +127,13 @@ def train(
     return QualityModel(leader(z, n).astype(np.float32), float(-bias_z / ((1 + np.sqrt(bias_n)) / 0.1)))
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", per_class: int = 3_000) -> QualityModel:
-    """Fit the model on up to ``per_class`` texts of each label, 1 for good and 0 for bad.
+def learn_quality(documents: DataFrame, labels: DataFrame, per_class: int = 2_000) -> QualityModel:
+    """Fit the model on up to ``per_class`` documents of each ``quality`` label, 1 for good and 0 for bad.
 
     With no labelled text at all every score is 0.5.
     """
-    sample = class_sample(labelled.where(F.col(label).isin(0, 1)), text, label, per_class)
-    return train(sample.get(1, []), sample.get(0, []))
+    sample = labelled_sample(documents, labels, "quality", per_class)
+    return train(sample[1], sample[0])
 
 
 def score_quality(rows: DataFrame, model: QualityModel, keep: list[str], text: str = "text") -> DataFrame:
@@ -149,8 +149,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document, learned from four fifths of the labelled ones."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(id_remainder(F.col("doc_id"), 5) != 0)
-    model = learn_quality(documents.join(labels.select("doc_id", "quality"), "doc_id").select("text", "quality"))
-    return score_quality(documents, model, ["doc_id"]).select(
+    return score_quality(documents, learn_quality(documents, labels), ["doc_id"]).select(
         "doc_id",
         (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out"),
         "score",

@@ -48,3 +48,24 @@ def class_sample(
     for row in picked.orderBy("label", "place").collect():
         sample[row["label"]].append(row["text"])
     return {name: texts for name, texts in sample.items() if texts}
+
+
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, per_class: int, longest: int = 20_000
+) -> dict[int, list[str]]:
+    """Up to ``per_class`` distinct texts of documents labelled 1, and as many labelled 0.
+
+    The labelled ids are drawn first, by lowest hash and half as many again as wanted, so only
+    their texts are moved.  Null labels and null, empty or overlong texts are passed over.
+    """
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = labels.select("doc_id", labels[label].alias("label")).where(F.col("label").isin(0, 1))
+    drawn = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class * 3 // 2)
+    # The drawn rows are bounded by per_class, so they can be broadcast.
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = texts.where(F.length("text").between(1, longest)).dropDuplicates(["label", "text"])
+    sample: dict[int, list[str]] = {0: [], 1: []}
+    for row in texts.orderBy("label", "place").collect():
+        if len(sample[row["label"]]) < per_class:
+            sample[row["label"]].append(row["text"])
+    return sample

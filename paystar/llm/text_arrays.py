@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 _BLOCK = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paystar.llm.samples import class_sample, id_remainder
+from paystar.llm.samples import id_remainder, labelled_sample
 from paystar.llm.text_arrays import filter_texts, find_tokens, hash_tokens, map_texts, slices, text_buffers
 
 WINDOW, STRIDE = 32, 24
@@ -260,10 +260,10 @@ def train(toxic: list[str], clean: list[str], steps: int = 400, rate: float = 0.
     return model
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 800) -> ToxicityModel:
-    """Fit the network on up to ``per_class`` texts of each label, 1 for toxic and 0 for clean."""
-    sample = class_sample(labelled.where(F.col(label).isin(0, 1)), text, label, per_class)
-    return train(sample.get(1, []), sample.get(0, []))
+def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 600) -> ToxicityModel:
+    """Fit the network on up to ``per_class`` documents of each ``toxic`` label, 1 for toxic and 0 for clean."""
+    sample = labelled_sample(documents, labels, "toxic", per_class)
+    return train(sample[1], sample[0])
 
 
 def score_toxicity(rows: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
@@ -275,15 +275,14 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel, keep: list[str], text:
     return map_texts(rows, text, keep, _SCORE, lambda texts: {"score": score_texts(texts, shared.value)})
 
 
-def _learn_from(documents: DataFrame, spark: SparkSession, sf_dir: str) -> ToxicityModel:
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(id_remainder(F.col("doc_id"), 5) != 0)
-    return learn_toxicity(documents.join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic"))
+def _known_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/labels.parquet").where(id_remainder(F.col("doc_id"), 5) != 0)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return score_toxicity(documents, _learn_from(documents, spark, sf_dir), ["doc_id"]).select(
+    return score_toxicity(documents, learn_toxicity(documents, _known_labels(spark, sf_dir)), ["doc_id"]).select(
         "doc_id",
         (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out"),
         "score",
@@ -293,5 +292,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents, unchanged, that are not judged toxic."""
-    shared = spark.sparkContext.broadcast(_learn_from(docs.select("doc_id", "text"), spark, sf_dir))
+    shared = spark.sparkContext.broadcast(learn_toxicity(docs, _known_labels(spark, sf_dir)))
     return filter_texts(docs, "text", lambda texts: score_texts(texts, shared.value) < REJECT)
