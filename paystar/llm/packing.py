@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paystar.llm.text_arrays import map_batches
+
 SEQUENCE = 2048
 ROWS_PER_TASK = 200_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 
 # Texts of these characters are split as the byte-level tokenizer splits them; others are left to it.
 _PLAIN = re.compile(r"[\x00-\x7fÀ-ÖØ-öø-ÿ]*")
@@ -89,7 +91,7 @@ def tokenized_pieces(rows: DataFrame, tokenizer: str, text: str = "text", doc_id
             arrays = [pa.array(x, kind) for x, kind in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 _WAITING, _GAP, _PLACED = range(3)

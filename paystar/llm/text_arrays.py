@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1_000_000
+# Whole texts make large rows; Spark's usual 10,000 of them would fill hundreds of MB in every task.
+BATCH_ROWS = 1_000
 _BLOCK = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -101,6 +103,12 @@ def hash_tokens(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
+def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``rows.mapInArrow``, with the session set to batches that suit rows of whole texts."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
     rows: DataFrame,
     text: str,
@@ -122,7 +130,7 @@ def map_texts(
                 )
                 start += len(part)
 
-    return rows.select(*(rows[name] for name in keep), rows[text].alias("_text")).mapInArrow(run, schema)
+    return map_batches(rows.select(*(rows[name] for name in keep), rows[text].alias("_text")), run, schema)
 
 
 def filter_texts(rows: DataFrame, text: str, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -135,4 +143,4 @@ def filter_texts(rows: DataFrame, text: str, wanted: Callable[[pa.Array], np.nda
             if marks:
                 yield batch.filter(pa.array(np.concatenate(marks)))
 
-    return rows.mapInArrow(run, rows.schema)
+    return map_batches(rows, run, rows.schema)

@@ -21,7 +21,7 @@ from paystar.llm.text_arrays import map_texts
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 _OUTPUTS = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
 
