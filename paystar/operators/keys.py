@@ -12,17 +12,6 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33
 _numbered: list[DataFrame] = []
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """A join side expected to be small, such as a dimension or a per-group summary.
-
-    No hint is added: Spark broadcasts the side when its size estimate (file statistics)
-    is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution checks the
-    real size again at run time.  Above the threshold the join shuffles instead, so a side
-    that grows past its expected size never overwhelms an executor.
-    """
-    return df
-
-
 def max_id(df: DataFrame, id_col: str) -> int:
     """Highest existing id, or 0 for an empty table."""
     value = df.agg(F.max(id_col)).first()[0]

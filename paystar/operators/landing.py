@@ -12,6 +12,8 @@ Rules:
 * Each further line is a record of 16 comma-separated fields; ``"`` quotes a field and
   ``""`` inside quotes is a quote.  An unquoted empty field is NULL, a quoted one ``''``.
   Lines end in LF, with an optional CR before it; a final empty line is not a record.
+* Quotes may also enclose only part of a field (``"AB"C`` is ``ABC``).  A quote that is never
+  closed makes the line unreadable, which is reported as a field count of 0.
 * A file with any record of another field count lands nothing and is reported.
 * A file whose MD5 equals that of a landed file (earlier, or in the ledger) is skipped,
   whatever its name; a changed body under an old name lands again.
@@ -26,13 +28,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.operators.keys import small_side
 from paystar.schemas import RAW_FIELDS
 
-# One CSV field after its leading comma: a quoted run (with "" escapes) or an unquoted run
-# without commas.  Lines get a comma in front, so every match consumes at least one
-# character and empty fields, leading or trailing, are never skipped.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its leading comma: any sequence of quoted runs and unquoted runs without
+# commas.  Lines get a comma in front, so every match consumes at least one character and
+# empty fields, leading or trailing, are never skipped.  The possessive quantifiers keep the
+# matcher from recursing, so a field may have any length.
+CSV_FIELD = r',((?:"[^"]*+"|[^,"]++)*+)'
+# Stand for opening and closing quotes while a field is unquoted; Unicode keeps both out of texts.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
 FIELD_COUNT = len(RAW_FIELDS)
 DELIVERY = ["file_name", "modified_at"]
 # Deliveries are applied in order of modification time, then name.
@@ -64,17 +68,19 @@ def csv_tokens(line) -> "F.Column":
 
 
 def unquote(token) -> "F.Column":
-    """A field's value: quoted text without its quotes and with ``""`` as ``"``;
-    an unquoted empty field is NULL."""
-    inner = F.regexp_replace(token.substr(F.lit(2), F.length(token) - F.lit(2)), '""', '"')
-    return F.when(token.startswith('"'), inner).otherwise(F.nullif(token, F.lit("")))
+    """A field's value: without its quotes and with ``""`` inside quotes as ``"``; an
+    unquoted empty field is NULL."""
+    marked = F.regexp_replace(token, '"([^"]*+)"', f"{_OPEN}$1{_CLOSE}")
+    value = F.translate(F.replace(marked, F.lit(_CLOSE + _OPEN), F.lit('"')), _OPEN + _CLOSE, "")
+    return F.when(F.contains(token, F.lit('"')), value).otherwise(F.nullif(token, F.lit("")))
 
 
 def parsed_lines(drops: DataFrame) -> DataFrame:
-    """Every line with its field tokens and field count."""
-    return split_lines(drops).withColumn("_tokens", csv_tokens(F.col("line"))).withColumn(
-        "field_count", F.size("_tokens").cast("int")
-    )
+    """Every line with its field tokens and field count (0 if a quote is never closed)."""
+    lines = split_lines(drops).withColumn("_tokens", csv_tokens(F.col("line")))
+    # Each token follows a comma; what the tokens leave out begins with an unclosed quote.
+    covered = F.length(F.array_join("_tokens", ",")) == F.length("line")
+    return lines.withColumn("field_count", F.when(covered, F.size("_tokens")).otherwise(0).cast("int"))
 
 
 def rejected_lines(drops: DataFrame) -> DataFrame:
@@ -147,7 +153,7 @@ def landed_records(drops: DataFrame, outcomes: DataFrame, loaded_at: dt.datetime
     """The raw rows of the landed files, numbered after each file's ``first_raw_id``."""
     landed = outcomes.where(F.col("outcome") == "landed").select(*DELIVERY, "first_raw_id")
     lines = parsed_lines(drops).where(F.col("line_no") > 1)
-    joined = lines.join(small_side(landed), on=DELIVERY, how="inner")
+    joined = lines.join(landed, on=DELIVERY, how="inner")
     return joined.select(
         (F.col("first_raw_id") + F.col("line_no") - 1).alias("raw_id"),
         *field_columns(),

@@ -211,20 +211,17 @@ def merge_staging(existing: DataFrame, delta: DataFrame, loaded_at: dt.datetime)
     unchanged.  NULL keys never match because the join uses plain equality.
     """
     s, d = existing.alias("s"), delta.alias("d")
-    cond = [F.col(f"s.{k}") == F.col(f"d.{k}") for k in BUSINESS_KEY]
-    joined = s.join(d, on=cond, how="full_outer")
+    # The delta is small next to the years it touches, so neither join has to shuffle those.
+    joined = s.join(d, on=[F.col(f"s.{k}") == F.col(f"d.{k}") for k in BUSINESS_KEY], how="left")
     in_delta = F.col("d.raw_id").isNotNull()
-    in_existing = F.col("s.raw_id").isNotNull()
-    out = []
+    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    kept = []
     for c in STAGING_COLUMNS:
-        if c == "stg_loaded_at":
-            expr = F.when(in_delta, F.lit(loaded_at).cast("timestamp_ntz")).otherwise(F.col(f"s.{c}"))
-        elif c in FROZEN_COLUMNS:
-            expr = F.when(in_existing, F.col(f"s.{c}")).otherwise(F.col(f"d.{c}"))
-        else:
-            expr = F.when(in_delta, F.col(f"d.{c}")).otherwise(F.col(f"s.{c}"))
-        out.append(expr.alias(c))
-    return joined.select(*out)
+        new = stamp if c == "stg_loaded_at" else F.col(f"d.{c}")
+        kept.append((F.col(f"s.{c}") if c in FROZEN_COLUMNS else F.when(in_delta, new).otherwise(F.col(f"s.{c}"))).alias(c))
+    known = existing.select(*BUSINESS_KEY).join(delta.select(*BUSINESS_KEY), BUSINESS_KEY, "left_semi")
+    fresh = delta.join(known, BUSINESS_KEY, "left_anti").withColumn("stg_loaded_at", stamp)
+    return joined.select(*kept).unionByName(fresh.select(*STAGING_COLUMNS))
 
 
 def audit_candidates(raw: DataFrame, mark: int = 0, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -238,7 +235,11 @@ def audit_candidates(raw: DataFrame, mark: int = 0, batch_size: int = DEFAULT_BA
     )
     keyed = lenient.withColumn("_batch", batch_number(mark, batch_size))
     non_key = [c for c in keyed.columns if c not in BUSINESS_KEY and c != "_batch"]
-    winners = keyed.groupBy(*BUSINESS_KEY, "_batch").agg(
-        F.max_by(F.struct(*non_key), "raw_id").alias("_w")
-    )
+    # A key value that cannot be typed is NULL by now; its text still tells different keys apart.
+    untyped = [
+        F.when(F.col(k).isNull(), F.nullif(F.trim(f"_text_{k}"), F.lit(""))).alias(f"_untyped_{k}")
+        for k in BUSINESS_KEY
+        if k in TYPED_FIELDS
+    ]
+    winners = keyed.groupBy(*BUSINESS_KEY, "_batch", *untyped).agg(F.max_by(F.struct(*non_key), "raw_id").alias("_w"))
     return winners.select(*BUSINESS_KEY, "_batch", *[F.col(f"_w.{c}").alias(c) for c in non_key])

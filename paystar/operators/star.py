@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import total_compensation
-from paystar.operators.keys import assign_ids, small_side, insert_if_absent, max_id
+from paystar.operators.keys import assign_ids, insert_if_absent, max_id
 from paystar.schemas import (
     DIM_AGENCY_SCHEMA,
     DIM_DATE_SCHEMA,
@@ -89,13 +89,12 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None
 
     A known person has equal names and an equal non-NULL start date; the middle initial is
     never changed.  A NULL start date never matches, so such a person is added each time.
-    The employee dimension grows with the data, so both sides are shuffled on the person
-    key.
+    The people of a delta are few next to the dimension, so the joins need not shuffle it.
     """
     taken = latest_person_rows(delta)
     e, t = dim.alias("e"), taken.alias("t")
-    joined = e.join(t, on=[F.col(f"e.{k}") == F.col(f"t.{k}") for k in PERSON], how="full_outer")
-    known = joined.where(F.col("e.employee_id").isNotNull()).select(
+    joined = e.join(t, on=[F.col(f"e.{k}") == F.col(f"t.{k}") for k in PERSON], how="left")
+    known = joined.select(
         "e.employee_id",
         "e.first_name",
         "e.mid_init",
@@ -105,10 +104,8 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None
         .otherwise(F.col("e.leave_status"))
         .alias("leave_status"),
     )
-    # employee_id is never NULL in a stored dimension, so unmatched taken rows are new people
-    fresh = joined.where(F.col("e.employee_id").isNull()).select(
-        "t.first_name", "t.mid_init", "t.last_name", "t.agency_start_date", "t.leave_status"
-    )
+    matched = dim.select(*PERSON).join(taken.select(*PERSON), PERSON, "left_semi")
+    fresh = taken.join(matched, PERSON, "left_anti")
     numbered, added = assign_ids(fresh, "employee_id", max_id(dim, "employee_id") if after is None else after)
     cols = DIM_EMPLOYEE_SCHEMA.fieldNames()
     return known.select(*cols).unionByName(numbered.select(*cols)), added
@@ -131,13 +128,13 @@ def resolve_keys(delta: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     emp = dims["dim_employee"].select("employee_id", *PERSON)
     out = delta.join(emp, on=PERSON, how="inner")
-    out = out.join(small_side(dims["dim_agency"].select("agency_id", "agency_name")), "agency_name")
-    out = out.join(small_side(dims["dim_title"].select("title_id", "title_description")), "title_description")
+    out = out.join(dims["dim_agency"].select("agency_id", "agency_name"), "agency_name")
+    out = out.join(dims["dim_title"].select("title_id", "title_description"), "title_description")
     out = out.join(
-        small_side(dims["dim_location"].select("location_id", "work_location_boro")),
+        dims["dim_location"].select("location_id", "work_location_boro"),
         "work_location_boro",
     )
-    out = out.join(small_side(dims["dim_date"].select("date_id", "fiscal_year")), "fiscal_year")
+    out = out.join(dims["dim_date"].select("date_id", "fiscal_year"), "fiscal_year")
     return out
 
 
@@ -195,12 +192,12 @@ def natural_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The fact with natural attributes in place of ids (inner joins; unmatched ids drop)."""
     emp = dims["dim_employee"].select("employee_id", *PERSON)
     out = fact.drop("fiscal_year").join(
-        small_side(dims["dim_date"].select("date_id", "fiscal_year")), "date_id"
+        dims["dim_date"].select("date_id", "fiscal_year"), "date_id"
     )
-    out = out.join(small_side(dims["dim_agency"].select("agency_id", "agency_name")), "agency_id")
-    out = out.join(small_side(dims["dim_title"].select("title_id", "title_description")), "title_id")
+    out = out.join(dims["dim_agency"].select("agency_id", "agency_name"), "agency_id")
+    out = out.join(dims["dim_title"].select("title_id", "title_description"), "title_id")
     out = out.join(
-        small_side(dims["dim_location"].select("location_id", "work_location_boro")),
+        dims["dim_location"].select("location_id", "work_location_boro"),
         "location_id",
     )
     out = out.join(emp, "employee_id")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from paystar.functions.numeric import total_compensation
 from paystar.operators import landing as L
 from paystar.operators import staging as S
-from paystar.operators.keys import small_side
 from paystar.plans.warehouse import (
     DIM_NAMES,
     LoadInterrupted,
@@ -204,7 +203,7 @@ def load_run_reconciliation(wh: Warehouse) -> DataFrame:
         & (outcomes["raw_id"] > runs["_after"])
         & (outcomes["raw_id"] <= runs["_upto"])
     )
-    tagged = outcomes.join(small_side(runs), in_run, "left").select(
+    tagged = outcomes.join(runs, in_run, "left").select(
         F.coalesce(F.col("run_no"), F.lit(0)).alias("run_no"), "raw_id", "outcome"
     )
     counts = tagged.groupBy("run_no").agg(
@@ -313,9 +312,12 @@ def watermark_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Empty every table, restart ids and marks, and rebuild from all delivered data."""
+    """Empty a warehouse that holds the existing star, restart ids and marks, and rebuild it
+    from all delivered data."""
     t = Tables(spark, tables_dir)
     wh = Warehouse(spark, new_warehouse_root(spark, "refresh"))
+    dims = {name: _path(tables_dir, name) for name in DIM_NAMES}
+    wh.seed(_path(tables_dir, "payroll_raw"), dims, t.fact_payroll)
     wh.reset()
     return run_warehouse_load(wh, _path(tables_dir, "payroll_raw"), None, None, t.payroll_drops).natural_fact()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions import cleaning as C
-from paystar.operators.keys import join_null_safe, small_side
+from paystar.operators.keys import join_null_safe
 from paystar.session import shared_dir
 from paystar.sources.tables import Tables
 
@@ -25,7 +25,7 @@ def _with_features(fact: DataFrame, dim_employee: DataFrame, dim_title: DataFram
         tenure < 20, "10-19"
     ).otherwise("20+")
     return (
-        fact.join(small_side(dim_title.select("title_id", "pay_basis")), "title_id", "left")
+        fact.join(dim_title.select("title_id", "pay_basis"), "title_id", "left")
         .join(dim_employee.select("employee_id", "agency_start_date"), "employee_id", "left")
         .withColumn("_band", band)
     )
@@ -342,7 +342,7 @@ def agency_headcount_forecast(fact: DataFrame, dim_agency: DataFrame) -> DataFra
         F.col("actual_rows") > 0,
         F.round(F.abs(F.col("predicted_rows") - F.col("actual_rows")) / F.col("actual_rows") * 100, 2),
     )
-    names = small_side(dim_agency.select("agency_id", "agency_name"))
+    names = dim_agency.select("agency_id", "agency_name")
     return (
         out.withColumn("abs_pct_error", error)
         .join(names, "agency_id", "left")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from paystar.functions import cleaning as C
 from paystar.functions.numeric import MEAN, rounded_mean, rounded_ratio, safe_percent
 from paystar.operators import staging as S
-from paystar.operators.keys import small_side
 from paystar.operators.ranking import value_at_rank, value_ranks
 from paystar.schemas import BUSINESS_KEY, FROZEN_COLUMNS, LENGTH_LIMITS, MONEY_FIELDS, RAW_FIELDS
 from paystar.sources.tables import Tables
@@ -240,7 +239,7 @@ def late_rows(raw: DataFrame) -> DataFrame:
     )
     earlier = Window.orderBy("first_raw_id").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("max_prior_year", F.max("_max_year").over(earlier).cast("int"))
-    flagged = rows.join(small_side(files.select("source_file", "max_prior_year")), "source_file")
+    flagged = rows.join(files.select("source_file", "max_prior_year"), "source_file")
     late = flagged.groupBy("source_file").agg(
         F.count_if(F.col("_year") < F.col("max_prior_year")).alias("late_count")
     )

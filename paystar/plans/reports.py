@@ -1,7 +1,7 @@
 """Compensation and overtime reports over the star.
 
-Each report joins the fact to the one or two dimensions it needs (the fixed-size
-dimensions are broadcast after a size check), aggregates with Spark's partial and final
+Each report joins the fact to the one or two dimensions it needs (Spark broadcasts them while
+they are under its size threshold), aggregates with Spark's partial and final
 aggregation, and sorts the small result.  Counts are counts of fact rows, as the reports
 have always defined "employees".  Means are exact and rounded half away from zero.
 """
@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import rounded_mean, rounded_ratio, safe_percent
-from paystar.operators.keys import small_side
 from paystar.sources.tables import Tables
 
 
 def _with_agency_year(fact: DataFrame, dim_agency: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Fact rows with ``agency_name`` and the dimension's ``fiscal_year`` (inner joins)."""
     out = fact.drop("fiscal_year").join(
-        small_side(dim_agency.select("agency_id", "agency_name")), "agency_id"
+        dim_agency.select("agency_id", "agency_name"), "agency_id"
     )
-    return out.join(small_side(dim_date.select("date_id", "fiscal_year")), "date_id")
+    return out.join(dim_date.select("date_id", "fiscal_year"), "date_id")
 
 
 def agency_compensation(fact: DataFrame, dim_agency: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def agency_overtime(fact: DataFrame, dim_agency: DataFrame, dim_date: DataFrame)
 def yearly_trend(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Fact rows, mean salary, mean compensation and total spend per fiscal year."""
     wide = fact.drop("fiscal_year").join(
-        small_side(dim_date.select("date_id", "fiscal_year")), "date_id"
+        dim_date.select("date_id", "fiscal_year"), "date_id"
     )
     return (
         wide.groupBy("fiscal_year")
@@ -74,7 +73,7 @@ def yearly_trend(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def location_compensation(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Fact rows and mean pay per work location over all years ('' is its own group)."""
     wide = fact.join(
-        small_side(dim_location.select("location_id", "work_location_boro")), "location_id"
+        dim_location.select("location_id", "work_location_boro"), "location_id"
     )
     return (
         wide.groupBy("work_location_boro")
@@ -90,7 +89,7 @@ def location_compensation(fact: DataFrame, dim_location: DataFrame) -> DataFrame
 def top_titles(fact: DataFrame, dim_title: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (title, pay basis) groups with the highest mean total compensation."""
     wide = fact.join(
-        small_side(dim_title.select("title_id", "title_description", "pay_basis")), "title_id"
+        dim_title.select("title_id", "title_description", "pay_basis"), "title_id"
     )
     groups = wide.groupBy("title_description", "pay_basis").agg(
         F.count(F.lit(1)).alias("employee_count"),
@@ -117,7 +116,7 @@ def leave_status_by_agency(fact: DataFrame, dim_employee: DataFrame, dim_agency:
         F.count("base_salary").alias("_n"),
     )
     wide = per_person.join(dim_employee.select("employee_id", "leave_status"), "employee_id").join(
-        small_side(dim_agency.select("agency_id", "agency_name")), "agency_id"
+        dim_agency.select("agency_id", "agency_name"), "agency_id"
     )
     return (
         wide.groupBy("agency_name", "leave_status")
@@ -131,7 +130,7 @@ def leave_status_by_agency(fact: DataFrame, dim_employee: DataFrame, dim_agency:
 
 def pay_basis_mix(fact: DataFrame, dim_title: DataFrame) -> DataFrame:
     """Fact rows, mean salary and total compensation per pay basis of the title."""
-    wide = fact.join(small_side(dim_title.select("title_id", "pay_basis")), "title_id")
+    wide = fact.join(dim_title.select("title_id", "pay_basis"), "title_id")
     return (
         wide.groupBy("pay_basis")
         .agg(
@@ -197,7 +196,7 @@ def compensation_rollup(
     ``grouping_level`` counts the grouped columns, which tells a subtotal from a real NULL.
     """
     wide = _with_agency_year(fact, dim_agency, dim_date).join(
-        small_side(dim_location.select("location_id", "work_location_boro")), "location_id"
+        dim_location.select("location_id", "work_location_boro"), "location_id"
     )
     rolled = wide.rollup("fiscal_year", "agency_name", "work_location_boro").agg(
         F.grouping_id().alias("_gid"),

@@ -85,6 +85,7 @@ def empty_state() -> dict:
         "fact_parts": [],
         "max_ids": {},
         "updated_at": {},
+        "reports": {},
     }
 
 
@@ -281,10 +282,16 @@ class Warehouse:
         self._commit("seed", **changes)
 
     def reset(self) -> None:
-        """Empty every table and restart ids and marks (earlier folders are no longer read)."""
+        """Empty every table and report, restart ids and marks, and let streams begin anew.
+
+        Earlier folders are no longer read."""
         fresh = empty_state()
         fresh.pop("seq")
-        self._commit("reset", **fresh)
+        self._commit("reset", **fresh, resets=self._state.get("resets", 0) + 1)
+
+    def stream_checkpoint(self, name: str) -> str:
+        """The checkpoint folder of a stream into this warehouse, a new one after each reset."""
+        return self._path("_streams", f"{name}-{self._state.get('resets', 0)}")
 
     # -- raw layer ------------------------------------------------------------------------
 
@@ -433,7 +440,13 @@ class Warehouse:
     def catch_up(self) -> None:
         """Finish every load run whose input is landed: one staging merge and one star load
         per landed delivery, in landing order, then anything landed without a ledger entry
-        (such as a seeded history).  Runs already recorded in the log are skipped."""
+        (such as a seeded history).  Runs already recorded in the log are skipped.
+
+        A star load that an earlier attempt left pending comes first, because its result
+        depends on nothing later being staged yet."""
+        self.load_star()
+        if self.after_star is not None:
+            self.after_star(self)
         for mark in self.landed_marks():
             if mark > self._state["stg_input_mark"]:
                 self.stage(upto=mark)
@@ -449,16 +462,6 @@ class Warehouse:
         return outcomes
 
 
-def deliveries_in_order(drops: DataFrame) -> list[tuple]:
-    """The (file_name, modified_at) of every delivery in load order (one row per file)."""
-    rows = drops.select(*L.DELIVERY).orderBy(*L.DELIVERY_ORDER).collect()
-    return [(r["file_name"], r["modified_at"]) for r in rows]
-
-
-def one_delivery(drops: DataFrame, name: str, modified_at) -> DataFrame:
-    return drops.where((F.col("file_name") == F.lit(name)) & (F.col("modified_at") == F.lit(modified_at)))
-
-
 def run_warehouse_load(
     wh: Warehouse,
     raw: DataFrame | str | None,
@@ -494,7 +497,5 @@ __all__ = [
     "Warehouse",
     "LoadInterrupted",
     "run_warehouse_load",
-    "deliveries_in_order",
-    "one_delivery",
     "new_warehouse_root",
 ]

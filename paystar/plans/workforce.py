@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import rounded_mean, rounded_ratio, safe_percent
-from paystar.operators.keys import small_side, join_null_safe
+from paystar.operators.keys import join_null_safe
 from paystar.operators.ranking import counted_values, exact_quantile, smallest_sum, value_ranks
 from paystar.sources.tables import Tables
 
@@ -49,7 +49,7 @@ def top_overtime_earners(fact: DataFrame, dim_employee: DataFrame, k: int = 10)
     w = Window.partitionBy("fiscal_year").orderBy(F.desc("ot_paid"), F.asc("employee_id"))
     top = per_emp.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     names = dim_employee.select("employee_id", "first_name", "last_name").join(
-        small_side(top.select("employee_id").distinct()), "employee_id", "left_semi"
+        top.select("employee_id").distinct(), "employee_id", "left_semi"
     )
     return (
         top.join(names, "employee_id", "left")
@@ -64,7 +64,7 @@ def distinct_headcount(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
     Two aggregations: per (year, agency, employee), then per (year, agency); the first
     splits a large agency by employee.
     """
-    wide = fact.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id")
+    wide = fact.join(dim_agency.select("agency_id", "agency_name"), "agency_id")
     per_emp = wide.groupBy("fiscal_year", "agency_name", "employee_id").agg(F.count(F.lit(1)).alias("_rows"))
     return (
         per_emp.groupBy("fiscal_year", "agency_name")
@@ -79,7 +79,7 @@ def distinct_headcount(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
 
 def approx_distinct_employees(fact: DataFrame, dim_agency: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact fact rows and a HyperLogLog estimate of distinct employees per year and agency."""
-    wide = fact.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id")
+    wide = fact.join(dim_agency.select("agency_id", "agency_name"), "agency_id")
     return (
         wide.groupBy("fiscal_year", "agency_name")
         .agg(
@@ -130,7 +130,7 @@ def compensation_concentration(fact: DataFrame) -> DataFrame:
 
 def overtime_concentration(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
     """Per year and agency, the share of overtime pay going to the top tenth of earners."""
-    wide = fact.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id")
+    wide = fact.join(dim_agency.select("agency_id", "agency_name"), "agency_id")
     per_emp = (
         wide.where(F.col("employee_id").isNotNull())
         .groupBy("fiscal_year", "agency_name", "employee_id")
@@ -210,7 +210,7 @@ def joiners_and_leavers(fact: DataFrame, dim_agency: DataFrame) -> DataFrame:
         F.count_if(F.col("_prev").isNotNull() & F.col("_now").isNull()).alias("leavers"),
     )
     return (
-        counts.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id")
+        counts.join(dim_agency.select("agency_id", "agency_name"), "agency_id")
         .select("fiscal_year", "agency_name", "headcount", "joiners", "leavers")
         .orderBy("fiscal_year", "agency_name")
     )
@@ -256,8 +256,8 @@ def overtime_outliers(fact: DataFrame, min_rows: int = 20, z: float = 3.0) -> Da
 
 def approx_salary_quantiles(fact: DataFrame, dim_agency: DataFrame, dim_title: DataFrame) -> DataFrame:
     """Approximate quartiles of base salary per agency and title pay basis (one pass)."""
-    wide = fact.join(small_side(dim_agency.select("agency_id", "agency_name")), "agency_id").join(
-        small_side(dim_title.select("title_id", "pay_basis")), "title_id"
+    wide = fact.join(dim_agency.select("agency_id", "agency_name"), "agency_id").join(
+        dim_title.select("title_id", "pay_basis"), "title_id"
     )
     q = wide.where(F.col("base_salary").isNotNull()).groupBy("agency_name", "pay_basis").agg(
         F.count(F.lit(1)).alias("n"),
@@ -364,7 +364,7 @@ def title_pay_drift(fact: DataFrame, dim_title: DataFrame, factor: float = BASIS
     shift = F.when(
         (before > 0) & (cur > 0), (cur >= before * F.lit(factor)) | (cur * F.lit(factor) <= before)
     )
-    titles = small_side(dim_title.select("title_id", "title_description", "pay_basis"))
+    titles = dim_title.select("title_id", "title_description", "pay_basis")
     return (
         per_year.join(titles, "title_id", "left")
         .select(

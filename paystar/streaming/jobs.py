@@ -44,9 +44,11 @@ def run_landing_stream(wh: Warehouse, drops: DataFrame, checkpoint: str, after_r
     (the file source hands out older files first, so the overall order is the delivery
     order); staging and the star then run once per landed file.  A replayed micro-batch
     finds its files in the ledger and only finishes runs the log does not record.
-    ``after_run(wh)`` is called after each star load.
+    ``after_run(wh)`` is called after each star load and whenever loading starts, so that
+    what it maintains also catches up with a star load whose attempt stopped before the call.
     """
     wh.after_star = after_run
+    wh.catch_up()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -75,7 +77,7 @@ def _drops_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed history, then every delivery read as a file stream; the final fact."""
     wh = _seeded(spark, tables_dir, "stream")
-    run_landing_stream(wh, _drops_stream(spark, tables_dir), wh._path("_streams", "landing"))
+    run_landing_stream(wh, _drops_stream(spark, tables_dir), wh.stream_checkpoint("landing"))
     return wh.natural_fact()
 
 
@@ -145,7 +147,7 @@ def agency_compensation_stream_job(spark: SparkSession, tables_dir: str) -> Data
     wh = _seeded(spark, tables_dir, "stream-report")
     fold_agency_compensation(wh)
     run_landing_stream(
-        wh, _drops_stream(spark, tables_dir), wh._path("_streams", "landing"), after_run=fold_agency_compensation
+        wh, _drops_stream(spark, tables_dir), wh.stream_checkpoint("landing"), after_run=fold_agency_compensation
     )
     return read_agency_compensation(wh)
 
@@ -228,14 +230,10 @@ def drop_quality_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Streaming aggregation: one row per distinct 16-field record, its lowest raw id and
-    how many landed records share it (NULL equals NULL when grouping).
-
-    Copies are counted as distinct raw ids, so a record landed twice by a replayed run is
-    still one copy.
-    """
+    how many landed records share it (NULL equals NULL when grouping)."""
     return records.groupBy(*RAW_FIELDS).agg(
         F.min("raw_id").alias("first_raw_id"),
-        F.size(F.collect_set("raw_id")).cast("bigint").alias("copies"),
+        F.count(F.lit(1)).alias("copies"),
     )
 
 
@@ -270,7 +268,9 @@ def drop_record_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
     the records the landing stream added."""
     wh = Warehouse(spark, new_warehouse_root(spark, "dedup"))
     wh.seed(os.path.join(tables_dir, "payroll_raw.parquet"), None, None)
-    run_landing_stream(wh, _drops_stream(spark, tables_dir), wh._path("_streams", "landing"))
+    _run_available(
+        _drops_stream(spark, tables_dir), lambda batch, _: wh.land(batch), wh.stream_checkpoint("landing")
+    )
     out = wh._path("_streams", "distinct_records_out")
     records = raw_stream(spark, wh._path("raw", "run=*"))
     _complete_to_folder(distinct_records(records), out, wh._path("_streams", "distinct_records"))

@@ -107,3 +107,30 @@ def test_parser_matches_python_csv_on_deliveries(spark, sf001):
             n += 1
     assert n == len(got) > 0
     assert os.path.basename(sf001) == "sf0.01"
+
+
+def _parsed(spark, line):
+    import datetime as dt
+
+    from golden import drops
+    from paystar.operators.landing import parsed_lines, unquote
+
+    rows = parsed_lines(drops(spark, ("f.csv", dt.datetime(2025, 1, 1), "header\n" + line + "\n"))).where("line_no = 2")
+    row = rows.selectExpr("field_count", "_tokens").select("field_count", F.transform("_tokens", unquote)).first()
+    return row[0], row[1]
+
+
+def test_quotes_inside_a_field_lose_no_text(spark):
+    assert _parsed(spark, '"AB"C,x') == (2, ["ABC", "x"])
+    assert _parsed(spark, 'a"b,c"d,"say ""hi""","",') == (4, ["ab,cd", 'say "hi"', "", None])
+    assert _parsed(spark, '"""",""""""') == (2, ['"', '""'])
+
+
+def test_unclosed_quote_is_reported(spark):
+    assert _parsed(spark, '"ABC,x,y')[0] == 0
+    assert _parsed(spark, 'x,y"')[0] == 0
+
+
+def test_very_long_quoted_field(spark):
+    long = "a,b " * 250_000
+    assert _parsed(spark, f'1,"{long}",2') == (3, ["1", long, "2"])
