@@ -47,10 +47,6 @@ def _windows(words: Column, stride: int) -> Column:
     return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at, WINDOW)).alias("hash")))
 
 
-def _slots(words: Column, at: Column) -> Column:
-    return F.slice(words, at, WINDOW)
-
-
 def find_contamination(
     rows: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id", item_id: str = "item_id"
 ) -> DataFrame:
@@ -80,7 +76,7 @@ def find_contamination(
     pairs = matches.join(asked, "item_id").join(found, "doc_id")
     values = F.filter(
         F.arrays_zip(
-            _slots(F.col("item_words"), F.col("item_at")).alias("item"), _slots(F.col("doc_words"), F.col("doc_at")).alias("doc")
+            F.slice("item_words", F.col("item_at"), WINDOW).alias("item"), F.slice("doc_words", F.col("doc_at"), WINDOW).alias("doc")
         ),
         lambda pair: pair["item"] <= _UNIT + "\U0010ffff",
     )

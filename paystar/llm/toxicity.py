@@ -146,7 +146,7 @@ def score_texts(column: pa.Array, model: ToxicityModel) -> np.ndarray:
     windows = cut_windows(column)
     worst = np.full(len(column), -np.inf)
     np.maximum.at(worst, windows.owner, window_logits(windows, model))
-    return 1 / (1 + np.exp(-np.clip(worst, -500, 30)))
+    return np.where(np.isneginf(worst), 0.0, 1 / (1 + np.exp(-np.clip(worst, -30, 30))))
 
 
 def _slopes(
