@@ -1,10 +1,12 @@
 """Packing of tokenised documents into sequences of a fixed length by bulk-synchronous best fit.
 
-Documents longer than a sequence are cut.  What is longer than half a sequence opens one of its own,
-which leaves a gap.  Then supersteps follow: waiting documents and gaps are range-sorted by size
-together, and each task sweeps its range and gives every gap, smallest first, the largest documents
-that fit, ranked by id where several are alike.  Gaps shrink and move to another range in the next
-superstep.  When nothing fits any more, the longest waiting documents open new sequences.
+Documents longer than a sequence are cut.  The longest documents open sequences, at first all over half
+a sequence and later as many as the rest lacks in room, which leaves gaps.  Then supersteps follow.  In
+the first, waiting documents and gaps are range-sorted by size together, and each task sweeps its range
+and gives every gap, smallest first, the largest documents that fit, ranked by id where several are
+alike.  With many ranges small documents lie far from large gaps, so later supersteps deal what is left
+evenly over the tasks, where it is sorted and swept in the same way.  When little fits any more, the
+longest waiting documents open new sequences.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 from paystar.llm.text_arrays import map_batches
 
 SEQUENCE = 2048
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 20_000
 _CACHED_WORDS = 500_000
 
 # Texts of these characters are split as the byte-level tokenizer splits them; others are left to it.
@@ -99,7 +101,7 @@ _STATE = "kind int, id long, size int, sequence_id long, offset int"
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill the gaps of one size range with the documents of that range."""
+    """Fill the gaps of one task with its documents."""
     batches = list(batches)
     if not batches:
         return
@@ -128,21 +130,26 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(arrays, names=["kind", "id", "size", "sequence_id", "offset"])
 
 
-def _opens_sequence(sizes: dict[int, int], turn: int) -> Column:
-    """Which waiting documents open a sequence: all over half its length, else as many of the longest as it takes."""
-    least, share = SEQUENCE // 2 + 1, 1.0
-    if max(sizes) < least:
-        wanted = -(-sum(size * count for size, count in sizes.items()) // SEQUENCE)
-        for least in sorted(sizes, reverse=True):
-            if sizes[least] >= wanted:
-                share = wanted / sizes[least]
-                break
-            wanted -= sizes[least]
-    # Of the documents of the last length only a share opens one, drawn anew each time.
-    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 20)) < round(share * (1 << 20)) + 1
+def _opens_sequence(sizes: dict[int, int], wanted: int, turn: int) -> Column:
+    """Which waiting documents open a sequence: ``wanted`` of the longest."""
+    least, share = 0, 1.0
+    for least in sorted(sizes, reverse=True):
+        if sizes[least] > wanted:
+            # Of the documents of the last length a share is drawn, rather too few: the next superstep opens the rest.
+            share = max(wanted - wanted**0.5, min(wanted, 1)) / sizes[least]
+            break
+        wanted -= sizes[least]
+    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 40)) < int(share * (1 << 40))
     return (F.col("size") > least) | ((F.col("size") == least) & drawn)
 
 
+def _sequences_wanted(sizes: dict[int, int], room: int, stalled: bool) -> int:
+    """How many sequences to open: one for each document over half their length, else what the rest lacks in room."""
+    total = sum(size * count for size, count in sizes.items())
+    long = sum(count for size, count in sizes.items() if size > SEQUENCE // 2)
+    return long or -(-(total - (0 if stalled else room)) // SEQUENCE)
+
+
 def pack_pieces(pieces: DataFrame) -> DataFrame:
     """``pieces``, each with a ``length`` of 1 to 2048, with their ``sequence_id`` and ``offset`` in it.
 
@@ -155,16 +162,23 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
         F.lit(_WAITING).alias("kind"), "id", F.col("length").cast("int").alias("size")
     )
     before, turn = 0, 0
-    while sizes := dict(state.where(F.col("kind") == _WAITING).groupBy("size").count().collect()):
+    while True:
+        counts = state.groupBy("kind", "size").count().collect()
+        sizes = {size: count for kind, size, count in counts if kind == _WAITING}
+        if not sizes:
+            break
         left = sum(sizes.values())
-        if not before or left > 0.95 * before:
-            opens = (F.col("kind") == _WAITING) & _opens_sequence(sizes, turn)
+        room = sum(size * count for kind, size, count in counts if kind == _GAP and size >= min(sizes))
+        wanted = _sequences_wanted(sizes, room, stalled=turn > 1 and left > 0.95 * before)
+        if wanted > 0:
+            opens = (F.col("kind") == _WAITING) & _opens_sequence(sizes, wanted, turn)
             placed.append(state.where(opens).select("id", F.col("id").alias("sequence_id"), F.lit(0).alias("offset")))
             gaps = state.where(opens).select(F.lit(_GAP).alias("kind"), "id", (SEQUENCE - F.col("size")).alias("size"))
             state = gaps.unionByName(state.where(~opens))
         state = state.where((F.col("kind") == _WAITING) | (F.col("size") >= min(sizes)))
-        tasks = 1 + 2 * left // ROWS_PER_TASK
-        state = state.repartitionByRange(tasks, "size", "id").mapInArrow(_sweep, _STATE).checkpoint()
+        tasks = 1 + left // ROWS_PER_TASK
+        dealt = state.repartition(tasks) if turn else state.repartitionByRange(tasks, "size", "id")
+        state = dealt.mapInArrow(_sweep, _STATE).checkpoint()
         placed.append(state.where(F.col("kind") == _PLACED).select("id", "sequence_id", "offset"))
         state = state.where(F.col("kind") != _PLACED).select("kind", "id", "size")
         before, turn = left, turn + 1
