@@ -85,8 +85,15 @@ def _log_abs(c) -> "F.Column":
     return F.log10(F.abs(c) + F.lit(1.0))
 
 
-def _robust_z(value: str, median: str, mad: str) -> "F.Column":
-    return F.when(F.col(mad) > 0, (F.col(value) - F.col(median)) / (F.lit(1.4826) * F.col(mad)))
+def _robust_z(value: str, median: str, spread: str) -> "F.Column":
+    return F.when(F.col(spread) > 0, (F.col(value) - F.col(median)) / F.col(spread))
+
+
+def _spread(value: str, median: str) -> "F.Column":
+    """The standard deviation as the median absolute deviation suggests it, or the mean one where that is 0."""
+    off = F.abs(F.col(value) - F.col(median))
+    mad = F.percentile_approx(off, 0.5, _ACCURACY)
+    return F.when(mad > 0, F.lit(1.4826) * mad).otherwise(F.lit(1.2533) * F.avg(off))
 
 
 def title_pay_profile(fact: DataFrame) -> DataFrame:
@@ -152,8 +159,10 @@ def overtime_anomaly_model(fact: DataFrame, dim_title: DataFrame) -> DataFrame:
 
     A title's normal pattern is the median and median absolute deviation of overtime hours
     and of overtime pay per hour, learned over all years.  A row's robust z-scores are
-    (value - median) / (1.4826 * MAD); ``anomaly_score`` is the larger absolute one.  A
-    zero deviation gives no z-score for that measure.
+    (value - median) / (1.4826 * MAD); ``anomaly_score`` is the larger absolute one.  Where
+    over half of a title's rows are alike, mostly without overtime, the MAD is 0 and 1.2533
+    times the mean absolute deviation takes its place.  A title whose rows are all alike has
+    no z-score for that measure.
     """
     ot = fact.where(F.col("ot_hours").isNotNull() & F.col("title_id").isNotNull()).select(
         "payroll_id",
@@ -170,23 +179,24 @@ def overtime_anomaly_model(fact: DataFrame, dim_title: DataFrame) -> DataFrame:
         F.percentile_approx("rate", 0.5, _ACCURACY).alias("_r_med"),
     )
     dev = ot.join(med, "title_id").groupBy("title_id").agg(
-        F.percentile_approx(F.abs(F.col("hours") - F.col("_h_med")), 0.5, _ACCURACY).alias("_h_mad"),
-        F.percentile_approx(F.abs(F.col("rate") - F.col("_r_med")), 0.5, _ACCURACY).alias("_r_mad"),
+        _spread("hours", "_h_med").alias("_h_spread"),
+        _spread("rate", "_r_med").alias("_r_spread"),
     )
     pattern = med.join(dev, "title_id")
-    scored = ot.join(pattern, "title_id")
+    scored = ot.join(pattern, "title_id").join(dim_title.select("title_id", "title_description"), "title_id", "left")
     scored = scored.select(
         "payroll_id",
         "fiscal_year",
         "title_id",
+        "title_description",
         "employee_id",
         F.col("hours").alias("ot_hours"),
         F.col("paid").alias("total_ot_paid"),
-        _robust_z("hours", "_h_med", "_h_mad").alias("hours_z"),
-        _robust_z("rate", "_r_med", "_r_mad").alias("rate_z"),
+        _robust_z("hours", "_h_med", "_h_spread").alias("hours_z"),
+        _robust_z("rate", "_r_med", "_r_spread").alias("rate_z"),
     )
     score = F.greatest(F.abs(F.coalesce("hours_z", F.lit(0.0))), F.abs(F.coalesce("rate_z", F.lit(0.0))))
-    return scored.withColumn("anomaly_score", score).orderBy(F.desc("anomaly_score"), "payroll_id")
+    return scored.withColumn("anomaly_score", score)
 
 
 # Common agency-name abbreviations, written out in full for matching.

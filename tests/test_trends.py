@@ -83,3 +83,17 @@ def test_forecast_trend_is_scored_on_the_held_out_year(spark, sf001):
     assert scored
     assert all(r.abs_pct_error is not None and r.predicted_rows is not None for r in scored)
     assert len({r.held_out_year for r in rows}) == 1
+
+
+def test_unusual_hours_stand_out_where_most_rows_have_none(spark, titles):
+    """Title 1 has mostly no overtime, title 2 a usual amount, and all rows of title 3 are alike."""
+    hours = [(1, h) for h in [0] * 40 + [10, 900]] + [(2, h) for h in [*range(90, 111), 300]] + [(3, 5)] * 4
+    rows = [
+        (i, 2020, i, 1, title, 1, 1, None, None, None, Decimal(h), Decimal(30 * h), None, Decimal("0.00"), None)
+        for i, (title, h) in enumerate(hours, start=1)
+    ]
+    out = models.overtime_anomaly_model(spark.createDataFrame(rows, FACT_SCHEMA), titles).collect()
+    assert len(out) == len(rows)
+    ranked = sorted(out, key=lambda r: -r.anomaly_score)
+    assert {(r.title_id, r.ot_hours) for r in ranked[:2]} == {(1, 900.0), (2, 300.0)}
+    assert all(r.anomaly_score == 0 for r in out if r.title_id == 3 or r.ot_hours == 0)
