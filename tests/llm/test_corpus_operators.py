@@ -45,7 +45,8 @@ def _sets(texts):
         yield {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
+def _groups(texts):
+    """The number of shingles and the smallest linked position of each text, by comparing all pairs."""
     sets = list(_sets(texts))
     group = list(range(len(sets)))
     for a in range(len(sets)):
@@ -53,8 +54,26 @@ def test_near_duplicates_equal_brute_force(docs, texts):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return {k: (len(s), group[k]) for k, s in enumerate(sets)}
+
+
+def test_near_duplicates_equal_brute_force(docs, texts):
     found = {r[0]: (r[1], r[2]) for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert found == {k: (len(s), group[k]) for k, s in enumerate(sets)}
+    assert found == _groups(texts)
+
+
+def test_near_duplicates_with_copies_in_several_partitions(spark):
+    draw, texts = random.Random(12), set()
+    for _ in range(20):
+        start = draw.randrange(6)
+        words = [f"w{k}" for k in range(start, draw.randrange(start + 6, 15))]
+        if draw.random() < 0.6:
+            words[draw.choice([0, -1])] = f"x{draw.randrange(3)}"
+        texts.add(" ".join(words))
+    texts = sorted(texts) * 2
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 2), "doc_id long, text string")
+    found = {r[0]: (r[1], r[2]) for r in near_duplicates.near_duplicate_groups(rows).collect()}
+    assert found == _groups(texts)
 
 
 def test_packing_is_whole_and_gapless(docs, texts):
