@@ -1,10 +1,10 @@
 """Benchmark decontamination that also catches questions with other numbers, names or units.
 
 Texts and benchmark items are rewritten as templates: numbers, names in mid-sentence and units after
-a number become typed placeholders.  Windows of ten template words are looked up by hash.  Where
-a document matches, the values behind the placeholders are compared: a re-parameterised question
-replaces each value of the item by one other value throughout, so a match that maps one value to several
-is no copy.  All of it is DataFrame functions.
+a number become typed placeholders.  Windows of ten template words, or a whole item if it is shorter, are
+looked up by hash at every word of a document.  Where a document matches, the values behind the placeholders
+are compared: a re-parameterised question replaces each value of the item by one other value throughout, so a
+match that maps one value to several is no copy.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 10
-# A document's windows start at every third word, so any shared passage of 12 words holds one of them.
-STRIDE = 3
+# With other values, so many words that are no placeholders make a passage.  Fewer do, from three on, if there are
+# many placeholders around them: a literal word weighs four, a placeholder one.
 LEAST_LITERAL = 6
+FEW_LITERAL, LEAST_WEIGHT = 3, 4 * LEAST_LITERAL + (WINDOW - LEAST_LITERAL)
 # Up to so many benchmark windows (32 bytes each) are broadcast; a larger benchmark is joined by shuffling.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -41,10 +42,45 @@ def _template(tagged: Column) -> Column:
     return F.regexp_replace(tagged, r"([\u0001-\u0003])[^ ]+", "$1")
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """The start (from 1) and the hash of every window, ``stride`` words apart; none in shorter texts."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - (WINDOW - 1), F.lit(stride)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at, WINDOW)).alias("hash")))
+def _windows(tagged: Column, template: Column, length: Column | int) -> Column:
+    """The start (from 1) and the hash of every window of ``length`` words; none in shorter texts.
+
+    A window of nothing but placeholders is hashed with their values: any table of numbers has its template.
+    """
+    length = F.lit(length) if isinstance(length, int) else length
+    # Both arrays have one size.  Spark would split the text anew for each window if ``tagged`` were used only there.
+    starts = F.when(F.size(tagged) >= length, F.sequence(F.lit(1), F.size(tagged) - length + 1))
+
+    def window(at: Column) -> Column:
+        words = F.slice(template, at, length)
+        hashed = F.when(F.array_max(words) > _UNIT, F.xxhash64(words)).otherwise(F.xxhash64(F.slice(tagged, at, length)))
+        return F.struct(at.alias("at"), hashed.alias("hash"))
+
+    return F.transform(starts, window)
+
+
+def _words(text: Column) -> list[Column]:
+    """The words of a tagged text, with the values of its placeholders and without."""
+    return [F.split(text, " ").alias("words"), F.split(_template(text), " ").alias("template")]
+
+
+def _covered(starts: str) -> Column:
+    """The item's and the document's word at each place of the windows that begin at ``starts``."""
+    places = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + F.col("length") - 1))))
+    return F.transform(
+        places,
+        lambda at: F.struct(F.get("item_words", at - 1).alias("item"), F.get("doc_words", at + F.col("shift") - 1).alias("doc")),
+    )
+
+
+def _replaced_alike(slots: Column) -> Column:
+    """Whether each of the item's values stands for one value of the document."""
+    pairs = F.array_distinct(F.transform(slots, lambda pair: F.concat_ws(" ", pair["item"], pair["doc"])))
+    return F.size(pairs) == F.size(F.array_distinct(F.transform(slots, lambda pair: pair["item"])))
+
+
+def _is_slot(pair: Column) -> Column:
+    return pair["item"] <= _UNIT + "\U0010ffff"
 
 
 def find_contamination(
@@ -52,42 +88,54 @@ def find_contamination(
 ) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` with a shared passage, and the number of ``windows`` that match.
 
-    Whole texts are searched.  A passage counts from 12 words on, of which at least six in a window of ten are
-    no placeholders.  Null and shorter texts and items match nothing.  Items with equal
+    Whole texts are searched.  A passage counts from ten words on, or as a whole item if that is shorter, even
+    one word.  With the same values it always counts, with others if enough of its words are no placeholders.
+    Null texts and items, and those without a word, match nothing.  Items with equal
     text are all reported, repeated ids of documents or items once.  Other columns are ignored.
     """
     documents = rows.select(rows[doc_id].alias("doc_id"), rows[text].alias("text"))
-    items = benchmark.select(benchmark[item_id].alias("item_id"), _tagged(benchmark["text"]).alias("tagged"))
-    items = items.where("tagged IS NOT NULL").distinct()
-    words = F.split(_template(F.col("tagged")), " ")
-    known = items.select("item_id", "tagged", words.alias("words"), F.inline(_windows(words, 1)).alias("item_at", "hash"))
-    literal = F.filter(F.slice("words", F.col("item_at"), WINDOW), lambda word: word > _UNIT)
-    known = known.where(F.size(literal) >= LEAST_LITERAL).select("item_id", "hash", "item_at").checkpoint()
+    # After an unfinished sentence, such as a question's number, an item's first word looks like a name.
+    inside = F.regexp_replace(_tagged(F.concat(F.lit("a "), benchmark["text"])), "^a ?", "")
+    items = benchmark.select(
+        benchmark[item_id].alias("item_id"), F.explode(F.array(_tagged(benchmark["text"]), inside)).alias("tagged")
+    )
+    items = items.where("tagged != ''").distinct().select("item_id", F.xxhash64("tagged").alias("item_text"), *_words(F.col("tagged")))
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+    known = items.select("*", F.inline(_windows(F.col("words"), F.col("template"), F.col("length"))).alias("item_at", "hash"))
+    literal = F.filter(F.slice("template", F.col("item_at"), F.col("length")), lambda word: word > _UNIT)
+    rich = (F.size(literal) >= LEAST_LITERAL).alias("rich")
+    known = known.select("item_id", "item_text", "length", "hash", "item_at", rich).checkpoint()
     hint = F.broadcast if known.count() <= BROADCAST_WINDOWS else (lambda frame: frame)
+    lengths = sorted(row["length"] for row in known.select("length").distinct().collect()) or [WINDOW]
 
-    split = documents.select("doc_id", F.split(_template(_tagged(F.col("text"))), " ").alias("words"))
-    windows = split.select("doc_id", F.inline(_windows(F.col("words"), STRIDE)).alias("doc_at", "hash"))
-    matches = windows.join(hint(known), "hash").select("doc_id", "item_id", "doc_at", "item_at").checkpoint()
-
-    # The values behind the placeholders, for the few documents that match.
-    found = documents.join(matches.select("doc_id").distinct(), "doc_id")
-    found = found.select("doc_id", F.split(_tagged(F.col("text")), " ").alias("doc_words"))
-    asked = items.select("item_id", F.split("tagged", " ").alias("item_words"))
-    pairs = matches.join(asked, "item_id").join(found, "doc_id")
-    values = F.filter(
-        F.arrays_zip(
-            F.slice("item_words", F.col("item_at"), WINDOW).alias("item"), F.slice("doc_words", F.col("doc_at"), WINDOW).alias("doc")
-        ),
-        lambda pair: pair["item"] <= _UNIT + "\U0010ffff",
-    )
-    pairs = pairs.select("doc_id", "item_id", "doc_at", "item_at", values.alias("values"))
+    split = documents.select("doc_id", F.xxhash64("text").alias("doc_text"), _tagged(F.col("text")).alias("tagged"))
+    split = split.where("tagged != ''").select("doc_id", "doc_text", *_words(F.col("tagged")))
+    found = [F.coalesce(_windows(F.col("words"), F.col("template"), n), F.array()) for n in lengths]
+    windows = split.select("doc_id", "doc_text", F.inline(F.concat(*found) if len(found) > 1 else found[0]).alias("doc_at", "hash"))
     # Windows of one passage lie on one diagonal; within it, each value must be replaced alike.
-    passages = pairs.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("doc_at").alias("windows"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+    shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
+    passages = windows.join(hint(known), "hash").groupBy("doc_id", "doc_text", "item_id", "item_text", "length", shift).agg(
+        F.collect_set("item_at").alias("starts"), F.collect_set(F.when(F.col("rich"), F.col("item_at"))).alias("rich")
     )
-    replaced = F.array_distinct(F.transform("values", lambda pair: pair["item"]))
-    passages = passages.where(F.size(replaced) == F.size("values"))
-    return passages.groupBy("doc_id", "item_id").agg(F.sum("windows").alias("windows"))
+    passages = passages.checkpoint()
+
+    # The values behind the placeholders, for the few documents that match.
+    matching = passages.select("doc_id", "doc_text").distinct()
+    texts = documents.withColumn("doc_text", F.xxhash64("text")).join(matching, ["doc_id", "doc_text"]).distinct()
+    texts = texts.select("doc_id", "doc_text", F.split(_tagged(F.col("text")), " ").alias("doc_words"))
+    asked = items.select("item_id", "item_text", F.col("words").alias("item_words"))
+    pairs = passages.join(asked, ["item_id", "item_text"]).join(texts, ["doc_id", "doc_text"])
+    pairs = pairs.select("*", _covered("starts").alias("all_words"), _covered("rich").alias("rich_words"))
+    slots, rich_slots = F.filter("all_words", _is_slot), F.filter("rich_words", _is_slot)
+    # A name that stays the same says as much as any other word.
+    literals = F.size(F.filter("all_words", lambda x: ~_is_slot(x) | ((x["item"] < _NUMBER) & (x["item"] == x["doc"]))))
+    weight = literals * 3 + F.size("all_words")
+    enough = (literals >= LEAST_LITERAL) | ((literals >= FEW_LITERAL) & (weight >= LEAST_WEIGHT))
+    length, by = F.col("length"), F.col("shift")
+    same = F.exists("starts", lambda at: F.slice("item_words", at, length) == F.slice("doc_words", at + by, length))
+    copied = ((F.size("rich") > 0) & _replaced_alike(rich_slots)) | (_replaced_alike(slots) & (enough | same))
+    counts = pairs.where(copied).groupBy("doc_id", "item_id", "item_text").agg(F.sum(F.size("starts")).alias("windows"))
+    return counts.groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -104,6 +104,24 @@ def test_contaminated_texts_are_found_also_with_other_numbers(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == [1, 2]
 
 
+def test_contamination_by_items_of_numbers_and_short_items(spark):
+    items = [
+        "Convert 5 km 200 m, 3 km 50 m and 7 km 10 m into miles",
+        "What number comes next in the series 2, 4, 8, 16, 32, 64, 128",
+        "Which river flows through the old town",
+        "Name the ten largest lakes of this continent by area",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    other = items[0].replace("5 km 200", "6 km 300").replace("7 km 10", "8 km 20")
+    uneven = items[0].replace("3 km", "3 ft")
+    # Each item at three places, since none may depend on where in the text it begins.
+    rows = [(10 * k + n, " ".join(["so"] * n + [item, "then"])) for k, item in enumerate([*items, other, uneven]) for n in range(3)]
+    rows += [(90, "7 8 9 10 11 12 13 14 15 16 17 18"), (91, "Which river flows through the new town")]
+    found = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    want = {(10 * k + n, item) for k, item in enumerate([0, 1, 2, 3, 0]) for n in range(3)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [(k, [float(x) for x in draw.normal(size=4)]) for k in range(300)]
