@@ -148,6 +148,53 @@ def test_licenses_by_sentence(spark):
     assert {r["doc_id"]: r["licenses"] for r in found.collect()} == {1: ["Apache-2.0"], 2: ["MIT"], 3: ["GPL-3.0-or-later"]}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED."""
+APACHE = """# Copyright 2020 Somebody
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+GNU = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation{} either version {} of the License, or
+ * (at your option) any later version."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+CC0 = """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain worldwide."""
+CC_BY = "This work is licensed under a Creative Commons Attribution 4.0 International License."
+
+
+def _licenses(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(rows).collect()}
+    return [found.get(k) for k in range(len(texts))]
+
+
+def test_wrapped_and_quoted_license_texts(spark):
+    assert _licenses(spark, [MIT, MIT.replace("\n", "\r\n"), BSD]) == [["MIT"], ["MIT"], ["BSD-3-Clause"]]
+
+
+def test_official_license_headers(spark):
+    gnu = [("", ";", "2"), ("", ",", "3"), ("Lesser ", ";", "2.1"), ("Lesser ", ",", "3"), ("Affero ", ",", "3")]
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
+    found = _licenses(spark, [APACHE, ISC, MPL, CC0, CC_BY, *(GNU.format(*parts) for parts in gnu)])
+    assert found == [["Apache-2.0"], ["ISC"], ["MPL-2.0"], ["CC0-1.0"], ["CC-BY-4.0"], *([f"{x}-or-later"] for x in names)]
+
+
 def test_token_counts_equal_brute_force():
     scores = {"▁": -2.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.5, "▁ab": -6.5, "ba": -3.5}
 
