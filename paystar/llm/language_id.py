@@ -178,9 +178,7 @@ def documents_by_language(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents, unchanged, in which a language is recognised.
 
-    Texts without a letter go, and so do those that fit no language better than another.
+    Only undetermined texts go.  One that is equally close to two languages stays.
     """
     references = learn_languages(docs.where(id_remainder(F.col("doc_id"), 4) != 2))
-    if len(references) < 2:
-        return filter_texts(docs, "text", lambda texts: predict(texts, references)["lang_pred"] != UNDETERMINED)
-    return filter_texts(docs, "text", lambda texts: predict(texts, references)["score"] > 0)
+    return filter_texts(docs, "text", lambda texts: predict(texts, references)["lang_pred"] != UNDETERMINED)

@@ -233,6 +233,13 @@ def test_languages(spark, docs):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+def test_only_undetermined_texts_are_dropped(spark, tmp_path):
+    known = [(k, text, lang) for k in range(20) for text, lang in (("aa bb", "en"), ("aa cc", "de"))]
+    rows = spark.createDataFrame([*known, (20, "aa", "en"), (21, "12 !", "en"), (22, None, "en")], "doc_id long, text string, lang string")
+    kept = language_id.keep_identified(spark, rows, str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(21))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicate_groups(none).count() == 0
