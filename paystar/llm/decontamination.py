@@ -48,7 +48,6 @@ def _windows(tagged: Column, template: Column, length: Column | int) -> Column:
     A window of nothing but placeholders is hashed with their values: any table of numbers has its template.
     """
     length = F.lit(length) if isinstance(length, int) else length
-    # Both arrays have one size.  Spark would split the text anew for each window if ``tagged`` were used only there.
     starts = F.when(F.size(tagged) >= length, F.sequence(F.lit(1), F.size(tagged) - length + 1))
 
     def window(at: Column) -> Column:
