@@ -235,6 +235,10 @@ def find_secrets(rows: DataFrame, keep: list[str], text: str = "text") -> DataFr
     return map_batches(rows.select(*(rows[name] for name in keep), rows[text].alias("_text")), run, schema)
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def _listed(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
@@ -242,11 +246,10 @@ def _listed(secrets: Column) -> Column:
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets of every document: counts and a checksum of those found by pattern, and a list of all."""
     found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"), ["doc_id"])
-    counts = [F.size(F.filter("secrets", lambda x, k=kind: x["kind"] == k)).cast("long") for kind in WRITTEN_KINDS]
     written = F.filter("secrets", lambda x: x["kind"].isin(*WRITTEN_KINDS))
     return found.select(
         "doc_id",
-        *(count.alias(f"n_{kind}") for kind, count in zip(WRITTEN_KINDS, counts, strict=True)),
+        *map(_count, WRITTEN_KINDS),
         F.sha2(_listed(written), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
     )
