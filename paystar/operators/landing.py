@@ -76,8 +76,13 @@ def unquote(token) -> "F.Column":
 
 
 def parsed_lines(drops: DataFrame) -> DataFrame:
-    """Every line with its field tokens and field count (0 if a quote is never closed)."""
-    lines = split_lines(drops).withColumn("_tokens", csv_tokens(F.col("line")))
+    """Every line of every delivery with its field tokens and field count."""
+    return with_tokens(split_lines(drops))
+
+
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """Records (``line``) with their field tokens and field count (0 if a quote is never closed)."""
+    lines = lines.withColumn("_tokens", csv_tokens(F.col("line")))
     # Each token follows a comma; what the tokens leave out begins with an unclosed quote.
     covered = F.length(F.array_join("_tokens", ",")) == F.length("line")
     return lines.withColumn("field_count", F.when(covered, F.size("_tokens")).otherwise(0).cast("int"))
@@ -111,7 +116,11 @@ def file_outcomes(drops: DataFrame, ledger_hashes: DataFrame | None, raw_mark: i
     files = drops.select(*DELIVERY, F.md5(F.col("body")).alias("file_hash")).join(
         per_file, on=[*DELIVERY, "file_hash"], how="left"
     )
-    files = files.fillna(0, subset=["records", "bad_lines"])
+    return decide_outcomes(files.fillna(0, subset=["records", "bad_lines"]), ledger_hashes, raw_mark)
+
+
+def decide_outcomes(files: DataFrame, ledger_hashes: DataFrame | None, raw_mark: int) -> DataFrame:
+    """The outcome and raw id range of each delivery, from its ``file_hash``, ``records`` and ``bad_lines``."""
     if ledger_hashes is not None:
         known = ledger_hashes.select(F.col("file_hash").alias("_known")).distinct()
         files = files.join(known, files.file_hash == known._known, "left").withColumn(

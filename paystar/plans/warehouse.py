@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from paystar.operators import csv_files as CSV
 from paystar.operators import landing as L
 from paystar.operators import staging as S
 from paystar.operators import star as ST
@@ -314,19 +315,67 @@ class Warehouse:
                 self._path("quarantine", "landing")
             )
         if summary["landed"]:
-            raw_dir = self._new_dir("raw")
-            L.landed_records(drops, outcomes, loaded_at).write.parquet(raw_dir)
-            ledger_dir = self._new_dir("ledger")
-            L.ledger_rows(outcomes, loaded_at).write.parquet(ledger_dir)
-            self._checkpoint("raw:written")
-            self._commit(
-                "raw",
-                raw_parts=self._state["raw_parts"] + [raw_dir],
-                ledger_parts=self._state["ledger_parts"] + [ledger_dir],
-                raw_mark=max(self._state["raw_mark"], int(summary["mark"])),
-            )
+            self._commit_landing(L.landed_records(drops, outcomes, loaded_at), outcomes, loaded_at, int(summary["mark"]))
         return outcomes
 
+    def _commit_landing(self, records: DataFrame, outcomes: DataFrame, loaded_at: dt.datetime, mark: int) -> None:
+        raw_dir = self._new_dir("raw")
+        records.write.parquet(raw_dir)
+        ledger_dir = self._new_dir("ledger")
+        L.ledger_rows(outcomes, loaded_at).write.parquet(ledger_dir)
+        self._checkpoint("raw:written")
+        self._commit(
+            "raw",
+            raw_parts=self._state["raw_parts"] + [raw_dir],
+            ledger_parts=self._state["ledger_parts"] + [ledger_dir],
+            raw_mark=max(self._state["raw_mark"], mark),
+        )
+
+    def land_folder(self, folder: str, files: DataFrame | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
+        """Land a folder of CSV files of any size, once per content; returns the outcome of each file.
+
+        The rules are those of :meth:`land`, but quoted fields may hold line breaks, and the hash is not an MD5.  ``files`` may
+        replace the listing of :func:`paystar.operators.csv_files.folder_files`, to give files other names or times, which
+        set their order.
+        """
+        with CSV.fixed_splits(self.spark):
+            return self._land_files(folder, CSV.folder_files(self.spark, folder) if files is None else files, loaded_at or _now())
+
+    def _land_files(self, folder: str, files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+        work = self._new_dir("_splits")
+        CSV.split_starts(self.spark, folder).write.parquet(work)
+        starts = self.spark.read.parquet(work)
+        records = L.with_tokens(CSV.file_records(self.spark, folder, starts).where("record > 0").withColumnRenamed("text", "line"))
+        bad = records.where(F.col("field_count") != L.FIELD_COUNT)
+        counts = files.join(starts.select("file", "digest", "records", "unclosed").distinct(), "file", "left")
+        counts = counts.join(bad.groupBy("file").agg(F.count("*").alias("bad_lines")), "file", "left")
+        counts = counts.select(
+            "file",
+            *L.DELIVERY,
+            F.md5(F.concat_ws("-", "digest", F.col("size").cast("string"))).alias("file_hash"),
+            (F.coalesce("records", F.lit(1)) - 1).alias("records"),
+            (F.coalesce("bad_lines", F.lit(0)) + F.coalesce(F.col("unclosed").cast("int"), F.lit(0))).alias("bad_lines"),
+        ).checkpoint()
+        outcomes = L.decide_outcomes(counts, self.ledger() if self._state["ledger_parts"] else None, self._state["raw_mark"])
+        outcomes = outcomes.join(counts.select("file", *L.DELIVERY), L.DELIVERY).checkpoint()
+        summary = outcomes.agg(F.count_if(F.col("outcome") == "landed").alias("landed"), F.max("raw_mark").alias("mark")).first()
+        rejected = outcomes.where("outcome = 'rejected'").select("file", *L.DELIVERY)
+        if not rejected.isEmpty():
+            lines = bad.join(rejected, "file").select(*L.DELIVERY, (F.col("record") + 1).alias("line_no"), "field_count")
+            lines.withColumn("rejected_at", F.lit(loaded_at).cast("timestamp_ntz")).write.mode("append").parquet(
+                self._path("quarantine", "landing")
+            )
+        if summary["landed"]:
+            landed = outcomes.where("outcome = 'landed'").select("file", "file_name", "first_raw_id")
+            rows = records.join(landed, "file").select(
+                (F.col("first_raw_id") + F.col("record")).alias("raw_id"),
+                *L.field_columns(),
+                F.lit(loaded_at).cast("timestamp_ntz").alias("raw_loaded_at"),
+                F.col("file_name").alias("source_file"),
+            )
+            self._commit_landing(rows, outcomes, loaded_at, int(summary["mark"]))
+        return outcomes.drop("file")
+
     # -- staging layer --------------------------------------------------------------------
 
     def stage(self, loaded_at: dt.datetime | None = None, upto: int | None = None) -> int:
