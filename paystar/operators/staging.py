@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.functions import cleaning as C
+from paystar.functions.numeric import total_compensation
 from paystar.schemas import (
     BUSINESS_KEY,
     MONEY_FIELDS,
@@ -132,6 +133,44 @@ TYPED_OUTPUT = [
 ]
 
 
+def field_failures() -> Column:
+    """The fields of a raw record that staging cannot take: an array of (``column_name``, ``value``, ``reason``).
+
+    The reason is ``type`` if the cleaned text has no value of the column's type, or ``length`` if it is too long.  Missing
+    and blank values never fail; ``value`` is the text as landed.
+    """
+    cleaned = {name: column for name, column in zip(TYPED_OUTPUT, typed_columns(strict=False), strict=True)}
+    wrong = {c: _text(c).isNotNull() & cleaned[c].isNull() for c in TYPED_FIELDS}
+    long = {c: F.char_length(cleaned[c]) > limit for c, limit in LENGTH_LIMITS.items()}
+    failures = [
+        F.when(fails, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(reason).alias("reason")))
+        for reason, checks in (("type", wrong), ("length", long))
+        for c, fails in checks.items()
+    ]
+    return F.filter(F.array(*failures), lambda failure: failure.isNotNull())
+
+
+def staging_changes(delta: DataFrame, existing: DataFrame) -> DataFrame:
+    """What a staged delta does to the existing staging rows, one row for each of its rows.
+
+    ``change`` is ``insert`` for a key that staging lacks or that has a NULL, ``unchanged`` if leave status and measures
+    stay as they are, else ``update``, with the ``changed_columns`` in order of their names.  Compensation is given before
+    (NULL for an insert) and after.
+    """
+    compared = sorted(c for c in UPDATED_COLUMNS if c != "raw_id")
+    before = existing.select(*BUSINESS_KEY, F.struct(*compared).alias("before"), total_compensation().alias("old_compensation"))
+    joined = delta.join(before, BUSINESS_KEY, "left")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in compared]), lambda name: name.isNotNull()
+    )
+    none = F.array().cast("array<string>")
+    joined = joined.withColumn("changed_columns", F.when(F.col("before").isNotNull(), differing).otherwise(none))
+    change = F.when(F.col("before").isNull(), "insert").when(F.size("changed_columns") == 0, "unchanged").otherwise("update")
+    return joined.select(
+        "raw_id", *BUSINESS_KEY, change.alias("change"), "changed_columns", "old_compensation", total_compensation().alias("new_compensation")
+    )
+
+
 def clean_records(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Required-field filter on the raw text, then the typed projection."""
     return typed_projection(require_fields(raw), strict)

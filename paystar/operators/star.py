@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paystar.functions.numeric import total_compensation
 from paystar.operators.keys import assign_ids, insert_if_absent, max_id
 from paystar.schemas import (
+    BUSINESS_KEY,
     DIM_AGENCY_SCHEMA,
     DIM_DATE_SCHEMA,
     DIM_EMPLOYEE_SCHEMA,
@@ -22,6 +23,7 @@ from paystar.schemas import (
     DIM_TITLE_SCHEMA,
     FACT_GRAIN,
     FACT_SCHEMA,
+    MEASURES,
     NATURAL_FACT_COLUMNS,
 )
 
@@ -188,8 +190,8 @@ def final_mark(delta: DataFrame, previous: int) -> int:
     return max(previous, int(value)) if value is not None else previous
 
 
-def natural_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The fact with natural attributes in place of ids (inner joins; unmatched ids drop)."""
+def natural_fact(fact: DataFrame, dims: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fact with natural attributes in place of ids (inner joins; unmatched ids drop), and its ``keep`` columns."""
     emp = dims["dim_employee"].select("employee_id", *PERSON)
     out = fact.drop("fiscal_year").join(
         dims["dim_date"].select("date_id", "fiscal_year"), "date_id"
@@ -201,7 +203,28 @@ def natural_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "location_id",
     )
     out = out.join(emp, "employee_id")
-    return out.select(*NATURAL_FACT_COLUMNS)
+    return out.select(*NATURAL_FACT_COLUMNS, *keep)
+
+
+def fact_corrections(fact: DataFrame, dims: dict[str, DataFrame], staging: DataFrame) -> DataFrame:
+    """Fact rows whose measures staging has corrected: ``payroll_id``, the fact's ``year`` and the new ``measures``.
+
+    A staging row corrects the facts of the same year, agency, person and title if any measure differs and its own base
+    salary and gross pay are present.  Unknown ids and NULL attributes match nothing.
+    """
+    keys = natural_fact(fact.withColumn("year", F.col("fiscal_year")), dims, ("payroll_id", "year"))
+    staged = complete_rows(staging).select(*BUSINESS_KEY, F.struct(*MEASURES).alias("measures"))
+    joined = keys.join(staged, BUSINESS_KEY)
+    return joined.where(~F.col("measures").eqNullSafe(F.struct(*MEASURES))).select("payroll_id", "year", "measures")
+
+
+def restated(fact: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The fact rows with corrected measures and compensation; ids, places and load times stay."""
+    joined = fact.join(corrections.select("payroll_id", "measures"), "payroll_id", "left")
+    new = [F.when(F.col("measures").isNotNull(), F.col(f"measures.{c}")).otherwise(F.col(c)).alias(c) for c in MEASURES]
+    joined = joined.select(*[c for c in fact.columns if c not in MEASURES], *new, F.col("measures").isNotNull().alias("_corrected"))
+    total = F.when(F.col("_corrected"), total_compensation()).otherwise(F.col("total_compensation"))
+    return joined.withColumn("total_compensation", total).select(*fact.columns)
 
 
 DIMENSION_LOADS = {

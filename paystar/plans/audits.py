@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.operators.keys import join_null_safe
+from paystar.schemas import BUSINESS_KEY
 from paystar.sources.tables import Tables
 
 # Foreign keys of the fact: (label, fact column, dimension table, dimension id column).
@@ -198,3 +199,12 @@ STAR_CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
         "AS surplus FROM fact_payroll f JOIN dim_date d ON f.date_id = d.date_id",
     ]
 )
+
+
+def repeated_staging_keys(staging: DataFrame) -> DataFrame:
+    """Business keys that a stored staging table holds more than once, with the number of rows and the highest raw id.
+
+    The rows are taken as stored, so case matters and ``''`` is a value.  A key with a NULL breaks no rule.
+    """
+    whole = staging.dropna(subset=BUSINESS_KEY).groupBy(*BUSINESS_KEY)
+    return whole.agg(F.count("*").alias("copies"), F.max("raw_id").alias("latest_raw_id")).where("copies > 1")

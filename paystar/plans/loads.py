@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paystar.functions.numeric import total_compensation
 from paystar.operators import landing as L
 from paystar.operators import staging as S
+from paystar.operators import star as ST
 from paystar.plans.warehouse import (
     DIM_NAMES,
     LoadInterrupted,
@@ -280,6 +281,15 @@ def staging_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.staging().select(*STAGING_COLUMNS).orderBy("raw_id")
 
 
+def staging_change_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which staged records the delivered files inserted, updated or merely repeated."""
+    wh = seeded_warehouse(spark, tables_dir, with_star=False)
+    wh.stage()
+    wh.land(_drops(spark, tables_dir))
+    wh.stage(track_changes=True)
+    return wh.changes()
+
+
 # The incremental warehouse ----------------------------------------------------------------------
 
 
@@ -300,6 +310,15 @@ def warehouse_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse_load(spark, tables_dir).natural_fact()
 
 
+def fact_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact after staged corrections are applied to it, with each corrected row's old compensation."""
+    wh = warehouse_load(spark, tables_dir)
+    wh.restate_facts()
+    replaced = wh.replaced_facts().select("payroll_id", F.col("total_compensation").alias("old_compensation"))
+    fact = ST.natural_fact(wh.fact(), wh.dims(), ("payroll_id",)).join(replaced.withColumn("corrected", F.lit(True)), "payroll_id", "left")
+    return fact.select(*ST.NATURAL_FACT_COLUMNS, F.coalesce("corrected", F.lit(False)).alias("corrected"), "old_compensation")
+
+
 def watermark_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw, staging and final marks after the full incremental load."""
     wh = warehouse_load(spark, tables_dir)

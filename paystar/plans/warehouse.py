@@ -87,6 +87,8 @@ def empty_state() -> dict:
         "max_ids": {},
         "updated_at": {},
         "reports": {},
+        "change_parts": [],
+        "audit_parts": [],
     }
 
 
@@ -378,12 +380,20 @@ class Warehouse:
 
     # -- staging layer --------------------------------------------------------------------
 
-    def stage(self, loaded_at: dt.datetime | None = None, upto: int | None = None) -> int:
+    def stage(
+        self,
+        loaded_at: dt.datetime | None = None,
+        upto: int | None = None,
+        quarantine: bool = False,
+        track_changes: bool = False,
+    ) -> int:
         """Stage raw rows above the staging mark (up to raw id ``upto``, by default all) and
         merge them; returns rows staged.
 
         Only the fiscal years the delta touches are rewritten.  A typing or length failure
-        raises before anything is committed, leaving staging and its mark unchanged.
+        raises before anything is committed, leaving staging and its mark unchanged.  With
+        ``quarantine`` it never does: records with such a field are set aside, see
+        :meth:`quarantined_fields`.  With ``track_changes`` the merge is also written to :meth:`changes`.
         """
         st = self._state
         limit = st["raw_mark"] if upto is None else min(upto, st["raw_mark"])
@@ -392,6 +402,12 @@ class Warehouse:
         loaded_at = loaded_at or _now()
         mark = st["stg_mark"]
         delta_raw = self.raw().where((F.col("raw_id") > F.lit(mark)) & (F.col("raw_id") <= F.lit(limit)))
+        if quarantine:
+            checked = delta_raw.withColumn("_failures", F.when(S.has_required_fields(), S.field_failures()).otherwise(F.array()))
+            delta_raw = checked.where(F.size("_failures") == 0).drop("_failures")
+            # Records up to the input mark were checked by an earlier run.
+            failed = checked.where((F.size("_failures") > 0) & (F.col("raw_id") > F.lit(st["stg_input_mark"])))
+            failed.select("raw_id", F.inline("_failures")).write.mode("overwrite").parquet(self._quarantine_dir(limit))
         delta = S.stage_records(delta_raw, loaded_at, mark, self.batch_size).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             info = delta.agg(
@@ -407,6 +423,11 @@ class Warehouse:
             merged = S.merge_staging(existing, delta, loaded_at)
             folder = self._new_dir("staging")
             merged.select(*STAGING_COLUMNS).write.partitionBy("fiscal_year").parquet(folder)
+            changes = {}
+            if track_changes:
+                feed = self._new_dir("changes")
+                S.staging_changes(delta, existing).write.parquet(feed)
+                changes["change_parts"] = [*st.get("change_parts", []), feed]
             self._checkpoint("stg:written")
             parts = dict(st["staging_parts"])
             for y in years:
@@ -416,11 +437,30 @@ class Warehouse:
                 staging_parts=parts,
                 stg_mark=max(mark, int(info["mark"])),
                 stg_input_mark=limit,
+                **changes,
             )
             return int(info["n"])
         finally:
             delta.unpersist()
 
+    def _quarantine_dir(self, limit: int) -> str:
+        """Named by the records it covers, so that a repeated run replaces it."""
+        return self._path("quarantine", "fields", f"after={self._state['stg_input_mark']}-upto={limit}-{self._state.get('resets', 0)}")
+
+    def quarantined_fields(self) -> DataFrame:
+        """The fields for which records were set aside: ``raw_id``, ``column_name``, ``value`` as landed, and ``reason``."""
+        schema = "raw_id long, column_name string, value string, reason string"
+        found = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        try:
+            return found.parquet(self._path("quarantine", "fields"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def changes(self) -> DataFrame:
+        """What each tracked merge did to staging, see :func:`paystar.operators.staging.staging_changes`."""
+        parts = self._state.get("change_parts")
+        return self.spark.read.parquet(*parts) if parts else S.staging_changes(self.staging([]), self.staging([]))
+
     # -- star layer -----------------------------------------------------------------------
 
     def load_star(self, loaded_at: dt.datetime | None = None) -> int:
@@ -484,6 +524,34 @@ class Warehouse:
             delta.unpersist()
             release_numbered()
 
+    def restate_facts(self, restated_at: dt.datetime | None = None) -> int:
+        """Bring fact rows up to date with later staged corrections; returns how many changed.
+
+        The rows as they were go to :meth:`replaced_facts`.  Only the years with corrections are rewritten, and a second run
+        changes nothing.  Maintained reports start anew.
+        """
+        corrections = ST.fact_corrections(self.fact(), self.dims(), self.staging()).checkpoint()
+        years = [r["year"] for r in corrections.select("year").distinct().collect()]  # a few
+        if not years:
+            return 0
+        source = self.spark.read.option("basePath", self._path("fact")).parquet(*self._state["fact_parts"])
+        kept = source.where(~F.col("fiscal_year").isin(years)).select("run", "fiscal_year").distinct().collect()
+        rows = self.fact_rows(self._state["fact_parts"]).where(F.col("fiscal_year").isin(years))
+        audit, folder = self._new_dir("fact_audit"), self._new_dir("fact")
+        stamp = F.lit(restated_at or _now()).cast("timestamp_ntz").alias("replaced_at")
+        rows.join(corrections, "payroll_id", "left_semi").select("*", stamp).write.parquet(audit)
+        ST.restated(rows, corrections).write.partitionBy("fiscal_year").parquet(folder)
+        self._checkpoint("fact:restated")
+        parts = sorted(self._path("fact", f"run={r['run']}", f"fiscal_year={r['fiscal_year']}") for r in kept)
+        self._commit("restate", fact_parts=[*parts, folder], audit_parts=[*self._state.get("audit_parts", []), audit], reports={})
+        return corrections.count()
+
+    def replaced_facts(self) -> DataFrame:
+        """Every version of a fact row that a restatement replaced, with ``replaced_at``."""
+        parts = self._state.get("audit_parts")
+        empty = self.fact_rows([]).withColumn("replaced_at", F.lit(None).cast("timestamp_ntz"))
+        return self.spark.read.schema(empty.schema).parquet(*parts) if parts else empty
+
     # -- whole runs -----------------------------------------------------------------------
 
     def catch_up(self) -> None:
