@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1_000_000
@@ -135,12 +136,10 @@ def map_texts(
 
 def filter_texts(rows: DataFrame, text: str, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows, with all their columns, whose text ``wanted`` marks as true."""
-    place = rows.columns.index(text)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = [wanted(part) for part in slices(batch.column(place))]
-            if marks:
-                yield batch.filter(pa.array(np.concatenate(marks)))
+    @F.arrow_udf("boolean")
+    def keep(column: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, bool), *map(wanted, slices(column))]).astype(bool))
 
-    return map_batches(rows, run, rows.schema)
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return rows.where(keep(rows[text]))
