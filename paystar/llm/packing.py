@@ -27,7 +27,7 @@ from paystar.llm.text_arrays import map_batches
 
 SEQUENCE = 2048
 ROWS_PER_TASK = 20_000
-_CACHED_WORDS = 500_000
+_CACHED_WORDS, _LONGEST_CACHED = 200_000, 32
 
 # Texts of these characters are split as the byte-level tokenizer splits them; others are left to it.
 _PLAIN = re.compile(r"[\x00-\x7fÀ-ÖØ-öø-ÿ]*")
@@ -46,18 +46,20 @@ class TokenIds(dict):
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_SPELLING))
-        self[word] = ids = np.array([token.id for token in tokens], "<u4").tobytes()
+        ids = np.array([token.id for token in tokens], "<u4").tobytes()
+        if len(word) <= _LONGEST_CACHED:
+            self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
-        if not _PLAIN.fullmatch(text):
+        if not _PLAIN.fullmatch(text) or any(token in text for token in self.added):
             return self.encode(text)
         if len(self) > _CACHED_WORDS:
             self.clear()
@@ -92,6 +94,7 @@ def tokenized_pieces(rows: DataFrame, tokenizer: str, text: str = "text", doc_id
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             arrays = [pa.array(x, kind) for x, kind in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        ids_of.clear()  # Python workers are reused, so the words would stay in memory during later stages
 
     return map_batches(rows, run, schema)
 

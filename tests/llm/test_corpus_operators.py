@@ -94,6 +94,13 @@ def test_packing_is_whole_and_gapless(docs, texts):
         assert end <= packing.SEQUENCE
 
 
+def test_ids_equal_those_of_the_tokenizer():
+    ids = packing.TokenIds(packing.default_tokenizer())
+    for text in ("one <|endoftext|> two", "<|endoftext|>", "ünïcode  words\n\n12'll", "a" * 100, "日本語 text", ""):
+        assert ids.of(text) == np.array(ids.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert ids.of("<|endoftext|>") == np.array([50256], "<u4").tobytes()
+
+
 def test_contaminated_texts_are_found_also_with_other_numbers(spark):
     item = "a farmer has 12 sheep and buys 30 more sheep then sells 12 of them at the market how many are left"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
