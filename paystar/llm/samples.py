@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 MOST_CLASSES = 200
 _STEPS = 1 << 20
+_LOWEST = -(2**63)
 
 
 def id_remainder(doc_id: Column, divisor: int) -> Column:
@@ -58,8 +59,13 @@ def labelled_sample(
     The labelled ids are drawn first, by lowest hash and half as many again as wanted, so only
     their texts are moved.  Null labels and null, empty or overlong texts are passed over.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = labels.select("doc_id", labels[label].alias("label")).where(F.col("label").isin(0, 1))
+    sizes = {row["label"]: row["count"] for row in drawn.groupBy("label").count().collect()}
+    # A share of the hashes that holds some four times the rows wanted, so that no task sorts a whole class.
+    last = [_LOWEST + min(2**64 - 1, 4 * per_class * 2**64 // sizes.get(k, 1)) for k in (0, 1)]
+    pick = F.xxhash64("doc_id")
+    drawn = drawn.where(pick <= F.when(F.col("label") == 0, F.lit(last[0])).otherwise(F.lit(last[1])))
+    order = Window.partitionBy("label").orderBy(pick, "doc_id")
     drawn = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class * 3 // 2)
     # The drawn rows are bounded by per_class, so they can be broadcast.
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")

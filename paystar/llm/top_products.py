@@ -23,6 +23,8 @@ QUERY_BLOCK = 256
 COORDINATE_COSINE = 0.6
 FOCUS = 4
 TOP = 10
+# Buckets, and blocks of queries, that one task compares on average.
+PER_CELL, MOST_TASKS = 2, 10_000
 _BEST = "query_id long, vec_id long, score long"
 
 
@@ -133,7 +135,16 @@ def top_products(vectors: DataFrame, is_query: Column) -> DataFrame:
         "dims int, reach double, query_ids binary, query_vectors binary, least double, thresholds binary",
     ).checkpoint()
 
-    pairs = buckets.crossJoin(queries.withColumnRenamed("dims", "query_dims")).where("dims = query_dims")
+    # Buckets and blocks of queries are dealt to the cells of a grid, so that many tasks share the search.
+    rows, columns = (-(-frame.count() // PER_CELL) for frame in (buckets, queries))
+    cells = ["dims", "row", "column"]
+    tasks = max(1, min(rows * columns, MOST_TASKS))
+
+    def dealt(blocks: DataFrame, ids: str, own: str, own_cells: int, other: str, other_cells: int) -> DataFrame:
+        placed = blocks.withColumn(own, F.pmod(F.xxhash64(ids), F.lit(max(1, own_cells))))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(max(0, other_cells - 1))).cast("array<long>"))).repartition(tasks, *cells)
+
+    pairs = dealt(buckets, "ids", "row", rows, "column", columns).join(dealt(queries, "query_ids", "column", columns, "row", rows), cells)
     pairs = pairs.where(F.col("longest") * F.col("reach") * (1 + 1e-9) >= F.col("least"))
     found = pairs.select("dims", "ids", "vectors", "query_ids", "query_vectors", "thresholds").mapInArrow(
         _search, "query_id long, vec_id long, score long"
