@@ -25,7 +25,7 @@ UNITS = (
     "months years meters metres miles feet inches grams liters litres kilometers kilometres kilograms pounds "
     "dollars euros cents percent mph kmh kwh"
 ).split()
-_NAME, _NUMBER, _UNIT, _AFTER_MARKS = "\u0001", "\u0002", "\u0003", "\u0004"
+_NAME, _NUMBER, _UNIT = "\u0001", "\u0002", "\u0003"
 
 
 def _tagged(text: Column) -> Column:
@@ -38,23 +38,31 @@ def _tagged(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\d_\u0001-\u0003]+", " "))
 
 
-def _window(tagged: Column, at: Column, length: Column) -> Column:
-    """The hash of the ``length`` words from ``at`` (from 1) on, as a template.
+def _template(tagged: Column) -> Column:
+    return F.regexp_replace(tagged, r"([\u0001-\u0003])[^ ]+", "$1")
+
+
+def _windows(tagged: Column, template: Column, length: Column | int) -> Column:
+    """The start (from 1) and the hash of every window of ``length`` words; none in shorter texts.
 
     A window of nothing but placeholders is hashed with their values: any table of numbers has its template.
     """
-    words = F.slice(tagged, at, length)
-    template = F.transform(words, lambda word: F.when(_is_value(word), F.left(word, F.lit(1))).otherwise(word))
-    return F.when(F.exists(words, lambda word: ~_is_value(word)), F.xxhash64(template)).otherwise(F.xxhash64(words))
+    length = F.lit(length) if isinstance(length, int) else length
+    starts = F.when(F.size(tagged) >= length, F.sequence(F.lit(1), F.size(tagged) - length + 1))
 
+    def window(at: Column) -> Column:
+        words = F.slice(template, at, length)
+        # Mostly the first word settles it, which spares a look at all of them.
+        literal = (F.get(template, at - 1) > _UNIT) | (F.array_max(words) > _UNIT)
+        hashed = F.when(literal, F.xxhash64(words)).otherwise(F.xxhash64(F.slice(tagged, at, length)))
+        return F.struct(at.alias("at"), hashed.alias("hash"))
 
-def _is_value(word: Column) -> Column:
-    return word < _AFTER_MARKS
+    return F.transform(starts, window)
 
 
-def _anchor(words: Column) -> Column:
-    """The word by which a window is looked up, and its place from 0: the longest one, if possible no placeholder."""
-    return F.array_max(F.transform(words, lambda word, at: F.struct(~_is_value(word), F.length(word), at.alias("place"), word.alias("anchor"))))
+def _words(text: Column) -> list[Column]:
+    """The words of a tagged text, with the values of its placeholders and without."""
+    return [F.split(text, " ").alias("words"), F.split(_template(text), " ").alias("template")]
 
 
 def _covered(starts: str) -> Column:
@@ -73,7 +81,7 @@ def _replaced_alike(slots: Column) -> Column:
 
 
 def _is_slot(pair: Column) -> Column:
-    return _is_value(pair["item"])
+    return pair["item"] <= _UNIT + "\U0010ffff"
 
 
 def find_contamination(
@@ -92,26 +100,22 @@ def find_contamination(
     items = benchmark.select(
         benchmark[item_id].alias("item_id"), F.explode(F.array(_tagged(benchmark["text"]), inside)).alias("tagged")
     )
-    items = items.where("tagged != ''").distinct().select("item_id", F.xxhash64("tagged").alias("item_text"), F.split("tagged", " ").alias("words"))
+    items = items.where("tagged != ''").distinct().select("item_id", F.xxhash64("tagged").alias("item_text"), *_words(F.col("tagged")))
     items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
-    places = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1))
-    known = items.select("*", places.alias("item_at"))
-    own = F.slice("words", F.col("item_at"), F.col("length"))
-    rich = (F.size(F.filter(own, lambda word: ~_is_value(word))) >= LEAST_LITERAL).alias("rich")
-    hashed = _window(F.col("words"), F.col("item_at"), F.col("length")).alias("hash")
-    known = known.select("item_id", "item_text", "length", hashed, "item_at", rich, _anchor(own).alias("by")).checkpoint()
+    known = items.select("*", F.inline(_windows(F.col("words"), F.col("template"), F.col("length"))).alias("item_at", "hash"))
+    literal = F.filter(F.slice("template", F.col("item_at"), F.col("length")), lambda word: word > _UNIT)
+    rich = (F.size(literal) >= LEAST_LITERAL).alias("rich")
+    known = known.select("item_id", "item_text", "length", "hash", "item_at", rich).checkpoint()
     hint = F.broadcast if known.count() <= BROADCAST_WINDOWS else (lambda frame: frame)
+    lengths = sorted(row["length"] for row in known.select("length").distinct().collect()) or [WINDOW]
 
-    # A document's window is hashed only where a word is the anchor of an item's window.
-    anchors = known.select("by.anchor", "by.place", "length").distinct()
-    split = documents.select("doc_id", F.xxhash64("text").alias("doc_text"), F.split(_tagged(F.col("text")), " ").alias("words"))
-    met = split.select("*", F.posexplode("words").alias("word_at", "anchor")).join(hint(anchors), "anchor")
-    met = met.withColumn("doc_at", F.col("word_at") - F.col("place") + 1)
-    met = met.where("doc_at >= 1 AND doc_at + length - 1 <= size(words)")
-    windows = met.select("doc_id", "doc_text", "doc_at", "length", _window(F.col("words"), F.col("doc_at"), F.col("length")).alias("hash"))
+    split = documents.select("doc_id", F.xxhash64("text").alias("doc_text"), _tagged(F.col("text")).alias("tagged"))
+    split = split.where("tagged != ''").select("doc_id", "doc_text", *_words(F.col("tagged")))
+    found = [F.coalesce(_windows(F.col("words"), F.col("template"), n), F.array()) for n in lengths]
+    windows = split.select("doc_id", "doc_text", F.inline(F.concat(*found) if len(found) > 1 else found[0]).alias("doc_at", "hash"))
     # Windows of one passage lie on one diagonal; within it, each value must be replaced alike.
     shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
-    passages = windows.join(hint(known.drop("by")), ["hash", "length"]).groupBy("doc_id", "doc_text", "item_id", "item_text", "length", shift).agg(
+    passages = windows.join(hint(known), "hash").groupBy("doc_id", "doc_text", "item_id", "item_text", "length", shift).agg(
         F.collect_set("item_at").alias("starts"), F.collect_set(F.when(F.col("rich"), F.col("item_at"))).alias("rich")
     )
     passages = passages.checkpoint()
