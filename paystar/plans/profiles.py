@@ -176,19 +176,18 @@ def _unpivot_fields(raw: DataFrame, extra: list[str] | None = None) -> DataFrame
 
 
 def column_length_profile(raw: DataFrame) -> DataFrame:
-    """Length statistics per raw field and how many trimmed values exceed the staging limit."""
-    limits = F.create_map(*[x for c, n in LENGTH_LIMITS.items() for x in (F.lit(c), F.lit(n))])
-    long_values = F.char_length(F.trim(F.col("value"))) > F.coalesce(
-        F.element_at(limits, F.col("column_name")), F.lit(2**31 - 1)
-    )
-    stats = _unpivot_fields(raw).groupBy("column_name").agg(
-        F.count("value").alias("non_null"),
-        F.max(F.char_length("value")).cast("int").alias("max_length"),
-        F.avg(F.char_length("value")).cast("double").alias("avg_length"),
-        F.count_if(F.col("value").isNotNull() & long_values).alias("over_limit"),
-    )
-    order = F.create_map(*[x for i, c in enumerate(RAW_FIELDS) for x in (F.lit(c), F.lit(i))])
-    return stats.orderBy(F.element_at(order, F.col("column_name")))
+    """Length statistics per raw field and how many trimmed values exceed the staging limit; an empty table has 16 rows too."""
+    stats = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(c).alias("non_null"),
+            F.max(F.char_length(c)).cast("int").alias("max_length"),
+            F.avg(F.char_length(c)).cast("double").alias("avg_length"),
+            F.count_if(F.char_length(F.trim(c)) > LENGTH_LIMITS.get(c, 2**31 - 1)).alias("over_limit"),
+        ).alias(c)
+        for c in RAW_FIELDS
+    ]
+    return raw.agg(*stats).select(F.inline(F.array(*RAW_FIELDS)))
 
 
 def _top_per_column(counted: DataFrame, key: str, k: int) -> DataFrame:

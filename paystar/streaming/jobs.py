@@ -271,6 +271,8 @@ def drop_record_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
     _run_available(
         _drops_stream(spark, tables_dir), lambda batch, _: wh.land(batch), wh.stream_checkpoint("landing")
     )
+    if not wh.state["ledger_parts"]:  # nothing landed, so there is no folder to stream from
+        return distinct_records(wh.raw().limit(0)).select(*RAW_FIELDS, "first_raw_id", "copies")
     out = wh._path("_streams", "distinct_records_out")
     records = raw_stream(spark, wh._path("raw", "run=*"))
     _complete_to_folder(distinct_records(records), out, wh._path("_streams", "distinct_records"))
