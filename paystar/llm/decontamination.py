@@ -9,6 +9,8 @@ match that maps one value to several is no copy.  All of it is DataFrame functio
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,22 +44,46 @@ def _template(tagged: Column) -> Column:
     return F.regexp_replace(tagged, r"([\u0001-\u0003])[^ ]+", "$1")
 
 
-def _windows(tagged: Column, template: Column, length: Column | int) -> Column:
-    """The start (from 1) and the hash of every window of ``length`` words; none in shorter texts.
+def _with_hashes(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``hash_1``, ``hash_2``, ``hash_4`` and so on: at each word, the hash of so many template words from there on.
+
+    Each is made from two hashes of half its length, so that a window costs a few hashes of numbers, however long it is.
+    """
+    texts = texts.withColumn("hash_1", F.transform("template", lambda word: F.xxhash64(word)))
+    half = 1
+    while 2 * half <= WINDOW:
+        # The next level reads this one twice, hence a column of its own.
+        joined = _joined_hashes([half, half])
+        texts = texts.withColumn(f"hash_{2 * half}", joined)
+        half *= 2
+    return texts
+
+
+def _joined_hashes(lengths: list[int]) -> Column:
+    """At each word, the hash of neighbouring stretches of the given lengths."""
 
-    A window of nothing but placeholders is hashed with their values: any table of numbers has its template.
+    def joined(first: Column, at: Column) -> Column:
+        ends = [sum(lengths[:k]) for k in range(1, len(lengths))]
+        return F.xxhash64(first, *(F.get(f"hash_{n}", at + end) for n, end in zip(lengths[1:], ends, strict=True)))
+
+    return F.transform(f"hash_{lengths[0]}", joined)
+
+
+def _windows(length: int) -> Column:
+    """The hash of the window of ``length`` words at each word.
+
+    A window of nothing but placeholders is hashed with their values: any table of numbers has its template.  Windows that
+    reach over the end of the text have hashes too, but never those of whole windows with the same words.
     """
-    length = F.lit(length) if isinstance(length, int) else length
-    starts = F.when(F.size(tagged) >= length, F.sequence(F.lit(1), F.size(tagged) - length + 1))
+    powers = [1 << k for k in reversed(range(length.bit_length())) if length >> k & 1]
+    hashes = _joined_hashes(powers) if len(powers) > 1 else F.col(f"hash_{length}")
 
-    def window(at: Column) -> Column:
-        words = F.slice(template, at, length)
+    def window(hashed: Column, at: Column) -> Column:
         # Mostly the first word settles it, which spares a look at all of them.
-        literal = (F.get(template, at - 1) > _UNIT) | (F.array_max(words) > _UNIT)
-        hashed = F.when(literal, F.xxhash64(words)).otherwise(F.xxhash64(F.slice(tagged, at, length)))
-        return F.struct(at.alias("at"), hashed.alias("hash"))
+        literal = (F.get("template", at) > _UNIT) | (F.array_max(F.slice("template", at + 1, length)) > _UNIT)
+        return F.when(literal, hashed).otherwise(F.xxhash64(F.slice("words", at + 1, length)))
 
-    return F.transform(starts, window)
+    return F.transform(hashes, window)
 
 
 def _words(text: Column) -> list[Column]:
@@ -102,17 +128,26 @@ def find_contamination(
     )
     items = items.where("tagged != ''").distinct().select("item_id", F.xxhash64("tagged").alias("item_text"), *_words(F.col("tagged")))
     items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
-    known = items.select("*", F.inline(_windows(F.col("words"), F.col("template"), F.col("length"))).alias("item_at", "hash"))
+    items = items.checkpoint()
+    lengths = sorted(row["length"] for row in items.select("length").distinct().collect()) or [WINDOW]
+    hashed = _with_hashes(items)
+    known = reduce(
+        DataFrame.unionByName,
+        [hashed.where(F.col("length") == n).select(*items.columns, F.posexplode(_windows(n)).alias("pos", "hash")) for n in lengths],
+    )
+    known = known.withColumn("item_at", F.col("pos") + 1).where("pos + length <= size(words)")
     literal = F.filter(F.slice("template", F.col("item_at"), F.col("length")), lambda word: word > _UNIT)
     rich = (F.size(literal) >= LEAST_LITERAL).alias("rich")
     known = known.select("item_id", "item_text", "length", "hash", "item_at", rich).checkpoint()
     hint = F.broadcast if known.count() <= BROADCAST_WINDOWS else (lambda frame: frame)
-    lengths = sorted(row["length"] for row in known.select("length").distinct().collect()) or [WINDOW]
 
+    # No filter on the tagged text: it would be pushed down to the scan, and every text be tagged twice.
     split = documents.select("doc_id", F.xxhash64("text").alias("doc_text"), _tagged(F.col("text")).alias("tagged"))
-    split = split.where("tagged != ''").select("doc_id", "doc_text", *_words(F.col("tagged")))
-    found = [F.coalesce(_windows(F.col("words"), F.col("template"), n), F.array()) for n in lengths]
-    windows = split.select("doc_id", "doc_text", F.inline(F.concat(*found) if len(found) > 1 else found[0]).alias("doc_at", "hash"))
+    split = _with_hashes(split.select("doc_id", "doc_text", *_words(F.col("tagged"))))
+    split = split.select("doc_id", "doc_text", F.size("words").alias("size"), F.concat(*map(_windows, lengths)).alias("hashes"))
+    # The outer form keeps Spark from filtering by the size of the array, for which it would compute all of it twice.
+    windows = split.select("doc_id", "doc_text", "size", F.posexplode_outer("hashes").alias("pos", "hash"))
+    windows = windows.withColumn("doc_at", F.col("pos") % F.col("size") + 1)
     # Windows of one passage lie on one diagonal; within it, each value must be replaced alike.
     shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
     passages = windows.join(hint(known), "hash").groupBy("doc_id", "doc_text", "item_id", "item_text", "length", shift).agg(
