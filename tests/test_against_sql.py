@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from paystar.plans import audits, loads, models, profiles, reports, workforce
+from paystar.plans import audits, loads, models, profiles, reports, turnover, workforce
 
 CASES = {
     "agency_compensation": (reports.agency_compensation_job, reports.AGENCY_COMPENSATION_SQL),
@@ -52,6 +52,7 @@ CASES = {
     "overtime_outliers": (workforce.overtime_outliers_job, workforce.OVERTIME_OUTLIERS_SQL),
     "approx_top_titles": (workforce.approx_top_titles_job, workforce.APPROX_TOP_TITLES_SQL),
     "status_transitions": (workforce.status_transitions_job, workforce.STATUS_TRANSITIONS_SQL),
+    "spend_change_drivers": (turnover.spend_change_drivers_job, turnover.SPEND_CHANGE_DRIVERS_SQL),
     "title_pay_drift": (workforce.title_pay_drift_job, workforce.TITLE_PAY_DRIFT_SQL),
     "agency_headcount_forecast": (models.agency_headcount_forecast_job, models.AGENCY_HEADCOUNT_FORECAST_SQL),
     "orphan_keys": (audits.orphan_keys_job, audits.ORPHAN_KEYS_SQL),
@@ -111,6 +112,7 @@ def test_query_matches_sql(spark, sf001, name):
         "compensation_concentration",
         "salary_distribution",
         "employee_pay_history",
+        "spend_change_drivers",
         "title_pay_drift",
         "agency_headcount_forecast",
     ],
