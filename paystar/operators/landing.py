@@ -46,14 +46,16 @@ DELIVERY_ORDER = ["modified_at", "file_name"]
 def split_lines(drops: DataFrame) -> DataFrame:
     """One row per line of every delivery: ``line_no`` counts from 1 (the header).
 
-    A CR before the LF is dropped, and so is the empty piece after a final LF.
+    A CR before the LF is dropped, and so is the empty piece after a final LF.  Deliveries are
+    dealt over the tasks first, since a table may keep them all in one block.
     """
-    pieces = drops.select(
-        *DELIVERY,
-        F.md5(F.col("body")).alias("file_hash"),
-        F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_line"),
-        F.size(F.split(F.col("body"), "\n")).alias("_n"),
+    tasks = int(drops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = F.split(F.col("body"), "\n")
+    # What concerns the whole body is computed before the split into rows, once for each file and not for each line.
+    bodies = drops.repartition(tasks, *DELIVERY).select(
+        *DELIVERY, F.md5(F.col("body")).alias("file_hash"), lines.alias("_lines"), F.size(lines).alias("_n")
     )
+    pieces = bodies.select(*DELIVERY, "file_hash", "_n", F.posexplode("_lines").alias("_pos", "_line"))
     return pieces.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("_line") == ""))).select(
         *DELIVERY,
         "file_hash",

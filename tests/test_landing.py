@@ -134,3 +134,9 @@ def test_unclosed_quote_is_reported(spark):
 def test_very_long_quoted_field(spark):
     long = "a,b " * 250_000
     assert _parsed(spark, f'1,"{long}",2') == (3, ["1", long, "2"])
+
+
+def test_a_body_is_hashed_once_and_not_for_each_line(spark, capsys):
+    L.split_lines(drops(spark, ("a.csv", dt.datetime(2025, 1, 1), "header\nline\n"))).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate posexplode") < plan.index("md5(")  # inputs are printed below what reads them
