@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions import cleaning as C
@@ -61,19 +62,19 @@ def require_fields(raw: DataFrame) -> DataFrame:
     return raw.where(has_required_fields())
 
 
-def typed_projection(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Clean and type the 16 fields, keeping ``raw_id``.
+def typed_projection(raw: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean and type the 16 fields, keeping ``raw_id`` and the columns named in ``keep``.
 
     Names, title, status, initial and basis are trimmed with blank as NULL; agency and
     borough are title-cased with blank kept as ``''``.  In strict mode each typed field is
     parsed once into a column and then checked against its text in a second projection, so
     no parse is evaluated twice.
     """
-    typed = raw.select(*typed_columns(strict=False), *[_text(c).alias(f"_text_{c}") for c in TYPED_FIELDS])
+    typed = raw.select(*keep, *typed_columns(strict=False), *[_text(c).alias(f"_text_{c}") for c in TYPED_FIELDS])
     if not strict:
         return typed.drop(*[f"_text_{c}" for c in TYPED_FIELDS])
     checks = {c: C.require_typed(f"_text_{c}", c, _WHAT[c]).alias(c) for c in TYPED_FIELDS}
-    return typed.select(*[checks.get(c, F.col(c)) for c in TYPED_OUTPUT])
+    return typed.select(*keep, *[checks.get(c, F.col(c)) for c in TYPED_OUTPUT])
 
 
 def _text(c: str) -> Column:
@@ -171,17 +172,19 @@ def staging_changes(delta: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(raw: DataFrame, strict: bool = True) -> DataFrame:
+def clean_records(raw: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Required-field filter on the raw text, then the typed projection."""
-    return typed_projection(require_fields(raw), strict)
+    return typed_projection(require_fields(raw), strict, keep)
 
 
-def batch_number(mark: int, batch_size: int) -> Column:
+def batch_number(mark: int | Column, batch_size: int) -> Column:
     """Zero-based staging batch of a raw id: ``(raw_id - mark - 1) div batch_size``."""
     return F.floor((F.col("raw_id") - F.lit(mark) - F.lit(1)) / F.lit(batch_size)).cast("bigint")
 
 
-def batch_winners(cleaned: DataFrame, mark: int, batch_size: int, check_lengths: bool = True) -> DataFrame:
+def batch_winners(
+    cleaned: DataFrame, mark: int | Column, batch_size: int, check_lengths: bool = True, apart: tuple[str, ...] = ()
+) -> DataFrame:
     """Per business key and batch, the record with the highest raw id (NULL keys together).
 
     The input is hash-partitioned on the business key once; this aggregation and the
@@ -196,7 +199,7 @@ def batch_winners(cleaned: DataFrame, mark: int, batch_size: int, check_lengths:
             *[C.limit_length(c, key_limits[c], c).alias(c) if c in key_limits else F.col(c) for c in cleaned.columns]
         )
     keyed = cleaned.withColumn("_batch", batch_number(mark, batch_size)).repartition(*BUSINESS_KEY)
-    winners = keyed.groupBy(*BUSINESS_KEY, "_batch").agg(
+    winners = keyed.groupBy(*BUSINESS_KEY, *apart, "_batch").agg(
         F.max_by(F.struct("raw_id", *_NON_KEY), "raw_id").alias("_w")
     )
     other_limits = {c: n for c, n in LENGTH_LIMITS.items() if c not in BUSINESS_KEY}
@@ -206,28 +209,32 @@ def batch_winners(cleaned: DataFrame, mark: int, batch_size: int, check_lengths:
         else F.col(f"_w.{c}").alias(c)
         for c in ["raw_id"] + _NON_KEY
     ]
-    return winners.select(*BUSINESS_KEY, "_batch", *values)
+    return winners.select(*BUSINESS_KEY, *apart, "_batch", *values)
 
 
 def stage_records(
     raw_delta: DataFrame,
     loaded_at: dt.datetime,
-    mark: int = 0,
+    mark: int | Column = 0,
     batch_size: int = DEFAULT_BATCH_SIZE,
     strict: bool = True,
+    apart: tuple[str, ...] = (),
 ) -> DataFrame:
     """Staging rows for a delta of raw records (all above ``mark``), before any merge.
 
     A value that cannot be typed, or a winning text over its length limit, fails the job.
+    Records that differ in the columns ``apart`` are staged as if each group came alone, in
+    one pass over all of them; the rows keep these columns, and ``mark`` may depend on them.
     """
-    winners = batch_winners(clean_records(raw_delta, strict), mark, batch_size, check_lengths=strict)
+    winners = batch_winners(clean_records(raw_delta, strict, apart), mark, batch_size, strict, apart)
     null_key = F.col("agency_name").isNull() | F.col("agency_start_date").isNull()
     grouped = winners.withColumn("_grp", F.when(null_key, F.col("_batch")))
-    merged = grouped.groupBy(*BUSINESS_KEY, "_grp").agg(
+    merged = grouped.groupBy(*BUSINESS_KEY, *apart, "_grp").agg(
         F.max_by(F.struct(*UPDATED_COLUMNS), "raw_id").alias("_u"),
         F.min_by(F.struct(*FROZEN_COLUMNS), "_batch").alias("_f"),
     )
     return merged.select(
+        *apart,
         *[
             F.col(f"_u.{c}").alias(c)
             if c in UPDATED_COLUMNS
@@ -241,6 +248,43 @@ def stage_records(
     )
 
 
+def in_runs(rows: DataFrame, limits: list[int]) -> DataFrame:
+    """Add ``load_run``: the place in ``limits`` (ascending, the highest raw id of each run) of the run that ``raw_id`` is in."""
+    splits = [float("-inf"), *[limit + 0.5 for limit in limits], float("inf")]
+    found = Bucketizer(splits=splits, inputCol="raw_id", outputCol="load_run", handleInvalid="keep").transform(rows)
+    return found.withColumn("load_run", F.col("load_run").cast("int"))
+
+
+def stage_runs(
+    raw_delta: DataFrame, carried: DataFrame | None, limits: list[int], marks: list[int], loaded_at: dt.datetime, batch_size: int
+) -> DataFrame:
+    """Staging rows as each of several load runs in a row leaves them, before any merge.
+
+    Run ``i`` takes the records up to ``limits[i]`` and starts from the staging mark ``marks[i]``.  A complete key has a row for
+    every ``load_run`` that holds it, always with the frozen columns of the first; ``next_run`` is the run that replaces
+    the row, if any does.  ``carried`` are staged rows from before the first run, which get run -1.
+    """
+    mark = F.element_at(F.array(*[F.lit(m).cast("bigint") for m in marks]), F.col("load_run") + 1)
+    rows = stage_records(in_runs(raw_delta, limits), loaded_at, mark, batch_size, apart=("load_run",))
+    if carried is not None:
+        rows = rows.unionByName(carried.select(F.lit(-1).alias("load_run"), *STAGING_COLUMNS))
+    # A row with a NULL in its key is never replaced.
+    alone = F.when(F.col("agency_name").isNull() | F.col("agency_start_date").isNull(), F.col("raw_id"))
+    runs = Window.partitionBy(*BUSINESS_KEY, alone).orderBy("load_run")
+    rows = rows.select("*", F.lead("load_run").over(runs).alias("next_run"), F.first(F.struct(*FROZEN_COLUMNS)).over(runs).alias("_f"))
+    return rows.select(
+        "load_run", "next_run", *[F.col(f"_f.{c}").alias(c) if c in FROZEN_COLUMNS else F.col(c) for c in STAGING_COLUMNS]
+    )
+
+
+def keep_frozen(rows: DataFrame, existing: DataFrame) -> DataFrame:
+    """The rows with the frozen columns of the existing staging rows of the same keys, where there are such."""
+    known = existing.join(rows.select(*BUSINESS_KEY), BUSINESS_KEY, "left_semi").select(*BUSINESS_KEY, F.struct(*FROZEN_COLUMNS).alias("_f"))
+    joined = rows.join(known, BUSINESS_KEY, "left")
+    kept = {c: F.when(F.col("_f").isNotNull(), F.col(f"_f.{c}")).otherwise(F.col(c)).alias(c) for c in FROZEN_COLUMNS}
+    return joined.select(*[kept.get(c, F.col(c)) for c in rows.columns])
+
+
 def merge_staging(existing: DataFrame, delta: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Type 1 upsert of staged delta rows onto existing staging rows.
 

@@ -1,7 +1,9 @@
 """Star schema loads: the five dimensions and the insert-only fact.
 
 Each function takes a staging delta (staged rows above the final mark) and the current
-table, and returns the whole new table; ids of existing rows never change.  Surrogate ids
+table, and returns the whole new table; ids of existing rows never change.  A delta may hold
+the rows of several load runs, with ``load_run`` and ``last_run``; the result is that of
+loading the runs one after the other.  Surrogate ids
 are assigned by :func:`paystar.operators.keys.assign_ids`, which numbers rows in parallel.
 """
 
@@ -71,21 +73,35 @@ def load_dim_title(delta: DataFrame, dim: DataFrame, after: int | None = None) -
     return _extend(dim, new, "title_id", ["title_description"], DIM_TITLE_SCHEMA.fieldNames(), after)
 
 
-def latest_person_rows(delta: DataFrame) -> DataFrame:
+def latest_person_rows(delta: DataFrame, apart: tuple[str, ...] = ()) -> DataFrame:
     """Per person (names and start date, NULLs together), the staged row of the latest
     fiscal year, ties to the highest raw id."""
     return (
         delta.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-        .groupBy(*PERSON)
+        .groupBy(*PERSON, *apart)
         .agg(
             F.max_by(
                 F.struct("mid_init", "leave_status"), F.struct("fiscal_year", "raw_id")
             ).alias("_t")
         )
-        .select(*PERSON, "_t.mid_init", "_t.leave_status")
+        .select(*PERSON, *apart, "_t.mid_init", "_t.leave_status")
     )
 
 
+def person_rows_of_runs(delta: DataFrame) -> DataFrame:
+    """The people that star loads for several runs in a row would take, as one load may take them.
+
+    Each run sees the rows whose ``load_run`` to ``last_run`` include it.  A person's middle initial comes from the first
+    run that has them, and the leave status from the last; without a start date, every run adds them anew.
+    """
+    seen = delta.withColumn("load_run", F.explode(F.sequence("load_run", "last_run")))
+    anew = F.when(F.col("agency_start_date").isNull(), F.col("load_run"))
+    taken = latest_person_rows(seen, ("load_run",)).groupBy(*PERSON, anew.alias("_anew")).agg(
+        F.min_by("mid_init", "load_run").alias("mid_init"), F.max_by("leave_status", "load_run").alias("leave_status")
+    )
+    return taken.drop("_anew")
+
+
 def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None) -> tuple[DataFrame, int]:
     """Insert new people and overwrite the leave status of known ones (even with NULL).
 
@@ -93,7 +109,7 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None
     never changed.  A NULL start date never matches, so such a person is added each time.
     The people of a delta are few next to the dimension, so the joins need not shuffle it.
     """
-    taken = latest_person_rows(delta)
+    taken = person_rows_of_runs(delta) if "load_run" in delta.columns else latest_person_rows(delta)
     e, t = dim.alias("e"), taken.alias("t")
     joined = e.join(t, on=[F.col(f"e.{k}") == F.col(f"t.{k}") for k in PERSON], how="left")
     known = joined.select(
@@ -122,6 +138,23 @@ def complete_rows(delta: DataFrame) -> DataFrame:
     )
 
 
+def with_last_run(rows: DataFrame, marks: dict[int, int], runs: int) -> DataFrame:
+    """Rows of :func:`paystar.operators.staging.stage_runs` with ``last_run``, the last star load that sees them.
+
+    ``marks`` has the highest raw id of each run's complete rows.  A star load sees what is above the final mark before it,
+    so an incomplete row is seen again until a run with a later complete row is loaded or the row is replaced.
+    """
+    following, until = runs - 1, []
+    for run in reversed(range(-1, runs)):
+        until.append(following)
+        following = run if run in marks else following
+    until = F.element_at(F.array(*map(F.lit, reversed(until))), F.col("load_run") + 2)
+    mark = F.element_at(F.array(*[F.lit(marks.get(run)).cast("bigint") for run in range(-1, runs)]), F.col("load_run") + 2)
+    last = F.when(mark >= F.col("raw_id"), F.col("load_run")).otherwise(F.least(until, F.col("next_run") - 1))
+    rows = rows.withColumn("last_run", last).withColumn("load_run", F.greatest("load_run", F.lit(0)))
+    return rows.where("load_run <= last_run").drop("next_run")
+
+
 def resolve_keys(delta: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Attach the five surrogate ids by inner equi-joins; a NULL or unknown value drops the row.
 

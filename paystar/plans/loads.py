@@ -341,12 +341,17 @@ def full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_warehouse_load(wh, _path(tables_dir, "payroll_raw"), None, None, t.payroll_drops).natural_fact()
 
 
+# Where the resumed load stops, in the order in which these points are reached: inside the first star load, before the mark of
+# the landed deliveries, after landing, and before the marks of their staging and star.
+RESUME_STOPS = ["star:dims", "raw:written", "run:landed", "stg:written", "star:fact"]
+
+
 def load_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the incremental load part way (during landing, between a layer's data write and
     its mark, and between layers), then run it again to completion from what the log
     recorded."""
     root = new_warehouse_root(spark, "resume")
-    for stop in ["raw:written", "stg:written#2", "star:dims#3", "run:landed", "star:fact#2"]:
+    for stop in RESUME_STOPS:
         try:
             warehouse_load(spark, tables_dir, root=root, stop_at=stop)
         except LoadInterrupted:

@@ -6,6 +6,7 @@ Layout under one root folder (on storage every executor can reach):
 * ``ledger/run=<id>/``  file ledger entries of one landing run (append-only)
 * ``staging/run=<id>/`` staging rows of the fiscal years a staging run touched,
                         partitioned by ``fiscal_year``; a year is read from its latest run
+* ``steps/run=<id>/``   staging rows as each of several load runs left them, for the next star load
 * ``dim_*/run=<id>/``   a whole dimension as of one star load
 * ``fact/run=<id>/``    fact rows added by one star load, partitioned by ``fiscal_year``
 * ``quarantine/...``    rejected CSV lines and records that never became facts
@@ -89,6 +90,7 @@ def empty_state() -> dict:
         "reports": {},
         "change_parts": [],
         "audit_parts": [],
+        "steps_part": None,
     }
 
 
@@ -443,6 +445,48 @@ class Warehouse:
         finally:
             delta.unpersist()
 
+    def stage_runs(self, limits: list[int], loaded_at: dt.datetime | None = None) -> int:
+        """Stage the raw rows up to each of ``limits`` (ascending raw ids) as a load run of its own, with a single merge.
+
+        Staging and the marks become what one :meth:`stage` for each run gives.  The rows that star loads between the
+        runs would have seen are kept for the next :meth:`load_star`.  Returns their number.
+        """
+        st = self._state
+        loaded_at = loaded_at or _now()
+        above = F.col("raw_id") > F.lit(st["stg_mark"])
+        delta_raw = self.raw().where(above & (F.col("raw_id") <= F.lit(limits[-1])))
+        accepted = S.in_runs(S.require_fields(delta_raw), limits).groupBy("load_run").agg(F.max("raw_id").alias("mark"))
+        runs = sorted((r["load_run"], r["mark"]) for r in accepted.collect())  # one row per run
+        if not runs:
+            self._commit("stg", stg_input_mark=limits[-1])
+            return 0
+        marks = [st["stg_mark"], *[int(mark) for _, mark in runs]]
+        # Staged rows that the last star load found incomplete are seen again by the next ones.
+        waiting = None if st["final_mark"] >= st["stg_mark"] else self.staging().where(F.col("raw_id") > F.lit(st["final_mark"]))
+        rows = S.stage_runs(delta_raw, waiting, [limits[run] for run, _ in runs], marks[:-1], loaded_at, self.batch_size)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new = rows.where("load_run >= 0")
+            years = sorted(r["fiscal_year"] for r in new.select("fiscal_year").distinct().collect())  # a few
+            whole = ST.complete_rows(new).groupBy("load_run").agg(F.max("raw_id").alias("mark"))
+            final = dict(whole.collect())  # one row per run
+            existing = self.staging(years)
+            merged = S.merge_staging(existing, new.where("next_run IS NULL").select(*STAGING_COLUMNS), loaded_at)
+            folder, steps = self._new_dir("staging"), self._new_dir("steps")
+            merged.select(*STAGING_COLUMNS).write.partitionBy("fiscal_year").parquet(folder)
+            ST.with_last_run(S.keep_frozen(rows, existing), final, len(runs)).write.parquet(steps)
+            self._checkpoint("stg:written")
+            self._commit(
+                "stg",
+                staging_parts={**st["staging_parts"], **{str(y): folder for y in years}},
+                stg_mark=marks[-1],
+                stg_input_mark=limits[-1],
+                steps_part=steps,
+            )
+            return len(runs)
+        finally:
+            rows.unpersist()
+
     def _quarantine_dir(self, limit: int) -> str:
         """Named by the records it covers, so that a repeated run replaces it."""
         return self._path("quarantine", "fields", f"after={self._state['stg_input_mark']}-upto={limit}-{self._state.get('resets', 0)}")
@@ -466,7 +510,8 @@ class Warehouse:
     def load_star(self, loaded_at: dt.datetime | None = None) -> int:
         """Load the five dimensions, then the fact, from staged rows above the final mark.
 
-        Skipped when the staging mark has not moved since the last star load.  A dimension
+        Skipped when the staging mark has not moved since the last star load.  Runs that were
+        staged together are loaded together, as if each had its own star load.  A dimension
         that gains no rows keeps its folder; the employee dimension is rewritten because
         statuses change.  Returns the number of fact rows added.
         """
@@ -474,7 +519,11 @@ class Warehouse:
         if st["stg_mark"] == st["star_input_mark"]:
             return 0
         loaded_at = loaded_at or _now()
-        delta = self.staging().where(F.col("raw_id") > F.lit(st["final_mark"])).persist(StorageLevel.MEMORY_AND_DISK)
+        if st.get("steps_part"):
+            delta = self.spark.read.parquet(st["steps_part"])
+        else:
+            delta = self.staging().where(F.col("raw_id") > F.lit(st["final_mark"]))
+        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             guard = ST.complete_rows(delta).agg(
                 F.max("raw_id").alias("mark"),
@@ -516,6 +565,7 @@ class Warehouse:
                 final_mark=final,
                 star_input_mark=st["stg_mark"],
                 max_ids=max_ids,
+                steps_part=None,
             )
             if self.after_star is not None:
                 self.after_star(self)
@@ -555,20 +605,33 @@ class Warehouse:
     # -- whole runs -----------------------------------------------------------------------
 
     def catch_up(self) -> None:
-        """Finish every load run whose input is landed: one staging merge and one star load
-        per landed delivery, in landing order, then anything landed without a ledger entry
-        (such as a seeded history).  Runs already recorded in the log are skipped.
+        """Finish every load run whose input is landed: a run for each landed delivery, in
+        landing order, then one for anything landed without a ledger entry (such as a seeded
+        history).  Runs already recorded in the log are skipped; the others are staged and
+        loaded together, with the result of one after the other.
 
         A star load that an earlier attempt left pending comes first, because its result
         depends on nothing later being staged yet."""
         self.load_star()
         if self.after_star is not None:
             self.after_star(self)
-        for mark in self.landed_marks():
-            if mark > self._state["stg_input_mark"]:
-                self.stage(upto=mark)
-                self.load_star()
-        self.stage()
+        limits = {*self.landed_marks(), self._state["raw_mark"]}
+        self._load_runs(sorted(m for m in limits if m > self._state["stg_input_mark"]))
+
+    def _load_runs(self, limits: list[int]) -> None:
+        """Stage and load the runs that end at these raw ids.  A run that cannot be staged fails, after those before it are loaded."""
+        if len(limits) > 1:
+            try:
+                self.stage_runs(limits)
+            except LoadInterrupted:
+                raise
+            except Exception:
+                half = len(limits) // 2
+                self._load_runs(limits[:half])
+                self._load_runs(limits[half:])
+                return
+        elif limits:
+            self.stage(upto=limits[0])
         self.load_star()
 
     def run_file(self, drop: DataFrame) -> DataFrame:
@@ -590,8 +653,8 @@ def run_warehouse_load(
 
     Landing depends only on the file ledger and the raw mark, so all deliveries land in
     one pass with the same ids, outcomes and ledger that landing them one by one gives.
-    Staging and the star are then loaded once per landed delivery, in delivery order,
-    because their results depend on the order of runs.
+    The results of staging and the star depend on the order of runs, so their rows carry the
+    number of their run; that lets all runs share the same few jobs, however many there are.
 
     Safe to rerun on the same warehouse: finished runs are recognised from the log, a
     delivered file already in the ledger is skipped, and a stopped layer is redone.
