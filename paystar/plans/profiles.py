@@ -308,8 +308,9 @@ def frozen_attribute_conflicts(raw: DataFrame) -> DataFrame:
     cleaned = S.clean_records(raw, strict=False)
     per_key = cleaned.groupBy(*BUSINESS_KEY).agg(
         F.count(F.lit(1)).alias("_rows"),
+        # The least and the greatest value tell whether there are several, without a copy of the rows for each attribute.
         *[
-            (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"_d_{c}")
+            ((F.count(c) > 0) & ((F.min(c) != F.max(c)) | (F.count(c) < F.count(F.lit(1))))).alias(f"_d_{c}")
             for c in FROZEN_COLUMNS
         ],
     )
@@ -318,8 +319,8 @@ def frozen_attribute_conflicts(raw: DataFrame) -> DataFrame:
             x
             for c in FROZEN_COLUMNS
             for x in (
-                F.count_if(F.col(f"_d_{c}") >= 2).alias(f"_k_{c}"),
-                F.coalesce(F.sum(F.when(F.col(f"_d_{c}") >= 2, F.col("_rows"))), F.lit(0)).alias(f"_r_{c}"),
+                F.count_if(f"_d_{c}").alias(f"_k_{c}"),
+                F.coalesce(F.sum(F.when(F.col(f"_d_{c}"), F.col("_rows"))), F.lit(0)).alias(f"_r_{c}"),
             )
         ]
     )
