@@ -67,12 +67,15 @@ def staging_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _dimension_job(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        wh = initial_load(spark, tables_dir)
+        wh = Warehouse(spark, new_warehouse_root(spark))
+        wh.seed(_path(tables_dir, "payroll_raw"), {name: _path(tables_dir, name)}, None)
+        wh.stage()
+        wh.load_dimension(name)
         _, id_col, _ = DIMENSIONS[name]
         return wh.dim(name).orderBy(id_col)
 
     job.__name__ = f"{name}_load_job"
-    job.__doc__ = f"The {name} dimension after loading the staged history onto the given star."
+    job.__doc__ = f"The given {name} dimension, extended by the staged history."
     return job
 
 

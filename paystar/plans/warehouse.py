@@ -507,6 +507,43 @@ class Warehouse:
 
     # -- star layer -----------------------------------------------------------------------
 
+    def _star_delta(self) -> DataFrame:
+        """The staged rows that the next star load takes."""
+        if self._state.get("steps_part"):
+            return self.spark.read.parquet(self._state["steps_part"])
+        return self.staging().where(F.col("raw_id") > F.lit(self._state["final_mark"]))
+
+    def _write_dimensions(self, names: list[str], delta: DataFrame) -> tuple[dict[str, str], dict[str, int]]:
+        """Write the named dimensions as ``delta`` extends them; returns all dimension folders and highest ids."""
+        dim_dirs, max_ids = dict(self._state["dims"]), dict(self._state.get("max_ids", {}))
+
+        def load_one(name: str) -> tuple[str, str | None, int]:
+            table, added = ST.DIMENSION_LOADS[name](delta, self.dim(name), max_ids.get(name))
+            if added == 0 and name != "dim_employee" and name in dim_dirs:
+                return name, None, 0
+            folder = self._new_dir(name)
+            table.write.parquet(folder)
+            return name, folder, added
+
+        # the dimension loads are independent Spark jobs; submit them together
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for name, folder, added in list(pool.map(load_one, names)):
+                if folder is not None:
+                    dim_dirs[name] = folder
+                    max_ids[name] = max_ids.get(name, 0) + added
+        return dim_dirs, max_ids
+
+    def load_dimension(self, name: str) -> None:
+        """Extend one dimension by the staged rows that the next star load takes.
+
+        The final mark stays, so that star load still takes these rows, for the fact and the other dimensions.  It adds
+        people without a start date once more, as every load does."""
+        try:
+            dim_dirs, max_ids = self._write_dimensions([name], self._star_delta())
+            self._commit(name, dims=dim_dirs, max_ids=max_ids)
+        finally:
+            release_numbered()
+
     def load_star(self, loaded_at: dt.datetime | None = None) -> int:
         """Load the five dimensions, then the fact, from staged rows above the final mark.
 
@@ -519,35 +556,14 @@ class Warehouse:
         if st["stg_mark"] == st["star_input_mark"]:
             return 0
         loaded_at = loaded_at or _now()
-        if st.get("steps_part"):
-            delta = self.spark.read.parquet(st["steps_part"])
-        else:
-            delta = self.staging().where(F.col("raw_id") > F.lit(st["final_mark"]))
-        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+        delta = self._star_delta().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             guard = ST.complete_rows(delta).agg(
                 F.max("raw_id").alias("mark"),
                 F.collect_set("fiscal_year").alias("years"),  # distinct fiscal years: a few
             ).first()
             years = sorted(int(y) for y in (guard["years"] or []))
-            max_ids = dict(st.get("max_ids", {}))
-            current = self.dims()
-            dim_dirs = dict(st["dims"])
-
-            def load_one(name: str) -> tuple[str, str | None, int]:
-                table, added = ST.DIMENSION_LOADS[name](delta, current[name], max_ids.get(name))
-                if added == 0 and name != "dim_employee" and name in dim_dirs:
-                    return name, None, 0
-                folder = self._new_dir(name)
-                table.write.parquet(folder)
-                return name, folder, added
-
-            # the five dimension loads are independent Spark jobs; submit them together
-            with ThreadPoolExecutor(max_workers=len(DIM_NAMES)) as pool:
-                for name, folder, added in pool.map(load_one, DIM_NAMES):
-                    if folder is not None:
-                        dim_dirs[name] = folder
-                        max_ids[name] = max_ids.get(name, 0) + added
+            dim_dirs, max_ids = self._write_dimensions(DIM_NAMES, delta)
             self._checkpoint("star:dims")
             written = {n: conform(self.spark.read.parquet(d), DIMENSIONS[n][0]) for n, d in dim_dirs.items()}
             added_rows, count = ST.new_fact_rows(
