@@ -250,6 +250,8 @@ def stage_records(
 
 def in_runs(rows: DataFrame, limits: list[int]) -> DataFrame:
     """Add ``load_run``: the place in ``limits`` (ascending, the highest raw id of each run) of the run that ``raw_id`` is in."""
+    if not limits:
+        return rows.withColumn("load_run", F.lit(0))
     splits = [float("-inf"), *[limit + 0.5 for limit in limits], float("inf")]
     found = Bucketizer(splits=splits, inputCol="raw_id", outputCol="load_run", handleInvalid="keep").transform(rows)
     return found.withColumn("load_run", F.col("load_run").cast("int"))

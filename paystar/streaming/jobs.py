@@ -13,13 +13,14 @@ import os
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from paystar.functions import cleaning as C
 from paystar.operators import landing as L
+from paystar.operators.staging import in_runs
 from paystar.plans.warehouse import DIM_NAMES, Warehouse, new_warehouse_root
 from paystar.plans.reports import agency_compensation
 from paystar.schemas import RAW_FIELDS, REQUIRED_FIELDS
@@ -86,12 +87,28 @@ def landing_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 _REPORT_KEYS = ["date_id", "agency_id"]
 
 
+_REPORT_TOTALS = {
+    "employee_count": "bigint",
+    "total_base_salary": "decimal(24,2)",
+    "total_ot_paid": "decimal(24,2)",
+    "total_compensation": "decimal(24,2)",
+}
+
+
+def _current_totals(report: DataFrame) -> DataFrame:
+    """The totals of each group after the last load run that changed it."""
+    last = report.groupBy(*_REPORT_KEYS).agg(F.max_by(F.struct(*_REPORT_TOTALS), "load_run").alias("_t"))
+    return last.select(*_REPORT_KEYS, "_t.*")
+
+
 def fold_agency_compensation(wh: Warehouse) -> None:
     """Fold fact rows committed since the last fold into the report's running totals.
 
     Facts are insert-only, so adding the new rows' counts and sums to the stored totals
     keeps the report exact without recomputing it.  The totals are per (date id, agency id),
-    which are stable; names are attached when the report is read.
+    which are stable; names are attached when the report is read.  Each load run adds the new
+    totals of the groups that it changed, with its number in ``load_run``, even if several
+    runs were committed together.
     """
     st = wh.state
     report = st.get("reports", {}).get("agency_compensation", {"folder": None, "parts": 0})
@@ -99,21 +116,18 @@ def fold_agency_compensation(wh: Warehouse) -> None:
     if not new_parts:
         return
     spark = wh.spark
-    added = wh.fact_rows(new_parts)
-    partial = added.groupBy(*_REPORT_KEYS).agg(
+    added = in_runs(wh.fact_rows(new_parts), wh.landed_marks())
+    partial = added.groupBy(*_REPORT_KEYS, F.coalesce("load_run", F.lit(-1)).alias("load_run")).agg(
         F.count(F.lit(1)).alias("employee_count"),
         F.sum("base_salary").alias("total_base_salary"),
         F.sum("total_ot_paid").alias("total_ot_paid"),
         F.sum("total_compensation").alias("total_compensation"),
     )
     if report["folder"]:
-        partial = spark.read.parquet(report["folder"]).unionByName(partial)
-    totals = partial.groupBy(*_REPORT_KEYS).agg(
-        F.sum("employee_count").cast("bigint").alias("employee_count"),
-        F.sum("total_base_salary").cast("decimal(24,2)").alias("total_base_salary"),
-        F.sum("total_ot_paid").cast("decimal(24,2)").alias("total_ot_paid"),
-        F.sum("total_compensation").cast("decimal(24,2)").alias("total_compensation"),
-    )
+        partial = _current_totals(spark.read.parquet(report["folder"])).withColumn("load_run", F.lit(-1)).unionByName(partial)
+    # A group has at most one row for each run, so these windows are small.
+    so_far = Window.partitionBy(*_REPORT_KEYS).orderBy("load_run")
+    totals = partial.select(*_REPORT_KEYS, "load_run", *[F.sum(c).over(so_far).cast(t).alias(c) for c, t in _REPORT_TOTALS.items()])
     folder = wh._new_dir("report_agency_compensation")
     totals.write.parquet(folder)
     reports = dict(st.get("reports", {}))
@@ -126,7 +140,7 @@ def read_agency_compensation(wh: Warehouse) -> DataFrame:
     report = wh.state.get("reports", {}).get("agency_compensation")
     if not report:
         return agency_compensation(wh.fact(), wh.dim("dim_agency"), wh.dim("dim_date"))
-    totals = wh.spark.read.parquet(report["folder"])
+    totals = _current_totals(wh.spark.read.parquet(report["folder"]))
     named = totals.join(wh.dim("dim_agency").select("agency_id", "agency_name"), "agency_id").join(
         wh.dim("dim_date").select("date_id", "fiscal_year"), "date_id"
     )

@@ -11,6 +11,7 @@ from golden import HEADER, body, drops
 from paystar.plans import loads
 from paystar.plans.warehouse import DIM_NAMES, LoadInterrupted, Warehouse
 from paystar.session import fresh_dir
+from paystar.streaming.jobs import fold_agency_compensation, read_agency_compensation
 
 FILES = 6
 
@@ -73,3 +74,14 @@ def test_the_resumed_load_reaches_every_stop(spark, sf0001):
     for stop in loads.RESUME_STOPS:
         with pytest.raises(LoadInterrupted):
             loads.warehouse_load(spark, sf0001, root=root, stop_at=stop)
+
+
+def test_the_maintained_report_has_the_totals_after_each_run(spark):
+    line = "2020,PARKS,DOE,ANN,,01/02/2010,BRONX,AIDE,ACTIVE,$9.00,per Day,1,$9.00,0,,"
+    files = [(f"f{i}.csv", dt.datetime(2025, 1, 1 + i), f"{HEADER}\n{line.replace('DOE', name)}\n") for i, name in enumerate(["DOE", "ROE", "POE"])]
+    wh = Warehouse(spark, fresh_dir(spark, "report-runs"))
+    wh.after_star = fold_agency_compensation
+    wh.run_file(drops(spark, *files))
+    report = spark.read.parquet(wh.state["reports"]["agency_compensation"]["folder"])
+    assert sorted((r["load_run"], r["employee_count"]) for r in report.collect()) == [(0, 1), (1, 2), (2, 3)]
+    assert [r["employee_count"] for r in read_agency_compensation(wh).collect()] == [3]
