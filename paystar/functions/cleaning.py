@@ -48,10 +48,14 @@ def title_case(c) -> Column:
     A word starts after any non-alphanumeric character, so ``HRA/DEPT`` becomes
     ``Hra/Dept`` and ``CHILDREN'S`` becomes ``Children'S``.  Blank stays ``''``.
     Spark's own ``initcap`` only starts words after spaces, so the text is cut after
-    every non-alphanumeric character and each piece is capitalised on its own.
+    every non-alphanumeric character and each piece is capitalised on its own.  Texts of
+    ASCII letters, digits and spaces alone, which most are, need no cut.
     """
-    pieces = F.split(F.trim(_col(c)), _WORD_BREAK)
-    return F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
+    text = F.trim(_col(c))
+    pieces = F.split(text, _WORD_BREAK)
+    return F.when(text.rlike(r"^[A-Za-z0-9 ]*+\z"), F.initcap(text)).otherwise(
+        F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
+    )
 
 
 def require_typed(source, typed, what: str) -> Column:

@@ -159,18 +159,18 @@ def resolve_keys(delta: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Attach the five surrogate ids by inner equi-joins; a NULL or unknown value drops the row.
 
     The four fixed-size dimensions are small join sides that Spark broadcasts by their size;
-    the employee dimension grows with the data and joins by shuffle on the person key.
+    the employee dimension grows with the data and joins by shuffle on the person key.  It
+    comes last, when ids have taken the place of the long names.
     """
     emp = dims["dim_employee"].select("employee_id", *PERSON)
-    out = delta.join(emp, on=PERSON, how="inner")
-    out = out.join(dims["dim_agency"].select("agency_id", "agency_name"), "agency_name")
+    out = delta.join(dims["dim_agency"].select("agency_id", "agency_name"), "agency_name")
     out = out.join(dims["dim_title"].select("title_id", "title_description"), "title_description")
     out = out.join(
         dims["dim_location"].select("location_id", "work_location_boro"),
         "work_location_boro",
     )
     out = out.join(dims["dim_date"].select("date_id", "fiscal_year"), "fiscal_year")
-    return out
+    return out.join(emp, on=PERSON, how="inner")
 
 
 def new_fact_rows(
@@ -226,7 +226,8 @@ def final_mark(delta: DataFrame, previous: int) -> int:
 def natural_fact(fact: DataFrame, dims: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """The fact with natural attributes in place of ids (inner joins; unmatched ids drop), and its ``keep`` columns."""
     emp = dims["dim_employee"].select("employee_id", *PERSON)
-    out = fact.drop("fiscal_year").join(
+    # Employees are joined by shuffle, so they come first, before ids are replaced by long names.
+    out = fact.drop("fiscal_year").join(emp, "employee_id").join(
         dims["dim_date"].select("date_id", "fiscal_year"), "date_id"
     )
     out = out.join(dims["dim_agency"].select("agency_id", "agency_name"), "agency_id")
@@ -235,7 +236,6 @@ def natural_fact(fact: DataFrame, dims: dict[str, DataFrame], keep: tuple[str, .
         dims["dim_location"].select("location_id", "work_location_boro"),
         "location_id",
     )
-    out = out.join(emp, "employee_id")
     return out.select(*NATURAL_FACT_COLUMNS, *keep)
 
 
