@@ -258,3 +258,17 @@ def test_empty_tables(spark, docs):
 def test_jobs_judge_every_document(spark, sf0001, job):
     documents = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     assert job(spark, sf0001).select("doc_id").distinct().count() == documents.count()
+
+
+def test_similar_sets_meet_whatever_the_frequencies_say():
+    """The counts of frequent shingles only choose where sets are looked up; no choice may lose a pair."""
+    rng = np.random.default_rng(5)
+    for size in [*range(1, 30), 60, 200, 700]:
+        for levels in (lambda x: np.zeros(len(x), np.uint8), lambda x: (x >> np.uint64(40)).astype(np.uint8) % 20):
+            for _ in range(20):
+                one = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+                changed = int(rng.integers(0, size // 7 + 1))  # so many replaced shingles keep the similarity at 0.75 or more
+                two = np.unique(np.concatenate((one[rng.permutation(size)[changed:]], rng.integers(0, 2**64, changed, dtype=np.uint64))))
+                shared = len(np.intersect1d(one, two))
+                assert 100 * shared >= 75 * (len(one) + len(two) - shared)
+                assert len(np.intersect1d(near_duplicates.signatures(one, levels(one)), near_duplicates.signatures(two, levels(two))))
