@@ -344,9 +344,9 @@ def full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_warehouse_load(wh, _path(tables_dir, "payroll_raw"), None, None, t.payroll_drops).natural_fact()
 
 
-# Where the resumed load stops, in the order in which these points are reached: inside the first star load, before the mark of
-# the landed deliveries, after landing, and before the marks of their staging and star.
-RESUME_STOPS = ["star:dims", "raw:written", "run:landed", "stg:written", "star:fact"]
+# Where the resumed load stops, in the order in which these points are reached: before the mark of the landed deliveries, after
+# landing, before the mark of staging, inside the star load and before its mark.
+RESUME_STOPS = ["raw:written", "run:landed", "stg:written", "star:dims", "star:fact"]
 
 
 def load_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:

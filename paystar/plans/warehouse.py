@@ -181,12 +181,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*self._state["ledger_parts"])
 
-    def landed_marks(self) -> list[int]:
-        """The raw mark after each landed delivery, in landing order (one row per file)."""
+    def run_limits(self) -> list[int]:
+        """The highest raw id of each load run with records, in order: a run for what was landed before the first delivery,
+        if anything was, then one for each landed delivery."""
         if not self._state["ledger_parts"]:
             return []
-        marks = self.landed_files().select("raw_mark")
-        return sorted({int(r[0]) for r in marks.where(F.col("raw_mark").isNotNull()).collect()})
+        after = self.landed_files().where(F.col("raw_mark").isNotNull()).select("raw_mark", "row_count").collect()  # one row per file
+        return sorted({mark for r in after for mark in (r["raw_mark"] - r["row_count"], r["raw_mark"]) if mark > 0})
 
     def fact(self) -> DataFrame:
         return self._read_parts(self._state["fact_parts"], FACT_SCHEMA, "fact")
@@ -622,7 +623,7 @@ class Warehouse:
 
     def catch_up(self) -> None:
         """Finish every load run whose input is landed: a run for each landed delivery, in
-        landing order, then one for anything landed without a ledger entry (such as a seeded
+        landing order, and one for anything landed without a ledger entry (such as a seeded
         history).  Runs already recorded in the log are skipped; the others are staged and
         loaded together, with the result of one after the other.
 
@@ -631,7 +632,7 @@ class Warehouse:
         self.load_star()
         if self.after_star is not None:
             self.after_star(self)
-        limits = {*self.landed_marks(), self._state["raw_mark"]}
+        limits = {*self.run_limits(), self._state["raw_mark"]}
         self._load_runs(sorted(m for m in limits if m > self._state["stg_input_mark"]))
 
     def _load_runs(self, limits: list[int]) -> None:
@@ -670,13 +671,12 @@ def run_warehouse_load(
     Landing depends only on the file ledger and the raw mark, so all deliveries land in
     one pass with the same ids, outcomes and ledger that landing them one by one gives.
     The results of staging and the star depend on the order of runs, so their rows carry the
-    number of their run; that lets all runs share the same few jobs, however many there are.
+    number of their run; that lets all runs, also that of the history, share the same few jobs.
 
     Safe to rerun on the same warehouse: finished runs are recognised from the log, a
     delivered file already in the ledger is skipped, and a stopped layer is redone.
     """
     wh.seed(raw, dims, fact)
-    wh.catch_up()
     wh.land(drops)
     wh._checkpoint("run:landed")
     wh.catch_up()

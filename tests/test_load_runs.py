@@ -8,8 +8,9 @@ import random
 import pytest
 
 from golden import HEADER, body, drops
+from paystar.operators import landing as L
 from paystar.plans import loads
-from paystar.plans.warehouse import DIM_NAMES, LoadInterrupted, Warehouse
+from paystar.plans.warehouse import DIM_NAMES, LoadInterrupted, Warehouse, run_warehouse_load
 from paystar.session import fresh_dir
 from paystar.streaming.jobs import fold_agency_compensation, read_agency_compensation
 
@@ -59,6 +60,19 @@ def test_runs_loaded_together_equal_runs_in_a_row(spark, seed):
     assert together.state["seq"] == commits + 3  # one commit for each layer, not for each delivery
 
 
+def test_the_history_is_loaded_together_with_the_deliveries(spark):
+    files = _files(3)
+    landed = L.landed_records(drops(spark, files[0]), L.file_outcomes(drops(spark, files[0]), None, 0), dt.datetime(2025, 1, 1))
+    apart, together = (Warehouse(spark, fresh_dir(spark, "history"), batch_size=3) for _ in range(2))
+    apart.seed(landed, None, None)
+    apart.catch_up()
+    for file in files[1:]:
+        apart.run_file(drops(spark, file))
+    run_warehouse_load(together, landed, None, None, drops(spark, *files[1:]))
+    assert _contents(together) == _contents(apart)
+    assert together.state["seq"] == 4  # the seed and one commit for each layer
+
+
 def test_a_delivery_that_cannot_be_staged_stops_only_what_follows(spark):
     good = "2020,PARKS,DOE,ANN,,01/02/2010,BRONX,AIDE,ACTIVE,$9.00,per Day,1,$9.00,0,,"
     texts = [good, good.replace("DOE", "ROE"), good.replace(",1,", ",many,"), good.replace("DOE", "POE")]
