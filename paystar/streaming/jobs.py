@@ -44,30 +44,29 @@ def run_landing_stream(wh: Warehouse, drops: DataFrame, checkpoint: str, after_r
     A micro-batch's deliveries land together in order of modification time, then name
     (the file source hands out older files first, so the overall order is the delivery
     order); staging and the star then run once per landed file.  A replayed micro-batch
-    finds its files in the ledger and only finishes runs the log does not record.
+    finds its files in the ledger and only finishes runs the log does not record.  Runs that
+    were landed before, such as a seeded history, are loaded with the first deliveries.
     ``after_run(wh)`` is called after each star load and whenever loading starts, so that
     what it maintains also catches up with a star load whose attempt stopped before the call.
     """
     wh.after_star = after_run
-    wh.catch_up()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            wh.catch_up()  # finish runs a previous attempt left part way
             wh.land(batch)
-            wh.catch_up()
+            wh.catch_up()  # also finishes runs a previous attempt left part way
         finally:
             batch.unpersist()
 
     _run_available(drops, handle, checkpoint)
+    wh.catch_up()  # what was landed before, if no delivery arrived
 
 
 def _seeded(spark: SparkSession, tables_dir: str, prefix: str) -> Warehouse:
     wh = Warehouse(spark, new_warehouse_root(spark, prefix))
     dims = {n: os.path.join(tables_dir, f"{n}.parquet") for n in DIM_NAMES}
     wh.seed(os.path.join(tables_dir, "payroll_raw.parquet"), dims, read_table(spark, tables_dir, "fact_payroll"))
-    wh.catch_up()
     return wh
 
 
@@ -116,7 +115,7 @@ def fold_agency_compensation(wh: Warehouse) -> None:
     if not new_parts:
         return
     spark = wh.spark
-    added = in_runs(wh.fact_rows(new_parts), wh.landed_marks())
+    added = in_runs(wh.fact_rows(new_parts), wh.run_limits())
     partial = added.groupBy(*_REPORT_KEYS, F.coalesce("load_run", F.lit(-1)).alias("load_run")).agg(
         F.count(F.lit(1)).alias("employee_count"),
         F.sum("base_salary").alias("total_base_salary"),
@@ -159,7 +158,6 @@ def read_agency_compensation(wh: Warehouse) -> DataFrame:
 def agency_compensation_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the agency compensation report current after every load run of the stream."""
     wh = _seeded(spark, tables_dir, "stream-report")
-    fold_agency_compensation(wh)
     run_landing_stream(
         wh, _drops_stream(spark, tables_dir), wh.stream_checkpoint("landing"), after_run=fold_agency_compensation
     )
