@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_ROWS_PER_TASK = 100_000  # of numbered rows, so that small loads write few files
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 # Inputs persisted by assign_ids, released once their numbered rows are written.
@@ -43,7 +45,7 @@ def assign_ids(df: DataFrame, id_col: str, after: int) -> tuple[DataFrame, int]:
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
     local_row = F.col("_row") - F.shiftleft(F.col("_pid").cast("bigint"), _ROW_BITS)
     numbered = tagged.withColumn(id_col, F.lit(after + 1).cast("bigint") + offset + local_row)
-    return numbered.drop("_pid", "_row"), running
+    return numbered.drop("_pid", "_row").coalesce(running // _ROWS_PER_TASK + 1), running
 
 
 def release_numbered() -> None:

@@ -27,6 +27,7 @@ from paystar.schemas import (
     DEFAULT_BATCH_SIZE,
     FROZEN_COLUMNS,
     LENGTH_LIMITS,
+    PERSON,
     REQUIRED_FIELDS,
     STAGING_COLUMNS,
     UPDATED_COLUMNS,
@@ -44,8 +45,6 @@ TYPED_FIELDS = [
     "total_other_pay",
 ]
 
-_NON_KEY = [c for c in STAGING_COLUMNS if c not in BUSINESS_KEY and c not in ("raw_id", "stg_loaded_at")]
-
 
 def has_required_fields() -> Column:
     """True when year, first name, last name and title are all present and not blank (on
@@ -81,6 +80,11 @@ def _text(c: str) -> Column:
     return C.money_text(c) if c in MONEY_FIELDS else C.blank_to_null(c)
 
 
+def year_of_record() -> Column:
+    """The fiscal year that a raw record is staged under; NULL if it cannot be typed."""
+    return C.parse_year("fiscal_year", strict=False)
+
+
 _WHAT = {
     "fiscal_year": "fiscal year",
     "agency_start_date": "date",
@@ -182,40 +186,47 @@ def batch_number(mark: int | Column, batch_size: int) -> Column:
     return F.floor((F.col("raw_id") - F.lit(mark) - F.lit(1)) / F.lit(batch_size)).cast("bigint")
 
 
-def batch_winners(
-    cleaned: DataFrame, mark: int | Column, batch_size: int, check_lengths: bool = True, apart: tuple[str, ...] = ()
-) -> DataFrame:
-    """Per business key and batch, the record with the highest raw id (NULL keys together).
+def _latest_rows(records: DataFrame, loaded_at: dt.datetime, check_lengths: bool, apart: tuple[str, ...] = ()) -> DataFrame:
+    """Of cleaned records with their ``load_run`` and ``_batch``, the staging row that each run leaves of a business key.
 
-    The input is hash-partitioned on the business key once; this aggregation and the
-    merge across batches in :func:`stage_records` both reuse that partitioning, so the
-    load shuffles the cleaned records exactly once.  Length limits are checked on the
-    winners; for key columns every row of a group holds the winner's value, so they are
-    checked before the shuffle, which keeps the key columns (and the partitioning) intact.
+    Runs and batches follow the raw ids, so a single sort by raw id tells where each of them ends: a batch keeps the last
+    record of a key, a complete key the last record of the run with the frozen columns of its first batch, and a key with
+    a NULL one row per batch.  ``next_run`` is the run that replaces the row, if any does.  Length limits concern the rows
+    that win their batch.
     """
-    key_limits = {c: n for c, n in LENGTH_LIMITS.items() if c in BUSINESS_KEY}
+    keys = Window.partitionBy(*BUSINESS_KEY, *apart).orderBy("raw_id")
+    step = F.struct("load_run", "_batch")
+    rows = records.select("*", F.lead(step).over(keys).alias("_next")).withColumn("_wins", ~step.eqNullSafe(F.col("_next")))
     if check_lengths:
-        cleaned = cleaned.select(
-            *[C.limit_length(c, key_limits[c], c).alias(c) if c in key_limits else F.col(c) for c in cleaned.columns]
-        )
-    keyed = cleaned.withColumn("_batch", batch_number(mark, batch_size)).repartition(*BUSINESS_KEY)
-    winners = keyed.groupBy(*BUSINESS_KEY, *apart, "_batch").agg(
-        F.max_by(F.struct("raw_id", *_NON_KEY), "raw_id").alias("_w")
-    )
-    other_limits = {c: n for c, n in LENGTH_LIMITS.items() if c not in BUSINESS_KEY}
-    values = [
-        C.limit_length(F.col(f"_w.{c}"), other_limits[c], c).alias(c)
-        if check_lengths and c in other_limits
-        else F.col(f"_w.{c}").alias(c)
-        for c in ["raw_id"] + _NON_KEY
-    ]
-    return winners.select(*BUSINESS_KEY, *apart, "_batch", *values)
+        limits = {c: n for c, n in LENGTH_LIMITS.items() if c not in BUSINESS_KEY}
+        checked = {c: F.when(F.col("_wins"), C.limit_length(c, n, c)).otherwise(F.col(c)).alias(c) for c, n in limits.items()}
+        rows = rows.select(*[checked.get(c, F.col(c)) for c in rows.columns])
+    whole = F.col("agency_name").isNotNull() & F.col("agency_start_date").isNotNull()
+    first = F.first(F.when(F.col("_wins"), F.struct(*FROZEN_COLUMNS)), ignorenulls=True)
+    rows = rows.select("*", first.over(keys.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_f"))
+    next_run = F.col("_next.load_run")
+    rows = rows.where(F.when(whole, ~F.col("load_run").eqNullSafe(next_run)).otherwise(F.col("_wins")))
+    kept = {c: F.when(whole, F.col(f"_f.{c}")).otherwise(F.col(c)).alias(c) for c in FROZEN_COLUMNS}
+    kept["stg_loaded_at"] = F.lit(loaded_at).cast("timestamp_ntz").alias("stg_loaded_at")
+    return rows.select("load_run", F.when(whole, next_run).alias("next_run"), *apart, *[kept.get(c, F.col(c)) for c in STAGING_COLUMNS])
+
+
+def _by_person(raw_delta: DataFrame, strict: bool, apart: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned records, with those of a person, and so of a business key, in one task.
+
+    This is the only shuffle of staging.  The lengths of key columns are checked before it, which keeps the partitioning known.
+    """
+    cleaned = clean_records(raw_delta, strict, apart)
+    if strict:
+        limits = {c: n for c, n in LENGTH_LIMITS.items() if c in BUSINESS_KEY}
+        cleaned = cleaned.select(*[C.limit_length(c, limits[c], c).alias(c) if c in limits else F.col(c) for c in cleaned.columns])
+    return cleaned.repartition(*PERSON)
 
 
 def stage_records(
     raw_delta: DataFrame,
     loaded_at: dt.datetime,
-    mark: int | Column = 0,
+    mark: int = 0,
     batch_size: int = DEFAULT_BATCH_SIZE,
     strict: bool = True,
     apart: tuple[str, ...] = (),
@@ -224,28 +235,10 @@ def stage_records(
 
     A value that cannot be typed, or a winning text over its length limit, fails the job.
     Records that differ in the columns ``apart`` are staged as if each group came alone, in
-    one pass over all of them; the rows keep these columns, and ``mark`` may depend on them.
+    one pass over all of them; the rows keep these columns.
     """
-    winners = batch_winners(clean_records(raw_delta, strict, apart), mark, batch_size, strict, apart)
-    null_key = F.col("agency_name").isNull() | F.col("agency_start_date").isNull()
-    grouped = winners.withColumn("_grp", F.when(null_key, F.col("_batch")))
-    merged = grouped.groupBy(*BUSINESS_KEY, *apart, "_grp").agg(
-        F.max_by(F.struct(*UPDATED_COLUMNS), "raw_id").alias("_u"),
-        F.min_by(F.struct(*FROZEN_COLUMNS), "_batch").alias("_f"),
-    )
-    return merged.select(
-        *apart,
-        *[
-            F.col(f"_u.{c}").alias(c)
-            if c in UPDATED_COLUMNS
-            else F.col(f"_f.{c}").alias(c)
-            if c in FROZEN_COLUMNS
-            else F.lit(loaded_at).cast("timestamp_ntz").alias(c)
-            if c == "stg_loaded_at"
-            else F.col(c)
-            for c in STAGING_COLUMNS
-        ]
-    )
+    records = _by_person(raw_delta, strict, apart).withColumn("load_run", F.lit(0)).withColumn("_batch", batch_number(mark, batch_size))
+    return _latest_rows(records, loaded_at, strict, apart).select(*apart, *STAGING_COLUMNS)
 
 
 def in_runs(rows: DataFrame, limits: list[int]) -> DataFrame:
@@ -266,17 +259,14 @@ def stage_runs(
     every ``load_run`` that holds it, always with the frozen columns of the first; ``next_run`` is the run that replaces
     the row, if any does.  ``carried`` are staged rows from before the first run, which get run -1.
     """
+    records = in_runs(_by_person(raw_delta, strict=True), limits)
     mark = F.element_at(F.array(*[F.lit(m).cast("bigint") for m in marks]), F.col("load_run") + 1)
-    rows = stage_records(in_runs(raw_delta, limits), loaded_at, mark, batch_size, apart=("load_run",))
+    records = records.withColumn("_batch", batch_number(mark, batch_size))
     if carried is not None:
-        rows = rows.unionByName(carried.select(F.lit(-1).alias("load_run"), *STAGING_COLUMNS))
-    # A row with a NULL in its key is never replaced.
-    alone = F.when(F.col("agency_name").isNull() | F.col("agency_start_date").isNull(), F.col("raw_id"))
-    runs = Window.partitionBy(*BUSINESS_KEY, alone).orderBy("load_run")
-    rows = rows.select("*", F.lead("load_run").over(runs).alias("next_run"), F.first(F.struct(*FROZEN_COLUMNS)).over(runs).alias("_f"))
-    return rows.select(
-        "load_run", "next_run", *[F.col(f"_f.{c}").alias(c) if c in FROZEN_COLUMNS else F.col(c) for c in STAGING_COLUMNS]
-    )
+        # Staged rows are final, so each has a batch of its own.
+        earlier = carried.withColumn("load_run", F.lit(-1)).withColumn("_batch", F.col("raw_id"))
+        records = records.unionByName(earlier.select(*records.columns))
+    return _latest_rows(records, loaded_at, check_lengths=True)
 
 
 def keep_frozen(rows: DataFrame, existing: DataFrame) -> DataFrame:

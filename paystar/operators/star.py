@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import total_compensation
 from paystar.operators.keys import assign_ids, insert_if_absent, max_id
 from paystar.schemas import (
     BUSINESS_KEY,
+    DIMENSIONS,
     DIM_AGENCY_SCHEMA,
     DIM_DATE_SCHEMA,
     DIM_EMPLOYEE_SCHEMA,
@@ -27,10 +28,9 @@ from paystar.schemas import (
     FACT_SCHEMA,
     MEASURES,
     NATURAL_FACT_COLUMNS,
+    PERSON,
 )
 
-PERSON = ["first_name", "last_name", "agency_start_date"]
-
 
 def _extend(
     dim: DataFrame, new_rows: DataFrame, id_col: str, key: list[str], columns: list[str], after: int | None
@@ -129,13 +129,14 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None
     return known.select(*cols).unionByName(numbered.select(*cols)), added
 
 
+def is_complete() -> Column:
+    """True for staged rows that may become facts: year, base salary and gross pay present."""
+    return F.col("fiscal_year").isNotNull() & F.col("base_salary").isNotNull() & F.col("regular_gross_paid").isNotNull()
+
+
 def complete_rows(delta: DataFrame) -> DataFrame:
-    """Staged rows that may become facts: year, base salary and gross pay present."""
-    return delta.where(
-        F.col("fiscal_year").isNotNull()
-        & F.col("base_salary").isNotNull()
-        & F.col("regular_gross_paid").isNotNull()
-    )
+    """Staged rows that may become facts, see :func:`is_complete`."""
+    return delta.where(is_complete())
 
 
 def with_last_run(rows: DataFrame, marks: dict[int, int], runs: int) -> DataFrame:
@@ -155,24 +156,6 @@ def with_last_run(rows: DataFrame, marks: dict[int, int], runs: int) -> DataFram
     return rows.where("load_run <= last_run").drop("next_run")
 
 
-def resolve_keys(delta: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Attach the five surrogate ids by inner equi-joins; a NULL or unknown value drops the row.
-
-    The four fixed-size dimensions are small join sides that Spark broadcasts by their size;
-    the employee dimension grows with the data and joins by shuffle on the person key.  It
-    comes last, when ids have taken the place of the long names.
-    """
-    emp = dims["dim_employee"].select("employee_id", *PERSON)
-    out = delta.join(dims["dim_agency"].select("agency_id", "agency_name"), "agency_name")
-    out = out.join(dims["dim_title"].select("title_id", "title_description"), "title_description")
-    out = out.join(
-        dims["dim_location"].select("location_id", "work_location_boro"),
-        "work_location_boro",
-    )
-    out = out.join(dims["dim_date"].select("date_id", "fiscal_year"), "fiscal_year")
-    return out.join(emp, on=PERSON, how="inner")
-
-
 def new_fact_rows(
     delta: DataFrame,
     dims: dict[str, DataFrame],
@@ -183,35 +166,24 @@ def new_fact_rows(
 ) -> tuple[DataFrame, int]:
     """Fact rows to append for a staging delta: complete, resolved, and of an unseen grain.
 
-    A grain already in the fact keeps its existing row (facts are insert-only); within the
-    delta the lowest raw id takes a grain.  Only the fact years the delta touches are read,
-    which prunes the fact's year partitions.  Returns the rows (with the staged ``raw_id``)
-    and their number.
+    The surrogate ids are attached by inner equi-joins, so a NULL or unknown value drops the row.  A grain already in the
+    fact keeps its existing row (facts are insert-only); within the delta the lowest raw id takes a grain.  The four small
+    dimensions are broadcast by their size.  People take the place of employee ids in the grain until the employees are
+    joined, so a delta that is partitioned by person is not shuffled up to there.  Only the fact years the delta touches
+    are read, which prunes the fact's year partitions.  Returns the rows (with the staged ``raw_id``) and their number.
     """
-    resolved = resolve_keys(complete_rows(delta), dims).withColumn(
-        "total_compensation", total_compensation()
-    )
-    measures = [
-        "raw_id",
-        "location_id",
-        "date_id",
-        "base_salary",
-        "regular_hours",
-        "regular_gross_paid",
-        "ot_hours",
-        "total_ot_paid",
-        "total_other_pay",
-        "total_compensation",
-    ]
-    first = (
-        resolved.groupBy(*FACT_GRAIN)
-        .agg(F.min_by(F.struct(*measures), "raw_id").alias("_m"))
-        .select(*FACT_GRAIN, *[F.col(f"_m.{c}").alias(c) for c in measures])
-    )
+    rows = complete_rows(delta).withColumn("total_compensation", total_compensation())
+    for name in ("dim_agency", "dim_title", "dim_location", "dim_date"):
+        _, id_col, (key, *_) = DIMENSIONS[name]
+        rows = rows.join(dims[name].select(id_col, key), key)
+    measures = ["raw_id", "location_id", "date_id", *MEASURES, "total_compensation"]
+    grain = [*PERSON, *[c for c in FACT_GRAIN if c != "employee_id"]]
+    first = rows.groupBy(*grain).agg(F.min_by(F.struct(*measures), "raw_id").alias("_m"))
+    resolved = first.join(dims["dim_employee"].select("employee_id", *PERSON), PERSON).select(*FACT_GRAIN, "_m.*")
     if years is None:
         years = [r[0] for r in delta.select("fiscal_year").where("fiscal_year is not null").distinct().collect()]
     existing = fact.where(F.col("fiscal_year").isin(years)).select(*FACT_GRAIN)
-    fresh = first.join(existing, on=FACT_GRAIN, how="left_anti")
+    fresh = resolved.join(existing, on=FACT_GRAIN, how="left_anti")
     numbered, added = assign_ids(fresh, "payroll_id", max_id(fact, "payroll_id") if after is None else after)
     numbered = numbered.withColumn("fact_loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
     return numbered.select("raw_id", *FACT_SCHEMA.fieldNames()), added

@@ -6,7 +6,7 @@ Layout under one root folder (on storage every executor can reach):
 * ``ledger/run=<id>/``  file ledger entries of one landing run (append-only)
 * ``staging/run=<id>/`` staging rows of the fiscal years a staging run touched,
                         partitioned by ``fiscal_year``; a year is read from its latest run
-* ``steps/run=<id>/``   staging rows as each of several load runs left them, for the next star load
+* ``steps/run=<id>/``   staging rows as each of several load runs left them, for staging and the next star load
 * ``dim_*/run=<id>/``   a whole dimension as of one star load
 * ``fact/run=<id>/``    fact rows added by one star load, partitioned by ``fiscal_year``
 * ``quarantine/...``    rejected CSV lines and records that never became facts
@@ -46,11 +46,12 @@ from paystar.schemas import (
     DIMENSIONS,
     FACT_SCHEMA,
     LEDGER_SCHEMA,
+    PERSON,
     RAW_SCHEMA,
     STAGING_COLUMNS,
     STAGING_SCHEMA,
 )
-from paystar.sources.tables import conform
+from paystar.sources.tables import conform, no_rows
 
 DIM_NAMES = ["dim_agency", "dim_title", "dim_location", "dim_date", "dim_employee"]
 
@@ -91,6 +92,7 @@ def empty_state() -> dict:
         "change_parts": [],
         "audit_parts": [],
         "steps_part": None,
+        "steps_runs": None,
     }
 
 
@@ -130,8 +132,9 @@ class Warehouse:
             if mark in changes and changes[mark] != self._state.get(mark):
                 updated[mark] = now.isoformat()
         state["updated_at"] = updated
-        row = [(state["seq"], layer, json.dumps(state), now)]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_log"))
+        values = [state["seq"], layer, json.dumps(state), now.isoformat()]
+        row = [F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(values, _LOG_SCHEMA, strict=True)]
+        self.spark.range(0, 1, 1, 1).select(*row).write.mode("append").parquet(self._path("_log"))
         self._state = state
 
     def _checkpoint(self, point: str) -> None:
@@ -155,7 +158,7 @@ class Warehouse:
         written no rows); partitioned tables share one base path, so their runs and years
         are read by a single scan."""
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         if base:
             full = T.StructType(list(schema.fields) + [T.StructField("run", T.StringType())])
             if base == "fact":
@@ -178,7 +181,7 @@ class Warehouse:
             + [T.StructField("modified_at", T.TimestampNTZType()), T.StructField("raw_mark", T.LongType())]
         )
         if not self._state["ledger_parts"]:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*self._state["ledger_parts"])
 
     def run_limits(self) -> list[int]:
@@ -202,7 +205,7 @@ class Warehouse:
         """Fact rows of the given committed parts, with the staged ``raw_id`` of added rows."""
         schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("raw_id", T.LongType())])
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         full = T.StructType(list(schema.fields) + [T.StructField("run", T.StringType())])
         read = self.spark.read.schema(full).option("basePath", self._path("fact")).parquet(*parts)
         return conform(read, schema)
@@ -211,7 +214,7 @@ class Warehouse:
         folder = self._state["dims"].get(name)
         schema = DIMENSIONS[name][0]
         if folder is None:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return conform(self.spark.read.parquet(folder), schema)
 
     def dims(self) -> dict[str, DataFrame]:
@@ -411,38 +414,41 @@ class Warehouse:
             # Records up to the input mark were checked by an earlier run.
             failed = checked.where((F.size("_failures") > 0) & (F.col("raw_id") > F.lit(st["stg_input_mark"])))
             failed.select("raw_id", F.inline("_failures")).write.mode("overwrite").parquet(self._quarantine_dir(limit))
-        delta = S.stage_records(delta_raw, loaded_at, mark, self.batch_size).persist(StorageLevel.MEMORY_AND_DISK)
+        delta = S.stage_records(delta_raw, loaded_at, mark, self.batch_size)
+        info = [
+            F.count(F.lit(1)).alias("n"),
+            F.max("raw_id").alias("mark"),
+            F.collect_set("fiscal_year").alias("years"),  # distinct fiscal years: a few
+        ]
+        folder, changes = self._new_dir("staging"), {}
         try:
-            info = delta.agg(
-                F.count(F.lit(1)).alias("n"),
-                F.max("raw_id").alias("mark"),
-                F.collect_set("fiscal_year").alias("years"),  # distinct fiscal years: a few
-            ).first()
-            if info["n"] == 0:
+            if st["staging_parts"] or track_changes:
+                delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+                staged = delta.agg(*info).first()
+                years = sorted(int(y) for y in staged["years"])
+                existing = self.staging(years)
+                if staged["n"]:
+                    S.merge_staging(existing, delta, loaded_at).write.partitionBy("fiscal_year").parquet(folder)
+                if staged["n"] and track_changes:
+                    feed = self._new_dir("changes")
+                    S.staging_changes(delta, existing).write.parquet(feed)
+                    changes["change_parts"] = [*st.get("change_parts", []), feed]
+            else:  # nothing to merge with: the rows are written as they come, and looked at in storage
+                delta.write.partitionBy("fiscal_year").parquet(folder)
+                staged = self.spark.read.schema(STAGING_SCHEMA).parquet(folder).agg(*info).first()
+                years = sorted(int(y) for y in staged["years"])
+            if staged["n"] == 0:
                 self._commit("stg", stg_input_mark=limit)
                 return 0
-            years = sorted(int(y) for y in info["years"])
-            existing = self.staging(years)
-            merged = S.merge_staging(existing, delta, loaded_at)
-            folder = self._new_dir("staging")
-            merged.select(*STAGING_COLUMNS).write.partitionBy("fiscal_year").parquet(folder)
-            changes = {}
-            if track_changes:
-                feed = self._new_dir("changes")
-                S.staging_changes(delta, existing).write.parquet(feed)
-                changes["change_parts"] = [*st.get("change_parts", []), feed]
             self._checkpoint("stg:written")
-            parts = dict(st["staging_parts"])
-            for y in years:
-                parts[str(y)] = folder
             self._commit(
                 "stg",
-                staging_parts=parts,
-                stg_mark=max(mark, int(info["mark"])),
+                staging_parts={**st["staging_parts"], **{str(y): folder for y in years}},
+                stg_mark=max(mark, int(staged["mark"])),
                 stg_input_mark=limit,
                 **changes,
             )
-            return int(info["n"])
+            return int(staged["n"])
         finally:
             delta.unpersist()
 
@@ -456,37 +462,34 @@ class Warehouse:
         loaded_at = loaded_at or _now()
         above = F.col("raw_id") > F.lit(st["stg_mark"])
         delta_raw = self.raw().where(above & (F.col("raw_id") <= F.lit(limits[-1])))
-        accepted = S.in_runs(S.require_fields(delta_raw), limits).groupBy("load_run").agg(F.max("raw_id").alias("mark"))
-        runs = sorted((r["load_run"], r["mark"]) for r in accepted.collect())  # one row per run
-        if not runs:
+        accepted = S.in_runs(S.require_fields(delta_raw), limits).groupBy("load_run", S.year_of_record().alias("year"))
+        found = accepted.agg(F.max("raw_id").alias("mark")).collect()  # one row per run and fiscal year
+        if not found:
             self._commit("stg", stg_input_mark=limits[-1])
             return 0
-        marks = [st["stg_mark"], *[int(mark) for _, mark in runs]]
+        runs = sorted({r["load_run"] for r in found})
+        marks = [st["stg_mark"], *[max(r["mark"] for r in found if r["load_run"] == run) for run in runs]]
+        years = sorted({r["year"] for r in found if r["year"] is not None})
         # Staged rows that the last star load found incomplete are seen again by the next ones.
         waiting = None if st["final_mark"] >= st["stg_mark"] else self.staging().where(F.col("raw_id") > F.lit(st["final_mark"]))
-        rows = S.stage_runs(delta_raw, waiting, [limits[run] for run, _ in runs], marks[:-1], loaded_at, self.batch_size)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new = rows.where("load_run >= 0")
-            years = sorted(r["fiscal_year"] for r in new.select("fiscal_year").distinct().collect())  # a few
-            whole = ST.complete_rows(new).groupBy("load_run").agg(F.max("raw_id").alias("mark"))
-            final = dict(whole.collect())  # one row per run
-            existing = self.staging(years)
-            merged = S.merge_staging(existing, new.where("next_run IS NULL").select(*STAGING_COLUMNS), loaded_at)
-            folder, steps = self._new_dir("staging"), self._new_dir("steps")
-            merged.select(*STAGING_COLUMNS).write.partitionBy("fiscal_year").parquet(folder)
-            ST.with_last_run(S.keep_frozen(rows, existing), final, len(runs)).write.parquet(steps)
-            self._checkpoint("stg:written")
-            self._commit(
-                "stg",
-                staging_parts={**st["staging_parts"], **{str(y): folder for y in years}},
-                stg_mark=marks[-1],
-                stg_input_mark=limits[-1],
-                steps_part=steps,
-            )
-            return len(runs)
-        finally:
-            rows.unpersist()
+        rows = S.stage_runs(delta_raw, waiting, [limits[run] for run in runs], marks[:-1], loaded_at, self.batch_size)
+        existing = self.staging(years)
+        folder, steps = self._new_dir("staging"), self._new_dir("steps")
+        S.keep_frozen(rows, existing).write.parquet(steps)
+        new = self.spark.read.parquet(steps).where("load_run >= 0")
+        merged = S.merge_staging(existing, new.where("next_run IS NULL").select(*STAGING_COLUMNS), loaded_at)
+        merged.write.partitionBy("fiscal_year").parquet(folder)
+        whole = ST.complete_rows(new).groupBy("load_run").agg(F.max("raw_id")).collect()  # one row per run
+        self._checkpoint("stg:written")
+        self._commit(
+            "stg",
+            staging_parts={**st["staging_parts"], **{str(y): folder for y in years}},
+            stg_mark=marks[-1],
+            stg_input_mark=limits[-1],
+            steps_part=steps,
+            steps_runs=[len(runs), [list(r) for r in whole]],
+        )
+        return len(runs)
 
     def _quarantine_dir(self, limit: int) -> str:
         """Named by the records it covers, so that a repeated run replaces it."""
@@ -509,10 +512,13 @@ class Warehouse:
     # -- star layer -----------------------------------------------------------------------
 
     def _star_delta(self) -> DataFrame:
-        """The staged rows that the next star load takes."""
+        """The staged rows that the next star load takes, with those of a person in one task, for the employees and the fact."""
         if self._state.get("steps_part"):
-            return self.spark.read.parquet(self._state["steps_part"])
-        return self.staging().where(F.col("raw_id") > F.lit(self._state["final_mark"]))
+            runs, marks = self._state["steps_runs"]
+            rows = ST.with_last_run(self.spark.read.parquet(self._state["steps_part"]), dict(marks), runs)
+        else:
+            rows = self.staging().where(F.col("raw_id") > F.lit(self._state["final_mark"]))
+        return rows.drop("stg_loaded_at").repartition(*PERSON)
 
     def _write_dimensions(self, names: list[str], delta: DataFrame) -> tuple[dict[str, str], dict[str, int]]:
         """Write the named dimensions as ``delta`` extends them; returns all dimension folders and highest ids."""
@@ -583,6 +589,7 @@ class Warehouse:
                 star_input_mark=st["stg_mark"],
                 max_ids=max_ids,
                 steps_part=None,
+                steps_runs=None,
             )
             if self.after_star is not None:
                 self.after_star(self)

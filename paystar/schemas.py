@@ -34,6 +34,9 @@ BUSINESS_KEY = [
     "title_description",
 ]
 
+# The part of the business key that tells people apart.
+PERSON = ["first_name", "last_name", "agency_start_date"]
+
 # Fields that must be present (not NULL, not blank) for a record to be staged.
 REQUIRED_FIELDS = ["fiscal_year", "first_name", "last_name", "title_description"]
 

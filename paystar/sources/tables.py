@@ -23,9 +23,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame that Spark knows to be empty when it plans, so joins with it cost nothing."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).where(F.lit(False))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the declared schema of ``name``."""
-    return spark.createDataFrame([], SCHEMAS[name])
+    return no_rows(spark, SCHEMAS[name])
 
 
 class Tables:

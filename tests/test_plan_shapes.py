@@ -9,7 +9,7 @@ from paystar.operators import landing as L
 from paystar.operators import staging as S
 from paystar.operators import star as ST
 from paystar.plans import loads, profiles
-from paystar.schemas import DIMENSIONS, FACT_SCHEMA
+from paystar.schemas import DIMENSIONS, FACT_SCHEMA, RAW_SCHEMA
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -35,6 +35,12 @@ def test_files_are_staged_apart_in_one_pass(spark):
     assert sorted(map(repr, apart.drop("source_file").collect())) == sorted(map(repr, expected))
 
 
+def test_load_runs_are_staged_with_one_shuffle_and_one_sort(spark, capsys):
+    S.stage_runs(spark.createDataFrame([], RAW_SCHEMA), None, [3, 6], [0, 3], T0, 2).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1
+
+
 def test_conflicts_are_counted_without_copies_of_the_records(spark, capsys):
     profiles.frozen_attribute_conflicts(_raw(spark, "a.csv")).explain()
     assert "Expand" not in capsys.readouterr().out
