@@ -409,11 +409,12 @@ class Warehouse:
         mark = st["stg_mark"]
         delta_raw = self.raw().where((F.col("raw_id") > F.lit(mark)) & (F.col("raw_id") <= F.lit(limit)))
         if quarantine:
-            checked = delta_raw.withColumn("_failures", F.when(S.has_required_fields(), S.field_failures()).otherwise(F.array()))
-            delta_raw = checked.where(F.size("_failures") == 0).drop("_failures")
-            # Records up to the input mark were checked by an earlier run.
-            failed = checked.where((F.size("_failures") > 0) & (F.col("raw_id") > F.lit(st["stg_input_mark"])))
-            failed.select("raw_id", F.inline("_failures")).write.mode("overwrite").parquet(self._quarantine_dir(limit))
+            # Records up to the input mark were checked by an earlier run, and those that it did not stage stay out.
+            delta_raw = delta_raw.where(F.col("raw_id") > F.lit(st["stg_input_mark"]))
+            failed = delta_raw.where(S.has_required_fields()).select("raw_id", F.inline(S.field_failures()))
+            failed.write.mode("overwrite").parquet(self._quarantine_dir(limit))
+            set_aside = self.spark.read.parquet(self._quarantine_dir(limit)).select("raw_id")
+            delta_raw = delta_raw.join(set_aside, "raw_id", "left_anti")
         delta = S.stage_records(delta_raw, loaded_at, mark, self.batch_size)
         info = [
             F.count(F.lit(1)).alias("n"),
