@@ -10,8 +10,14 @@ _ROWS_PER_TASK = 100_000  # of numbered rows, so that small loads write few file
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
-# Inputs persisted by assign_ids, released once their numbered rows are written.
-_numbered: list[DataFrame] = []
+# What a load keeps while it runs, released once its results are written.
+_kept: list[DataFrame] = []
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` until :func:`release_kept`, so that several results can be made of it."""
+    _kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+    return df
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -29,12 +35,7 @@ def assign_ids(df: DataFrame, id_col: str, after: int) -> tuple[DataFrame, int]:
     is persisted first, so the counted partitions are the numbered ones even if adaptive
     execution would plan a recomputation differently; the caller writes the result.
     """
-    tagged = (
-        df.withColumn("_pid", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    _numbered.append(tagged)
+    tagged = keep(df.withColumn("_pid", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()))
     counts = {r["_pid"]: r["count"] for r in tagged.groupBy("_pid").count().collect()}
     offsets, running = [], 0
     for pid in range(max(counts) + 1 if counts else 0):
@@ -48,10 +49,10 @@ def assign_ids(df: DataFrame, id_col: str, after: int) -> tuple[DataFrame, int]:
     return numbered.drop("_pid", "_row").coalesce(running // _ROWS_PER_TASK + 1), running
 
 
-def release_numbered() -> None:
-    """Unpersist the inputs that :func:`assign_ids` kept, after their results are written."""
-    while _numbered:
-        _numbered.pop().unpersist()
+def release_kept() -> None:
+    """Unpersist what :func:`keep` kept, after the results are written."""
+    while _kept:
+        _kept.pop().unpersist()
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.functions.numeric import total_compensation
-from paystar.operators.keys import assign_ids, insert_if_absent, max_id
+from paystar.operators.keys import assign_ids, insert_if_absent, keep, max_id
 from paystar.schemas import (
     BUSINESS_KEY,
     DIMENSIONS,
@@ -31,6 +31,9 @@ from paystar.schemas import (
     PERSON,
 )
 
+# All but the employees: a few thousand rows at most, so their ids are looked up without a shuffle.
+SMALL_DIMENSIONS = ["dim_agency", "dim_title", "dim_location", "dim_date"]
+
 
 def _extend(
     dim: DataFrame, new_rows: DataFrame, id_col: str, key: list[str], columns: list[str], after: int | None
@@ -88,18 +91,23 @@ def latest_person_rows(delta: DataFrame, apart: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def person_rows_of_runs(delta: DataFrame) -> DataFrame:
-    """The people that star loads for several runs in a row would take, as one load may take them.
+def dated_people(delta: DataFrame) -> DataFrame:
+    """The people with a start date that star loads for several runs in a row would take, as one load may take them.
 
     Each run sees the rows whose ``load_run`` to ``last_run`` include it.  A person's middle initial comes from the first
-    run that has them, and the leave status from the last; without a start date, every run adds them anew.
+    run that has them, and the leave status from the last.
     """
-    seen = delta.withColumn("load_run", F.explode(F.sequence("load_run", "last_run")))
-    anew = F.when(F.col("agency_start_date").isNull(), F.col("load_run"))
-    taken = latest_person_rows(seen, ("load_run",)).groupBy(*PERSON, anew.alias("_anew")).agg(
-        F.min_by("mid_init", "load_run").alias("mid_init"), F.max_by("leave_status", "load_run").alias("leave_status")
+    named = delta.where("first_name IS NOT NULL AND last_name IS NOT NULL AND agency_start_date IS NOT NULL")
+    return named.groupBy(*PERSON).agg(
+        F.max_by("mid_init", F.struct(-F.col("load_run"), "fiscal_year", "raw_id")).alias("mid_init"),
+        F.max_by("leave_status", F.struct("last_run", "fiscal_year", "raw_id")).alias("leave_status"),
     )
-    return taken.drop("_anew")
+
+
+def undated_people(delta: DataFrame) -> DataFrame:
+    """The people without a start date that these star loads would take: every run adds them anew."""
+    seen = delta.where("agency_start_date IS NULL").withColumn("load_run", F.explode(F.sequence("load_run", "last_run")))
+    return latest_person_rows(seen, ("load_run",)).drop("load_run")
 
 
 def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None) -> tuple[DataFrame, int]:
@@ -109,7 +117,9 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None
     never changed.  A NULL start date never matches, so such a person is added each time.
     The people of a delta are few next to the dimension, so the joins need not shuffle it.
     """
-    taken = person_rows_of_runs(delta) if "load_run" in delta.columns else latest_person_rows(delta)
+    if "load_run" not in delta.columns:
+        delta = delta.withColumns({"load_run": F.lit(0), "last_run": F.lit(0)})
+    taken = keep(dated_people(delta))
     e, t = dim.alias("e"), taken.alias("t")
     joined = e.join(t, on=[F.col(f"e.{k}") == F.col(f"t.{k}") for k in PERSON], how="left")
     known = joined.select(
@@ -123,7 +133,7 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None
         .alias("leave_status"),
     )
     matched = dim.select(*PERSON).join(taken.select(*PERSON), PERSON, "left_semi")
-    fresh = taken.join(matched, PERSON, "left_anti")
+    fresh = taken.join(matched, PERSON, "left_anti").unionByName(undated_people(delta))
     numbered, added = assign_ids(fresh, "employee_id", max_id(dim, "employee_id") if after is None else after)
     cols = DIM_EMPLOYEE_SCHEMA.fieldNames()
     return known.select(*cols).unionByName(numbered.select(*cols)), added
@@ -156,30 +166,45 @@ def with_last_run(rows: DataFrame, marks: dict[int, int], runs: int) -> DataFram
     return rows.where("load_run <= last_run").drop("next_run")
 
 
+def with_dimension_ids(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Staged rows with the ids of the four small dimensions in place of their names, NULL where there is none.
+
+    Titles and agencies have long names, so this comes before the rows are shuffled.  The dimensions are broadcast by
+    their size.
+    """
+    for name in SMALL_DIMENSIONS:
+        _, id_col, (key, *_) = DIMENSIONS[name]
+        rows = rows.join(dims[name].select(id_col, key), key, "left")
+    return rows.drop("agency_name", "title_description", "work_location_boro", "pay_basis", "stg_loaded_at")
+
+
+def by_person(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`with_dimension_ids` with those of a person in one task, sorted as the employees and the fact group them."""
+    return rows.repartition(*PERSON).sortWithinPartitions(*PERSON, *[c for c in FACT_GRAIN if c != "employee_id"])
+
+
 def new_fact_rows(
     delta: DataFrame,
-    dims: dict[str, DataFrame],
+    employees: DataFrame,
     fact: DataFrame,
     loaded_at: dt.datetime,
     after: int | None = None,
     years: list[int] | None = None,
 ) -> tuple[DataFrame, int]:
-    """Fact rows to append for a staging delta: complete, resolved, and of an unseen grain.
+    """Fact rows to append for staged rows of :func:`with_dimension_ids`: complete, resolved, and of an unseen grain.
 
-    The surrogate ids are attached by inner equi-joins, so a NULL or unknown value drops the row.  A grain already in the
-    fact keeps its existing row (facts are insert-only); within the delta the lowest raw id takes a grain.  The four small
-    dimensions are broadcast by their size.  People take the place of employee ids in the grain until the employees are
-    joined, so a delta that is partitioned by person is not shuffled up to there.  Only the fact years the delta touches
+    A NULL or unknown value of any dimension drops the row.  A grain already in the
+    fact keeps its existing row (facts are insert-only); within the delta the lowest raw id takes a grain.  People take the
+    place of employee ids in the grain until the employees are joined, so a delta that is partitioned by person is not
+    shuffled up to there.  Only the fact years the delta touches
     are read, which prunes the fact's year partitions.  Returns the rows (with the staged ``raw_id``) and their number.
     """
-    rows = complete_rows(delta).withColumn("total_compensation", total_compensation())
-    for name in ("dim_agency", "dim_title", "dim_location", "dim_date"):
-        _, id_col, (key, *_) = DIMENSIONS[name]
-        rows = rows.join(dims[name].select(id_col, key), key)
+    rows = complete_rows(delta).dropna(subset=[DIMENSIONS[name][1] for name in SMALL_DIMENSIONS])
+    rows = rows.withColumn("total_compensation", total_compensation())
     measures = ["raw_id", "location_id", "date_id", *MEASURES, "total_compensation"]
     grain = [*PERSON, *[c for c in FACT_GRAIN if c != "employee_id"]]
     first = rows.groupBy(*grain).agg(F.min_by(F.struct(*measures), "raw_id").alias("_m"))
-    resolved = first.join(dims["dim_employee"].select("employee_id", *PERSON), PERSON).select(*FACT_GRAIN, "_m.*")
+    resolved = first.join(employees.select("employee_id", *PERSON), PERSON).select(*FACT_GRAIN, "_m.*")
     if years is None:
         years = [r[0] for r in delta.select("fiscal_year").where("fiscal_year is not null").distinct().collect()]
     existing = fact.where(F.col("fiscal_year").isin(years)).select(*FACT_GRAIN)

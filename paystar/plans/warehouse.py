@@ -6,7 +6,8 @@ Layout under one root folder (on storage every executor can reach):
 * ``ledger/run=<id>/``  file ledger entries of one landing run (append-only)
 * ``staging/run=<id>/`` staging rows of the fiscal years a staging run touched,
                         partitioned by ``fiscal_year``; a year is read from its latest run
-* ``steps/run=<id>/``   staging rows as each of several load runs left them, for staging and the next star load
+* ``steps/run=<id>/``   staging rows as each of several load runs left them, for staging and the next star load;
+                        when there was no staging before, these are in ``staging`` itself, with ``next_run``
 * ``dim_*/run=<id>/``   a whole dimension as of one star load
 * ``fact/run=<id>/``    fact rows added by one star load, partitioned by ``fiscal_year``
 * ``quarantine/...``    rejected CSV lines and records that never became facts
@@ -40,7 +41,7 @@ from paystar.operators import csv_files as CSV
 from paystar.operators import landing as L
 from paystar.operators import staging as S
 from paystar.operators import star as ST
-from paystar.operators.keys import release_numbered
+from paystar.operators.keys import keep, release_kept
 from paystar.schemas import (
     DEFAULT_BATCH_SIZE,
     DIMENSIONS,
@@ -55,6 +56,8 @@ from paystar.sources.tables import conform, no_rows
 
 DIM_NAMES = ["dim_agency", "dim_title", "dim_location", "dim_date", "dim_employee"]
 
+_ROWS_PER_FILE = 20_000  # of landed records, at least
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -227,7 +230,9 @@ class Warehouse:
             for year, folder in sorted(self._state["staging_parts"].items())
             if years is None or int(year) in years
         ]
-        return self._read_parts(paths, STAGING_SCHEMA, "staging")
+        # Rows that a later run replaced lie beside the others if their runs were the first to be staged.
+        rows = self._read_parts(paths, T.StructType([*STAGING_SCHEMA.fields, T.StructField("next_run", T.IntegerType())]), "staging")
+        return rows.where("next_run IS NULL").drop("next_run")
 
     def natural_fact(self) -> DataFrame:
         return ST.natural_fact(self.fact(), self.dims())
@@ -328,7 +333,8 @@ class Warehouse:
 
     def _commit_landing(self, records: DataFrame, outcomes: DataFrame, loaded_at: dt.datetime, mark: int) -> None:
         raw_dir = self._new_dir("raw")
-        records.write.parquet(raw_dir)
+        # Spark counts every small file as a large one when it deals files to tasks, so many would leave some tasks the rest.
+        records.coalesce((mark - self._state["raw_mark"]) // _ROWS_PER_FILE + 1).write.parquet(raw_dir)
         ledger_dir = self._new_dir("ledger")
         L.ledger_rows(outcomes, loaded_at).write.parquet(ledger_dir)
         self._checkpoint("raw:written")
@@ -474,12 +480,17 @@ class Warehouse:
         # Staged rows that the last star load found incomplete are seen again by the next ones.
         waiting = None if st["final_mark"] >= st["stg_mark"] else self.staging().where(F.col("raw_id") > F.lit(st["final_mark"]))
         rows = S.stage_runs(delta_raw, waiting, [limits[run] for run in runs], marks[:-1], loaded_at, self.batch_size)
-        existing = self.staging(years)
-        folder, steps = self._new_dir("staging"), self._new_dir("steps")
-        S.keep_frozen(rows, existing).write.parquet(steps)
-        new = self.spark.read.parquet(steps).where("load_run >= 0")
-        merged = S.merge_staging(existing, new.where("next_run IS NULL").select(*STAGING_COLUMNS), loaded_at)
-        merged.write.partitionBy("fiscal_year").parquet(folder)
+        folder = self._new_dir("staging")
+        if st["staging_parts"]:
+            steps, existing = self._new_dir("steps"), self.staging(years)
+            S.keep_frozen(rows, existing).write.parquet(steps)
+            new = self._read_steps(steps).where("load_run >= 0")
+            merged = S.merge_staging(existing, new.where("next_run IS NULL").select(*STAGING_COLUMNS), loaded_at)
+            merged.write.partitionBy("fiscal_year").parquet(folder)
+        else:  # nothing to merge with: staging and the star load share the rows
+            steps = folder
+            rows.write.partitionBy("fiscal_year").parquet(folder)
+            new = self._read_steps(steps)
         whole = ST.complete_rows(new).groupBy("load_run").agg(F.max("raw_id")).collect()  # one row per run
         self._checkpoint("stg:written")
         self._commit(
@@ -492,6 +503,11 @@ class Warehouse:
         )
         return len(runs)
 
+    def _read_steps(self, folder: str) -> DataFrame:
+        """Staging rows as each of several load runs left them."""
+        runs = [T.StructField(name, T.IntegerType()) for name in ("load_run", "next_run")]
+        return self.spark.read.schema(T.StructType([*runs, *STAGING_SCHEMA.fields])).parquet(folder)
+
     def _quarantine_dir(self, limit: int) -> str:
         """Named by the records it covers, so that a repeated run replaces it."""
         return self._path("quarantine", "fields", f"after={self._state['stg_input_mark']}-upto={limit}-{self._state.get('resets', 0)}")
@@ -513,17 +529,16 @@ class Warehouse:
     # -- star layer -----------------------------------------------------------------------
 
     def _star_delta(self) -> DataFrame:
-        """The staged rows that the next star load takes, with those of a person in one task, for the employees and the fact."""
+        """The staged rows that the next star load takes."""
         if self._state.get("steps_part"):
             runs, marks = self._state["steps_runs"]
-            rows = ST.with_last_run(self.spark.read.parquet(self._state["steps_part"]), dict(marks), runs)
-        else:
-            rows = self.staging().where(F.col("raw_id") > F.lit(self._state["final_mark"]))
-        return rows.drop("stg_loaded_at").repartition(*PERSON)
+            return ST.with_last_run(self._read_steps(self._state["steps_part"]), dict(marks), runs)
+        return self.staging().where(F.col("raw_id") > F.lit(self._state["final_mark"]))
 
-    def _write_dimensions(self, names: list[str], delta: DataFrame) -> tuple[dict[str, str], dict[str, int]]:
-        """Write the named dimensions as ``delta`` extends them; returns all dimension folders and highest ids."""
-        dim_dirs, max_ids = dict(self._state["dims"]), dict(self._state.get("max_ids", {}))
+    def _write_dimensions(
+        self, names: list[str], delta: DataFrame, dim_dirs: dict[str, str], max_ids: dict[str, int]
+    ) -> None:
+        """Write the named dimensions as ``delta`` extends them; updates the folders and highest ids of all dimensions."""
 
         def load_one(name: str) -> tuple[str, str | None, int]:
             table, added = ST.DIMENSION_LOADS[name](delta, self.dim(name), max_ids.get(name))
@@ -539,7 +554,6 @@ class Warehouse:
                 if folder is not None:
                     dim_dirs[name] = folder
                     max_ids[name] = max_ids.get(name, 0) + added
-        return dim_dirs, max_ids
 
     def load_dimension(self, name: str) -> None:
         """Extend one dimension by the staged rows that the next star load takes.
@@ -547,10 +561,11 @@ class Warehouse:
         The final mark stays, so that star load still takes these rows, for the fact and the other dimensions.  It adds
         people without a start date once more, as every load does."""
         try:
-            dim_dirs, max_ids = self._write_dimensions([name], self._star_delta())
+            dim_dirs, max_ids = dict(self._state["dims"]), dict(self._state.get("max_ids", {}))
+            self._write_dimensions([name], self._star_delta(), dim_dirs, max_ids)
             self._commit(name, dims=dim_dirs, max_ids=max_ids)
         finally:
-            release_numbered()
+            release_kept()
 
     def load_star(self, loaded_at: dt.datetime | None = None) -> int:
         """Load the five dimensions, then the fact, from staged rows above the final mark.
@@ -564,18 +579,24 @@ class Warehouse:
         if st["stg_mark"] == st["star_input_mark"]:
             return 0
         loaded_at = loaded_at or _now()
-        delta = self._star_delta().persist(StorageLevel.MEMORY_AND_DISK)
+        dim_dirs, max_ids = dict(st["dims"]), dict(st.get("max_ids", {}))
+
+        def written(name: str) -> DataFrame:
+            return conform(self.spark.read.parquet(dim_dirs[name]), DIMENSIONS[name][0])
+
         try:
+            rows = self._star_delta()
+            self._write_dimensions(ST.SMALL_DIMENSIONS, rows, dim_dirs, max_ids)
+            delta = keep(ST.by_person(ST.with_dimension_ids(rows, {name: written(name) for name in ST.SMALL_DIMENSIONS})))
             guard = ST.complete_rows(delta).agg(
                 F.max("raw_id").alias("mark"),
                 F.collect_set("fiscal_year").alias("years"),  # distinct fiscal years: a few
             ).first()
             years = sorted(int(y) for y in (guard["years"] or []))
-            dim_dirs, max_ids = self._write_dimensions(DIM_NAMES, delta)
+            self._write_dimensions(["dim_employee"], delta, dim_dirs, max_ids)
             self._checkpoint("star:dims")
-            written = {n: conform(self.spark.read.parquet(d), DIMENSIONS[n][0]) for n, d in dim_dirs.items()}
             added_rows, count = ST.new_fact_rows(
-                delta, written, self.fact(), loaded_at, max_ids.get("fact_payroll", 0), years
+                delta, written("dim_employee"), self.fact(), loaded_at, max_ids.get("fact_payroll", 0), years
             )
             folder = self._new_dir("fact")
             added_rows.write.partitionBy("fiscal_year").parquet(folder)
@@ -596,8 +617,7 @@ class Warehouse:
                 self.after_star(self)
             return int(count)
         finally:
-            delta.unpersist()
-            release_numbered()
+            release_kept()
 
     def restate_facts(self, restated_at: dt.datetime | None = None) -> int:
         """Bring fact rows up to date with later staged corrections; returns how many changed.
@@ -605,7 +625,10 @@ class Warehouse:
         The rows as they were go to :meth:`replaced_facts`.  Only the years with corrections are rewritten, and a second run
         changes nothing.  Maintained reports start anew.
         """
-        corrections = ST.fact_corrections(self.fact(), self.dims(), self.staging()).checkpoint()
+        # In storage their size is known, so that few corrections are joined without shuffling the fact.
+        work = self._new_dir("_corrections")
+        ST.fact_corrections(self.fact(), self.dims(), self.staging()).write.parquet(work)
+        corrections = self.spark.read.parquet(work)
         years = [r["year"] for r in corrections.select("year").distinct().collect()]  # a few
         if not years:
             return 0

@@ -9,7 +9,8 @@ from paystar.operators import landing as L
 from paystar.operators import staging as S
 from paystar.operators import star as ST
 from paystar.plans import loads, profiles
-from paystar.schemas import DIMENSIONS, FACT_SCHEMA, RAW_SCHEMA
+from paystar.plans.warehouse import Warehouse
+from paystar.schemas import BUSINESS_KEY, DIMENSIONS, FACT_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -52,3 +53,40 @@ def test_employees_are_joined_before_long_names(spark, capsys):
     plan = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[0]
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert "employee_id" in joins[-1]  # the deepest join comes first
+
+
+def test_employees_and_fact_use_the_order_in_which_a_star_load_keeps_its_rows(spark, capsys):
+    dims = {name: spark.createDataFrame([], schema) for name, (schema, _, _) in DIMENSIONS.items()}
+    rows = ST.with_dimension_ids(spark.createDataFrame([], STAGING_SCHEMA).selectExpr("*", "0 AS load_run", "0 AS last_run"), dims)
+    assert not {"agency_name", "title_description", "work_location_boro"} & set(rows.columns)  # ids are shuffled, not names
+    rows = spark.createDataFrame([], rows.schema)
+    ST.dated_people(ST.by_person(rows)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1
+
+
+def test_first_load_runs_write_landed_and_staged_rows_once(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.land(drops(spark, *[(f"{i}.csv", T0 + dt.timedelta(days=i), body(FILE_A_LINES[i:])) for i in range(3)]))
+    assert len(list((tmp_path / "warehouse" / "raw").glob("run=*/*.parquet"))) == 1  # so few records need one file
+    warehouse.stage_runs(warehouse.run_limits())
+    replaced = warehouse._read_steps(warehouse.state["steps_part"]).where("next_run IS NOT NULL").count()
+    assert replaced > 0 and not (tmp_path / "warehouse" / "steps").exists()
+    keys = warehouse.staging().dropna(subset=BUSINESS_KEY).select(*BUSINESS_KEY)
+    assert keys.count() == keys.distinct().count() > 0
+
+
+def test_few_corrections_are_joined_without_shuffling_the_fact(spark, tmp_path, monkeypatch):
+    warehouse, plans = Warehouse(spark, str(tmp_path / "warehouse")), []
+    # The second file corrects the pay of the first.
+    first = [line.replace(".00", ".50") for line in FILE_A_LINES]
+    for day, lines in enumerate((first, FILE_A_LINES)):
+        warehouse.run_file(drops(spark, (f"{day}.csv", T0 + dt.timedelta(days=day), body(lines))))
+
+    def restated(rows, corrections, restate=ST.restated):
+        plans.append(restate(rows, corrections)._jdf.queryExecution().executedPlan().toString())
+        return restate(rows, corrections)
+
+    monkeypatch.setattr(ST, "restated", restated)
+    assert warehouse.restate_facts() > 0
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
