@@ -117,9 +117,8 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None
     never changed.  A NULL start date never matches, so such a person is added each time.
     The people of a delta are few next to the dimension, so the joins need not shuffle it.
     """
-    if "load_run" not in delta.columns:
-        delta = delta.withColumns({"load_run": F.lit(0), "last_run": F.lit(0)})
-    taken = keep(dated_people(delta))
+    in_runs = "load_run" in delta.columns
+    taken = keep(dated_people(delta)) if in_runs else latest_person_rows(delta)
     e, t = dim.alias("e"), taken.alias("t")
     joined = e.join(t, on=[F.col(f"e.{k}") == F.col(f"t.{k}") for k in PERSON], how="left")
     known = joined.select(
@@ -133,7 +132,9 @@ def load_dim_employee(delta: DataFrame, dim: DataFrame, after: int | None = None
         .alias("leave_status"),
     )
     matched = dim.select(*PERSON).join(taken.select(*PERSON), PERSON, "left_semi")
-    fresh = taken.join(matched, PERSON, "left_anti").unionByName(undated_people(delta))
+    fresh = taken.join(matched, PERSON, "left_anti")
+    if in_runs:
+        fresh = fresh.unionByName(undated_people(delta))
     numbered, added = assign_ids(fresh, "employee_id", max_id(dim, "employee_id") if after is None else after)
     cols = DIM_EMPLOYEE_SCHEMA.fieldNames()
     return known.select(*cols).unionByName(numbered.select(*cols)), added

@@ -562,7 +562,9 @@ class Warehouse:
         people without a start date once more, as every load does."""
         try:
             dim_dirs, max_ids = dict(self._state["dims"]), dict(self._state.get("max_ids", {}))
-            self._write_dimensions([name], self._star_delta(), dim_dirs, max_ids)
+            rows = self._star_delta()
+            # Only the employees are grouped by person; the other dimensions take their distinct values as the rows lie.
+            self._write_dimensions([name], rows.repartition(*PERSON) if name == "dim_employee" else rows, dim_dirs, max_ids)
             self._commit(name, dims=dim_dirs, max_ids=max_ids)
         finally:
             release_kept()
